@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.operators import cleaning, keywords, profile
+from newsloom.operators import cleaning, keywords, profile, sketches
+from newsloom.functions.dates import parse_text_date
 from newsloom.sources import sinks
 from newsloom.sources.tables import output_dir, read_table
 
@@ -224,3 +225,17 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
               .unionByName(charts.agg(F.count(F.lit(1)).alias("n")).select(F.lit("charts").alias("name"), "n"))
               .unionByName(top.agg(F.count(F.lit(1)).alias("n")).select(F.lit("top_words").alias("name"), "n")))
     return counts.select("name", F.col("n").cast("bigint").alias("entries"))
+
+
+def approx_top_title_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """About the hundred most frequent title words, from mergeable bounded summaries."""
+    tokens = keywords.title_tokens(_articles(spark, tables_dir), _lexicon(spark, tables_dir))
+    return sketches.approx_top(tokens, "word", 100, epsilon=0.001)
+
+
+def approx_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct title words overall and per publication year."""
+    arts = _articles(spark, tables_dir).select("article_id", "title",
+                                               F.year(parse_text_date("date")).alias("year"))
+    tokens = keywords.title_tokens(arts, _lexicon(spark, tables_dir), keep=["year"])
+    return sketches.approx_distinct_by(tokens, "year").select(F.col("year").cast("int"), "distinct_words", "n_tokens")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from newsloom.operators import profile
+from newsloom.operators import profile, sketches
 from newsloom.sources.tables import read_table
 
 # Parsed publication date of an articles row, for the reference SQL below.
@@ -166,3 +166,8 @@ SELECT source, count(*) AS n_rows, avg(num_words) AS avg_num_words, max(num_word
        100.0 * count(*) / (SELECT count(*) FROM articles) AS share
 FROM articles GROUP BY source
 """
+
+
+def approx_num_words_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate deciles of the word count, rank error within 1% of the rows."""
+    return sketches.approx_quantiles(_articles(spark, tables_dir), "num_words")

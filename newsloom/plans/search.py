@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.operators import graph, similarity
+from newsloom.operators import embedding, graph, similarity
+from newsloom.operators.versions import current_rows
 from newsloom.sources.tables import output_dir, read_table, write_table
 
 
@@ -131,3 +132,42 @@ def attention_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Four-head attention layer over every request's star graph."""
     req, vec, weights = _tables(spark, tables_dir, "request_vectors", "article_vectors", "layer_weights")
     return graph.attention_layer(req, similarity.candidate_vectors(vec), graph.load_weights(weights))
+
+
+def graph_network_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored graph network's 128 scores at each request node."""
+    req, vec, weights = _tables(spark, tables_dir, "request_vectors", "article_vectors", "layer_weights")
+    return graph.network_scores(req, similarity.candidate_vectors(vec), graph.load_weights(weights))
+
+
+def embed_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pooled 768-wide vectors of every current article text and every request text.
+
+    Uses the built-in hashing encoder; ``newsloom.operators.embedding.embed_text``
+    takes any encoder factory with the same interface.
+    """
+    art, reqs = _tables(spark, tables_dir, "articles", "recommend_requests")
+    docs = current_rows(art, ("content",)).select(F.lit("article").alias("kind"), F.col("article_id").alias("id"),
+                                                  F.col("content").alias("text"))
+    asks = reqs.select(F.lit("request").alias("kind"), F.col("request_id").alias("id"), "text")
+    texts = docs.unionByName(asks).select(F.concat_ws(":", "kind", F.col("id").cast("string")).alias("key"), "text")
+    vecs = embedding.embed_text(texts, "key", "text")
+    parts = F.split("key", ":", 2)
+    return vecs.select(parts[0].alias("kind"), parts[1].cast("bigint").alias("id"), "embedding")
+
+
+def mean_pool_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Request texts pooled from per-token vectors, padding included and masked."""
+    reqs = read_table(spark, tables_dir, "recommend_requests")
+    tokens = embedding.token_vectors(reqs, "request_id", "text")
+    full = embedding.mean_pool(tokens, "request_id").withColumn("masked", F.lit(False))
+    masked = embedding.mean_pool(tokens, "request_id", masked=True).withColumn("masked", F.lit(True))
+    return full.unionByName(masked).select("request_id", "masked", "n_positions", "vector")
+
+
+def recommend_from_text(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Encode each request text, then return its five nearest archived articles."""
+    reqs, vec, art = _tables(spark, tables_dir, "recommend_requests", "article_vectors", "articles")
+    encoded = embedding.embed_text(reqs.where(F.col("text").isNotNull()), "request_id", "text")
+    hits = similarity.top_similar(encoded, similarity.candidate_vectors(vec, art), k)
+    return similarity.attach_articles(hits, art)
