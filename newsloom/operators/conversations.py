@@ -116,13 +116,14 @@ def assemble_frames(parsed: Column) -> dict[str, Column]:
 def assemble_replies(frames: DataFrame) -> DataFrame:
     """One row per request: reply text in seq order, completion and error status.
 
-    A single ``groupBy(request_id)``: each reply's parsed frames are gathered
+    ``conv_id`` is that of the request's earliest received frame. A single
+    ``groupBy(request_id)``: each reply's parsed frames are gathered
     once (they make up the reply text itself) and assembled with array
     functions, so there is no second shuffle or self-join.
     """
     p = parse_frames(frames)
     frame = F.when(F.col("parsed"), F.struct("seq", "received_at", "code", "status", "chunk", "is_error"))
-    per_request = p.groupBy("request_id").agg(F.any_value("conv_id").alias("conv_id"),
+    per_request = p.groupBy("request_id").agg(F.min_by("conv_id", F.struct("received_at", "seq")).alias("conv_id"),
                                               F.collect_list(frame).alias("frames"),
                                               F.max("received_at").alias("last_received_at"))
     fields = assemble_frames(F.col("frames"))
