@@ -96,8 +96,6 @@ def profile_counts(articles: DataFrame, charts: Iterable[str] = CHARTS,
         cols["m"] = F.month(d)
     if "chart6" in charts:
         cols["b6"] = bin_index(F.col("frac_chars_non_alphanumeric"), ws.getField("ratio_width"), RATIO_BINS)
-    if need_widths:
-        cols["ws"] = ws
     binned = articles.select(*[c.alias(n) for n, c in cols.items()])
 
     # (chart, ord, label, count column name, width) per bin, all bins fixed in advance.
@@ -109,9 +107,11 @@ def profile_counts(articles: DataFrame, charts: Iterable[str] = CHARTS,
         aggs.append(F.count_if(cond).alias(name))
         specs.append((chart, F.lit(ord_).cast("int"), label, name, width))
 
-    w1 = F.col("ws.word_count_width")
-    w2 = F.col("ws.word_length_width")
-    w6 = F.col("ws.ratio_width")
+    # Labels refer to the same (reused) scalar subquery after the aggregate, so
+    # the aggregate itself holds only counts and stays a codegen hash aggregate.
+    w1 = ws.getField("word_count_width") if need_widths else None
+    w2 = ws.getField("word_length_width") if need_widths else None
+    w6 = ws.getField("ratio_width") if need_widths else None
     no_width = F.lit(None).cast("double")
     if "chart1" in charts:
         for k in range(1, WORD_BINS + 1):
@@ -133,8 +133,6 @@ def profile_counts(articles: DataFrame, charts: Iterable[str] = CHARTS,
         for k in range(1, RATIO_BINS + 1):
             add("chart6", k, ratio_label(k, w6), F.col("b6") == k, w6)
 
-    if need_widths:
-        aggs.append(F.any_value("ws").alias("ws"))
     one_row = binned.agg(*aggs)
     rows = F.inline(F.array(*[
         F.struct(F.lit(chart).alias("chart"), ord_.alias("ord"), label.alias("label"),
