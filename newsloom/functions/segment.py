@@ -51,10 +51,12 @@ def load_lexicon(lexicon: DataFrame, column: str = "word",
     words = (lexicon.select(w.alias("w"))
              .where((F.length("w") >= 2) & ~F.col("w").rlike(r"[^\x{4E00}-\x{9FA5}]"))
              .distinct())
-    n = words.count()
-    if n > max_words:
-        raise ValueError(f"lexicon has {n} words, more than the broadcast bound {max_words}")
-    return [r.w for r in words.collect()]
+    # One job: fetch at most one row past the bound, so an oversized lexicon is
+    # detected without ever bringing it whole to the driver.
+    rows = words.limit(max_words + 1).collect()
+    if len(rows) > max_words:
+        raise ValueError(f"lexicon has more than {max_words} words, the broadcast bound")
+    return [r.w for r in rows]
 
 
 def cut_chinese(run: str, lexicon: frozenset, max_len: int) -> list[str]:

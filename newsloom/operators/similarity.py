@@ -57,9 +57,15 @@ def request_batches(requests: DataFrame, id_col: str = "request_id", vec_col: st
     an over-full hash bucket is split again rather than broadcast oversized.
     """
     reqs = requests.where(usable(vec_col, dim)).select(F.col(id_col).alias("id"), F.col(vec_col).alias("v"))
-    n = reqs.count()
-    if n == 0:
+    # Common case in one job: at most max_rows requests are fetched and checked.
+    head = reqs.limit(max_rows + 1).toArrow()
+    if head.num_rows == 0:
+        return
+    if head.num_rows <= max_rows:
+        batch = head.combine_chunks().to_batches()[0]
+        yield batch.column(0).to_numpy(), matrix(batch, "v", dim)
         return
+    n = reqs.count()
     pending = [(reqs, max(1, math.ceil(2 * n / max_rows)), 0)]
     while pending:
         df, buckets, salt = pending.pop()

@@ -80,7 +80,6 @@ def test_dedup_and_idempotence(spark):
 
 
 # Independent tokenizer for the checks below, written with the `regex` module.
-_RUN = regex.compile(r"[一-龥]+|[^一-龥\P{L}]+|[^一-龥\P{N}]+")
 _KEEP = regex.compile(r"^[一-龥A-Za-z]{2,}$")
 
 
@@ -134,3 +133,11 @@ def test_dashboard_outputs(spark, sf01):
     assert sorted(doc) == [f"chart{i}" for i in range(1, 7)]
     assert doc["chart4"]["labels"] == list(range(2015, 2025))
     assert sum(doc["chart3"]["data"]) == spark.read.parquet(f"{sf01}/articles.parquet").count()
+
+
+def test_segmenter_in_sql(spark):
+    from newsloom.functions.segment import register_segmenter
+    lex = spark.createDataFrame([("中国",), ("发展",)], "word string")
+    name = register_segmenter(spark, lex)
+    got = spark.sql(f"SELECT {name}('中国AI发展') AS w").collect()[0].w
+    assert list(got) == ["中国", "ai", "发展"]
