@@ -42,11 +42,33 @@ def trim_history(turns: DataFrame, budget: int = DEFAULT_BUDGET) -> DataFrame:
     longest fitting run and drops older turns whole. A last turn longer than the
     budget leaves nothing.
     """
-    newest_first = (Window.partitionBy("conv_id").orderBy(F.desc("turn"))
-                    .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (distinct_turns(turns)
-            .select("conv_id", "turn", "role", "text", F.sum(_text_len()).over(newest_first).alias("suffix_chars"))
-            .where(F.col("suffix_chars") <= budget))
+    return (with_suffix_chars(distinct_turns(turns))
+            .where(F.col("suffix_chars") <= budget)
+            .select("conv_id", "turn", "role", "text", "suffix_chars"))
+
+
+# Turns per chunk of the two-level suffix sum.
+SUFFIX_CHUNK = 1024
+
+
+def with_suffix_chars(turns: DataFrame, chunk: int = SUFFIX_CHUNK) -> DataFrame:
+    """Adds ``suffix_chars``: the text length of each turn and all later turns.
+
+    A two-level scan, so one very long conversation is not sorted in one task:
+    a running sum inside chunks of ``chunk`` consecutive turns, plus the totals
+    of all later chunks of the conversation (a window over one row per chunk).
+    """
+    t = turns.withColumn("_len", _text_len()).withColumn("_chunk", F.floor(F.col("turn") / chunk))
+    inner = (Window.partitionBy("conv_id", "_chunk").orderBy(F.desc("turn"))
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    t = t.withColumn("_inner", F.sum("_len").over(inner))
+    totals = t.groupBy("conv_id", "_chunk").agg(F.sum("_len").alias("_total"))
+    later = (Window.partitionBy("conv_id").orderBy(F.desc("_chunk"))
+             .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = totals.select("conv_id", "_chunk", F.coalesce(F.sum("_total").over(later), F.lit(0)).alias("_later"))
+    return (t.join(offsets, ["conv_id", "_chunk"])
+            .withColumn("suffix_chars", (F.col("_inner") + F.col("_later")).cast("bigint"))
+            .drop("_len", "_chunk", "_inner", "_later"))
 
 
 def build_requests(turns: DataFrame, app_id: str, budget: int = DEFAULT_BUDGET,

@@ -144,3 +144,30 @@ FROM k WHERE rn = 1
 def landing_change_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each valid landed record classified as insert, update, unchanged or superseded."""
     return versions.change_types(read_table(spark, tables_dir, "articles"), _lines(spark, tables_dir))
+
+
+_SAME = " AND ".join(f"r.{c} IS NOT DISTINCT FROM c.{c}" for c in
+                     ("title", "content", "date", "num_words", "max_word_length", "frac_chars_non_alphanumeric",
+                      "source"))
+
+LANDING_CHANGE_TYPES_SQL = f"""
+WITH r AS ({INGEST_LANDING_ARTICLES_SQL}),
+v AS (
+  SELECT article_id, ingested_at AS version_at, 0 AS prio, NULL AS file_name, NULL AS line_no,
+         title, content, date, num_words, max_word_length, frac_chars_non_alphanumeric, source FROM articles
+  UNION ALL
+  SELECT article_id, arrived_at, 1, file_name, line_no,
+         title, content, date, num_words, max_word_length, frac_chars_non_alphanumeric, source FROM r),
+k AS (SELECT *, row_number() OVER (PARTITION BY article_id ORDER BY version_at DESC, prio DESC,
+                                   file_name DESC NULLS LAST, line_no DESC NULLS LAST, title DESC NULLS LAST,
+                                   content DESC NULLS LAST, date DESC NULLS LAST, num_words DESC NULLS LAST,
+                                   max_word_length DESC NULLS LAST, frac_chars_non_alphanumeric DESC NULLS LAST,
+                                   source DESC NULLS LAST) AS rn FROM v),
+w AS (SELECT article_id, file_name AS wf, line_no AS wl FROM k WHERE rn = 1),
+c AS (SELECT * FROM k WHERE prio = 0 QUALIFY row_number() OVER (PARTITION BY article_id ORDER BY rn) = 1)
+SELECT r.file_name, r.line_no, r.article_id,
+       CASE WHEN NOT (w.wf IS NOT DISTINCT FROM r.file_name AND w.wl IS NOT DISTINCT FROM r.line_no) THEN 'superseded'
+            WHEN c.article_id IS NULL THEN 'insert'
+            WHEN {_SAME} THEN 'unchanged' ELSE 'update' END AS change
+FROM r JOIN w ON w.article_id = r.article_id LEFT JOIN c ON c.article_id = r.article_id
+"""

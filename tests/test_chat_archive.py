@@ -24,6 +24,7 @@ CASES = [
     ("read_catalog", archive.read_catalog, archive.READ_CATALOG_SQL),
     ("latest_article_versions", archive.latest_article_versions, archive.LATEST_ARTICLE_VERSIONS_SQL),
     ("upsert_articles", archive.upsert_articles, archive.UPSERT_ARTICLES_SQL),
+    ("landing_change_types", archive.landing_change_types, archive.LANDING_CHANGE_TYPES_SQL),
 ]
 
 
@@ -158,3 +159,10 @@ def test_upsert_is_idempotent_and_changes(spark, sf01):
     assert spark_rows(once) == spark_rows(again)
     kinds = {r.change for r in versions.change_types(a, lines).collect()}
     assert kinds <= {"insert", "update", "unchanged", "superseded"}
+
+
+def test_suffix_chars_across_chunks(spark):
+    lengths = [3, 0, 7, 1, 5, 2, 9, 4]
+    df = _turns(spark, {5: lengths})
+    got = {r.turn: r.suffix_chars for r in conversations.with_suffix_chars(df, chunk=3).collect()}
+    assert got == {i: sum(lengths[i:]) for i in range(len(lengths))}
