@@ -28,7 +28,7 @@ def ingest_landing_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Type test of a landing line's key in DuckDB's JSON functions.
-_ok = "coalesce(json_type(t, '$.{k}') IN ({types}), true)"
+_ok = "coalesce(json_type(j, '$.{k}') IN ({types}), true)"
 _TYPES_OK = " AND ".join(
     [_ok.format(k=k, types="'VARCHAR', 'NULL'") for k in ("title", "content", "date", "source")]
     + [_ok.format(k=k, types="'BIGINT', 'UBIGINT', 'NULL'") for k in ("num_words", "max_word_length")]
@@ -37,21 +37,22 @@ _TYPES_OK = " AND ".join(
 _PARSED_SQL = f"""
 SELECT *, CASE
     WHEN t = '' THEN 'empty'
-    WHEN NOT coalesce(json_valid(t) AND json_type(t) = 'OBJECT', false) THEN 'not_json'
-    WHEN NOT coalesce(json_type(t, '$.id') IN ('BIGINT', 'UBIGINT')
-                      AND TRY_CAST(json_extract(t, '$.id') AS BIGINT) IS NOT NULL, false) THEN 'bad_id'
+    WHEN NOT coalesce(json_type(j) = 'OBJECT', false) THEN 'not_json'
+    WHEN NOT coalesce(json_type(j, '$.id') IN ('BIGINT', 'UBIGINT')
+                      AND TRY_CAST(json_extract(j, '$.id') AS BIGINT) IS NOT NULL, false) THEN 'bad_id'
     WHEN NOT ({_TYPES_OK}) THEN 'bad_type' END AS reason
-FROM (SELECT *, regexp_replace(line, '^\\s+|\\s+$', '', 'g') AS t FROM landing_lines
-      WHERE suffix(file_name, '.jsonl'))
+FROM (SELECT *, CASE WHEN json_valid(t) THEN t END AS j
+      FROM (SELECT *, regexp_replace(line, '^\\s+|\\s+$', '', 'g') AS t FROM landing_lines
+            WHERE suffix(file_name, '.jsonl')))
 """
 
 INGEST_LANDING_ARTICLES_SQL = f"""
-SELECT CAST(json_extract(t, '$.id') AS BIGINT) AS article_id,
-       json_extract_string(t, '$.title') AS title, json_extract_string(t, '$.content') AS content,
-       json_extract_string(t, '$.date') AS date, CAST(json_extract(t, '$.num_words') AS BIGINT) AS num_words,
-       CAST(json_extract(t, '$.max_word_length') AS BIGINT) AS max_word_length,
-       CAST(json_extract(t, '$.frac_chars_non_alphanumeric') AS DOUBLE) AS frac_chars_non_alphanumeric,
-       json_extract_string(t, '$.source') AS source, file_name, line_no, arrived_at
+SELECT CAST(json_extract(j, '$.id') AS BIGINT) AS article_id,
+       json_extract_string(j, '$.title') AS title, json_extract_string(j, '$.content') AS content,
+       json_extract_string(j, '$.date') AS date, CAST(json_extract(j, '$.num_words') AS BIGINT) AS num_words,
+       CAST(json_extract(j, '$.max_word_length') AS BIGINT) AS max_word_length,
+       CAST(json_extract(j, '$.frac_chars_non_alphanumeric') AS DOUBLE) AS frac_chars_non_alphanumeric,
+       json_extract_string(j, '$.source') AS source, file_name, line_no, arrived_at
 FROM ({_PARSED_SQL}) WHERE reason IS NULL
 """
 
@@ -90,9 +91,9 @@ def read_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 READ_CATALOG_SQL = f"""
 SELECT file_name, line_no,
-       CASE WHEN json_type(t, '$.id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(t, '$.id') AS BIGINT) END AS article_id,
-       CASE WHEN json_type(t, '$.title') = 'VARCHAR' THEN json_extract_string(t, '$.title') END AS title,
-       CASE WHEN json_type(t, '$.content') = 'VARCHAR' THEN json_extract_string(t, '$.content') END AS content
+       CASE WHEN json_type(j, '$.id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(j, '$.id') AS BIGINT) END AS article_id,
+       CASE WHEN json_type(j, '$.title') = 'VARCHAR' THEN json_extract_string(j, '$.title') END AS title,
+       CASE WHEN json_type(j, '$.content') = 'VARCHAR' THEN json_extract_string(j, '$.content') END AS content
 FROM ({_PARSED_SQL}) WHERE reason IS NULL OR reason NOT IN ('empty', 'not_json')
 """
 

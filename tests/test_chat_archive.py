@@ -114,7 +114,7 @@ def _brute_assemble(frames: pd.DataFrame) -> dict:
     return out
 
 
-@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+@pytest.mark.parametrize("which", ["sf0.01", "sf0.1", "odd"])
 def test_assemble_matches_brute_force(spark, which):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], which)
     want = _brute_assemble(pd.read_parquet(f"{tables}/reply_frames.parquet"))

@@ -93,7 +93,7 @@ def _py_tokens(title, lexicon, max_len):
     return [w for w in words if _KEEP.match(w)]
 
 
-@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+@pytest.mark.parametrize("which", ["sf0.01", "sf0.1", "odd"])
 def test_word_counts_match_brute_force(spark, which):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], which)
     arts = pd.read_parquet(f"{tables}/articles.parquet")

@@ -41,7 +41,7 @@ def _scores(req, vec):
     return out
 
 
-@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+@pytest.mark.parametrize("which", ["sf0.01", "sf0.1", "odd"])
 def test_scores_joins_and_top_k(spark, which):
     root, req, vec, art, _ = _tables(which)
     want = _scores(req, vec)
@@ -60,7 +60,7 @@ def test_scores_joins_and_top_k(spark, which):
     assert top == sorted(expect)
 
 
-@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+@pytest.mark.parametrize("which", ["sf0.01", "sf0.1", "odd"])
 def test_recommend_and_approx(spark, which):
     root, req, vec, art, _ = _tables(which)
     cand = vec[vec.article_id.isin(set(art.article_id))]
