@@ -91,3 +91,15 @@ def vector_sum_rows(df: DataFrame, keys: list[str], vec_col: str, out_col: str =
     return (per_dim.groupBy(*keys)
             .agg(F.sort_array(F.collect_list(F.struct("i", "x"))).alias("_s"))
             .select(*keys, F.transform("_s", lambda s: s["x"]).alias(out_col)))
+
+
+def merge_partials(df: DataFrame, keys: list[str], vec_col: str, weight_col: str) -> DataFrame:
+    """Per key: element-wise sum of ``vec_col`` and the sum of ``weight_col``, in one pass.
+
+    The weight travels as one extra vector element, so the partial rows are
+    read once (no self-join of the partials). Returns ``keys, total, n``.
+    """
+    packed = df.select(*keys, F.concat(F.col(vec_col), F.array(F.col(weight_col).cast("double"))).alias("_p"))
+    summed = vector_sum_rows(packed, keys, "_p", "_t")
+    return summed.select(*keys, F.slice("_t", 1, F.size("_t") - 1).alias("total"),
+                         F.element_at("_t", -1).alias("n"))

@@ -28,9 +28,9 @@ def title_tokens(articles: DataFrame, lexicon: DataFrame | list[str], keep: list
     words = lexicon if isinstance(lexicon, list) else load_lexicon(lexicon)
     cut = segmenter(spark, words)
     extra = [c for c in (keep or []) if c != "article_id"]
-    runs = articles.select("article_id", *extra, title_runs(F.col(title_col)).alias("runs"))
-    # Rows without runs skip the Python step entirely.
-    runs = runs.where(F.size("runs") > 0)
+    # NULL titles never reach Python (the test is pushed into the Parquet scan).
+    runs = (articles.where(F.col(title_col).isNotNull())
+            .select("article_id", *extra, title_runs(F.col(title_col)).alias("runs")))
     return (runs.select("article_id", *extra, F.posexplode(cut(F.col("runs"))).alias("p", "word"))
             .where(keep_word(F.col("word"), min_len))
             .select("article_id", (F.col("p") + 1).cast("int").alias("pos"), "word", *extra))

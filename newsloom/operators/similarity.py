@@ -24,9 +24,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from newsloom.functions.vectors import (DIM, MAX_BROADCAST_ROWS, cosine_block, local_top_k, matrix, usable,
-                                        vector_sum_rows)
-from newsloom.operators.versions import current_rows
+from newsloom.functions.vectors import (DIM, MAX_BROADCAST_ROWS, cosine_block, local_top_k, matrix, merge_partials,
+                                        usable)
+from newsloom.operators.versions import PAYLOAD, current_rows
 
 PAIR_SCHEMA = T.StructType([T.StructField("request_id", T.LongType()), T.StructField("article_id", T.LongType()),
                             T.StructField("score", T.DoubleType())])
@@ -36,14 +36,19 @@ COUNT_SCHEMA = T.StructType([T.StructField("request_id", T.LongType()), T.Struct
 _MAX_OUT_ROWS = 1 << 20
 
 
-def candidate_vectors(vectors: DataFrame, articles: DataFrame | None = None, dim: int = DIM) -> DataFrame:
-    """Distinct usable vectors ``(article_id, embedding)``, optionally only of archived ids.
+def candidate_vectors(vectors: DataFrame, articles: DataFrame | None = None, dim: int = DIM,
+                      dedup: bool = True) -> DataFrame:
+    """Usable vectors ``(article_id, embedding)``, optionally only of archived ids.
 
     Repeated rows of an id are copies, so one is kept. Deduplication and the
     archive check are both keyed by article_id, so Spark shuffles the vectors
-    once and the semi join reuses that partitioning.
+    once and the semi join reuses that partitioning. Top-k searches without an
+    archive check pass ``dedup=False``: they drop copies inside each batch and
+    among the few survivors instead, and never shuffle the vectors.
     """
-    v = vectors.where(usable("embedding", dim)).select("article_id", "embedding").dropDuplicates(["article_id"])
+    v = vectors.where(usable("embedding", dim)).select("article_id", "embedding")
+    if dedup or articles is not None:
+        v = v.dropDuplicates(["article_id"])
     if articles is not None:
         v = v.join(articles.select("article_id").distinct(), "article_id", "left_semi")
     return v
@@ -161,6 +166,10 @@ def _top_k_kernel(k: int, dim: int, exclude_self: bool = False, screen_float32:
                 continue
             aids = b.column(0).to_numpy()
             a = matrix(b, "embedding", dim)
+            # Copies of an id within the batch score alike: keep one of each.
+            uniq, first = np.unique(aids, return_index=True)
+            if len(uniq) < len(aids):
+                aids, a = aids[first], a[first]
             if screen_float32:
                 # Screen in single precision, then rescore the short list exactly.
                 rough = cosine_block(a.astype(np.float32), q32)
@@ -194,7 +203,11 @@ def _rank(local: DataFrame, k: int, key: str = "request_id", other: str = "artic
 
 
 def top_similar(requests: DataFrame, candidates: DataFrame, k: int = 5, dim: int = DIM) -> DataFrame:
-    """Exact ``k`` best candidates per request: ``request_id, rank, article_id, score``."""
+    """Exact ``k`` best candidates per request: ``request_id, rank, article_id, score``.
+
+    ``candidates`` may hold copies of an id (see ``candidate_vectors``); they
+    are dropped within each batch and among the survivors before ranking.
+    """
     local = _over_request_batches(candidates.select("article_id", "embedding"), requests,
                                   _top_k_kernel(k, dim), PAIR_SCHEMA, dim)
     return _rank(local, k)
@@ -228,12 +241,16 @@ def neighbours(candidates: DataFrame, k: int = 5, dim: int = DIM) -> DataFrame:
 def attach_articles(hits: DataFrame, articles: DataFrame) -> DataFrame:
     """Adds title and content of each hit's current article row, keeping its rank.
 
-    Only the rows of hit ids are aggregated: the archive is filtered by a semi
-    join with the (small) set of hit ids before the current-row aggregate.
+    The hits are used once: joined to the archive rows of their ids (the small
+    side is broadcast when its runtime size allows), then reduced to the current
+    version per hit with the same ``max(struct)`` rule as ``latest_versions``.
     """
-    ids = hits.select("article_id").distinct()
-    cur = current_rows(articles.join(ids, "article_id", "left_semi"), ("title", "content"))
-    return hits.join(cur, "article_id", "left").select("request_id", "rank", "article_id", "score", "title", "content")
+    best = F.max(F.struct("ingested_at", *PAYLOAD)).alias("best")
+    rows = articles.select("article_id", "ingested_at", *PAYLOAD)
+    return (hits.join(rows, "article_id", "left")
+            .groupBy("request_id", "rank", "article_id", "score").agg(best)
+            .select("request_id", "rank", "article_id", "score",
+                    F.col("best.title").alias("title"), F.col("best.content").alias("content")))
 
 
 def recommend(requests: DataFrame, vectors: DataFrame, articles: DataFrame, k: int = 5, dim: int = DIM) -> DataFrame:
@@ -319,11 +336,9 @@ def vector_mean_by(df: DataFrame, key: str, vec: str = "embedding", dim: int = D
     schema = T.StructType([T.StructField(key, key_type), T.StructField("total", T.ArrayType(T.DoubleType())),
                            T.StructField("n", T.LongType())])
     partial = df.select(key, vec).mapInArrow(_partial_sums_kernel(key, vec, dim), schema)
-    counts = partial.groupBy(key).agg(F.sum("n").alias("n_vectors"))
-    sums = vector_sum_rows(partial, [key], "total")
-    return (sums.join(counts, sums[key].eqNullSafe(counts[key]))
-            .select(sums[key].alias(key), F.col("n_vectors").cast("bigint"),
-                    F.transform("total", lambda x: x / F.col("n_vectors")).alias("centroid")))
+    merged = merge_partials(partial, [key], "total", "n")
+    return merged.select(key, F.col("n").cast("bigint").alias("n_vectors"),
+                         F.transform("total", lambda x: x / F.col("n")).alias("centroid"))
 
 
 def source_centroids(vectors: DataFrame, articles: DataFrame, dim: int = DIM) -> DataFrame:

@@ -35,7 +35,7 @@ def similarity_match_counts(spark: SparkSession, tables_dir: str, threshold: flo
 def top_similar_ids(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """Exact five highest-cosine article vectors per request."""
     req, vec = _tables(spark, tables_dir, "request_vectors", "article_vectors")
-    return similarity.top_similar(req, similarity.candidate_vectors(vec), k)
+    return similarity.top_similar(req, similarity.candidate_vectors(vec, dedup=False), k)
 
 
 def _recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
