@@ -2,9 +2,10 @@
 
 Landed files are read as a file stream with the declared line schema. Each
 micro-batch parses its lines once and writes two logs under its batch id: the
-valid typed records and the quarantined lines. Replaying a batch after a
-failure rewrites the same folders, so every record and every invalid line is
-stored exactly once. The current archive is the starting table merged with
+valid typed records and the quarantined lines, each attempt in its own folder.
+A replayed batch repeats identical rows, which the merge (a max) and the
+quarantine reader (one row per line) absorb, so every record and every invalid
+line counts exactly once and nothing is ever deleted. The current archive is the starting table merged with
 every logged record by the version rules of ``newsloom.operators.versions``;
 that merge is a max over version keys, so the result is the same however the
 files were grouped into micro-batches and wherever the stream was stopped and
@@ -20,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from newsloom.operators.landing import RECORD_COLUMNS, parse_lines
 from newsloom.operators.versions import merge_versions
 from newsloom.sources.tables import LANDING_SCHEMA
-from newsloom.streaming.sinks import read_log
+from newsloom.streaming.sinks import attempt_path, read_log
 
 
 def read_landing_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1, recursive: bool = False) -> DataFrame:
@@ -37,9 +38,9 @@ def _merge_batch(state_dir: str):
         try:
             (parsed.where(F.col("reason").isNull())
              .select(*RECORD_COLUMNS, "file_name", "line_no", "arrived_at")
-             .write.mode("overwrite").parquet(f"{state_dir}/records/batch_id={batch_id}"))
+             .write.mode("errorifexists").parquet(attempt_path(f"{state_dir}/records", batch_id)))
             (parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line")
-             .write.mode("overwrite").parquet(f"{state_dir}/quarantine/batch_id={batch_id}"))
+             .write.mode("errorifexists").parquet(attempt_path(f"{state_dir}/quarantine", batch_id)))
         finally:
             parsed.unpersist()
     return run
@@ -67,7 +68,7 @@ def quarantined_lines(spark: SparkSession, state_dir: str) -> DataFrame:
     log = read_log(spark, f"{state_dir}/quarantine")
     if log is None:
         return spark.createDataFrame([], "file_name string, line_no bigint, reason string, line string")
-    return log.drop("batch_id")
+    return log.drop("batch_id").dropDuplicates(["file_name", "line_no"])
 
 
 def current_archive(spark: SparkSession, base: DataFrame, state_dir: str) -> DataFrame:

@@ -1,14 +1,16 @@
 """Exactly-once micro-batch logs for ``foreachBatch`` sinks.
 
-Every micro-batch writes its rows to ``<root>/batch_id=<id>``, replacing that
-folder if the batch is replayed after a failure, so each batch lands exactly
-once whatever the number of attempts. Readers take the latest row per key
-across batches, which makes update-mode aggregates and keyed state outputs
-queryable at any time.
+Every attempt of a micro-batch writes its rows to a new folder
+``<root>/batch_id=<id>/attempt=<uuid>``; nothing is ever overwritten or
+deleted. Structured Streaming replays a batch with the same offsets and state
+version, so a replayed attempt holds exactly the rows of the first one. The
+readers are idempotent to such repeats (latest value per key, max-based merges,
+deduplication by key), which makes every batch count once however often it ran.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,19 +18,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
+def attempt_path(root: str, batch_id: int) -> str:
+    """A fresh folder for one attempt of one micro-batch."""
+    return f"{root.rstrip('/')}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
+
+
 def batch_log_writer(root: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that writes each batch to its own folder."""
+    """A ``foreachBatch`` function that writes each batch attempt to its own folder."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root.rstrip('/')}/batch_id={batch_id}")
+        batch.write.mode("errorifexists").parquet(attempt_path(root, batch_id))
     return write
 
 
-def read_log(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame | None:
+def read_log(spark: SparkSession, root: str) -> DataFrame | None:
     """All logged rows with their ``batch_id``, or None before the first batch."""
     try:
-        return spark.read.option("basePath", root).parquet(f"{root.rstrip('/')}/batch_id=*")
+        log = spark.read.option("basePath", root).parquet(f"{root.rstrip('/')}/batch_id=*/attempt=*")
     except AnalysisException:
         return None
+    return log.drop("attempt")
 
 
 def latest_per_key(log: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
