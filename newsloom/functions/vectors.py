@@ -67,15 +67,16 @@ def local_top_k(scores: np.ndarray, ids: np.ndarray, k: int) -> list[tuple[int,
     if n == 0:
         return out
     kk = min(k, n)
+    # One partition along the rows gives every column's k-th best score at once;
+    # only rows at or above it (usually exactly k) are sorted per column.
+    kth = np.partition(scores, n - kk, axis=0)[n - kk] if n > kk else np.full(r, -np.inf)
+    rows, cols = np.nonzero(scores >= kth[None, :])
+    order = np.lexsort((ids[rows], -scores[rows, cols], cols))
+    rows, cols = rows[order], cols[order]
+    starts = np.searchsorted(cols, np.arange(r))
+    ends = np.append(starts[1:], len(cols))
     for j in range(r):
-        col = scores[:, j]
-        if n > kk:
-            kth = np.partition(col, n - kk)[n - kk]
-            cand = np.nonzero(col >= kth)[0]
-        else:
-            cand = np.arange(n)
-        order = np.lexsort((ids[cand], -col[cand]))[:kk]
-        out.append((j, cand[order]))
+        out.append((j, rows[starts[j]:min(ends[j], starts[j] + kk)]))
     return out
 
 

@@ -85,11 +85,19 @@ def source_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_article_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Status of every stored vector id; writes the ids set aside (status not 'ok')."""
+    """Status of every stored vector id; writes the set-aside vectors and a clean table.
+
+    ``set_aside`` holds the stored rows of every id whose status is not 'ok';
+    ``clean`` holds one row per 'ok' id, ready for search without re-checking.
+    """
     vec, art = _tables(spark, tables_dir, "article_vectors", "articles")
     root = output_dir(spark, "validate_article_vectors")
     status = write_table(similarity.validate_vectors(vec, art), f"{root}/status")
-    status.where(F.col("status") != "ok").write.mode("errorifexists").parquet(f"{root}/set_aside")
+    bad = status.where(F.col("status") != "ok").select("article_id", "status")
+    vec.join(bad, "article_id", "inner").write.mode("errorifexists").parquet(f"{root}/set_aside")
+    ok = status.where(F.col("status") == "ok").select("article_id")
+    (vec.join(ok, "article_id", "left_semi").dropDuplicates(["article_id"])
+     .write.mode("errorifexists").parquet(f"{root}/clean"))
     return status
 
 

@@ -177,3 +177,14 @@ def test_neighbours_and_centroids(spark, sf01):
     assert set(cents) == set(groups)
     for k, vs in groups.items():
         assert cents[k][0] == len(vs) and np.allclose(cents[k][1], np.mean(vs, axis=0))
+
+
+def test_local_top_k_ties_by_brute_force():
+    from newsloom.functions.vectors import local_top_k
+    rng = np.random.default_rng(1)
+    for _ in range(200):
+        n, r, k = rng.integers(1, 40), rng.integers(1, 6), rng.integers(1, 8)
+        s = rng.integers(0, 5, size=(n, r)).astype(float)  # few distinct values: many ties
+        ids = rng.permutation(1000)[:n]
+        for j, idx in local_top_k(s, ids, k):
+            assert list(idx) == sorted(range(n), key=lambda i: (-s[i, j], ids[i]))[:k]
