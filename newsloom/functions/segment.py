@@ -74,33 +74,50 @@ def cut_chinese(run: str, lexicon: frozenset, max_len: int) -> list[str]:
     return out
 
 
-def cut_runs(runs, lexicon: frozenset, max_len: int) -> list[str] | None:
-    """Words of a title from its runs: Chinese runs cut, other runs whole."""
+def cut_bigrams(run: str) -> list[str]:
+    """Overlapping character bigrams of a CJK run; a single character stays whole."""
+    return [run] if len(run) < 2 else [run[i:i + 2] for i in range(len(run) - 1)]
+
+
+def cut_runs(runs, lexicon: frozenset | None, max_len: int, custom=None) -> list[str] | None:
+    """Words of a title from its runs: Chinese runs cut, other runs whole.
+
+    A Chinese run is cut by ``custom`` when given (any ``str -> list[str]``
+    segmenter), else by greedy longest match against ``lexicon``, else into
+    overlapping bigrams.
+    """
     if runs is None:
         return None
     words: list[str] = []
     for run in runs:
         if run and CJK_LO <= ord(run[0]) <= CJK_HI:
-            words.extend(cut_chinese(run, lexicon, max_len))
+            if custom is not None:
+                words.extend(w for w in custom(run) if w)
+            elif lexicon is not None:
+                words.extend(cut_chinese(run, lexicon, max_len))
+            else:
+                words.extend(cut_bigrams(run))
         else:
             words.append(run)
     return words
 
 
-def segmenter(spark: SparkSession, words: list[str]):
+def segmenter(spark: SparkSession, words: list[str] | None, custom=None):
     """A pandas UDF mapping ``array<string>`` runs to ``array<string>`` words.
 
     The lexicon goes to the executors once as a broadcast variable; each task
-    builds its lookup set once and then processes whole Arrow batches.
+    builds its lookup set once and then processes whole Arrow batches. With
+    ``words=None`` Chinese runs become bigrams; ``custom`` (a picklable
+    ``str -> list[str]``) replaces the lexicon cut for Chinese runs.
     """
-    bc = spark.sparkContext.broadcast(sorted(set(words)))
-    max_len = max((len(w) for w in words), default=1)
+    bc = spark.sparkContext.broadcast(sorted(set(words))) if words is not None else None
+    max_len = max((len(w) for w in words), default=1) if words is not None else 1
 
     @F.pandas_udf(T.ArrayType(T.StringType()))
     def cut(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        lexicon = frozenset(bc.value)
+        lexicon = frozenset(bc.value) if bc is not None else None
         for runs in batches:
-            yield runs.map(lambda r: cut_runs(r, lexicon, max_len))
+            yield runs.map(lambda r: cut_runs(r, lexicon, max_len, custom))
 
     return cut
 

@@ -171,3 +171,23 @@ def append_replies(turns: DataFrame, replies: DataFrame) -> DataFrame:
                    (F.coalesce(F.col("max_turn"), F.lit(-1)) + F.row_number().over(order)).cast("bigint").alias("turn"),
                    F.lit("assistant").alias("role"), F.col("reply_text").alias("text"), "sent_at"))
     return history.unionByName(new)
+
+
+def append_turns(turns: DataFrame, new: DataFrame, reset: bool = False) -> DataFrame:
+    """Conversation table with ``new`` messages ``(conv_id, role, text, sent_at)`` appended.
+
+    New messages follow the conversation's highest turn (or start at 0),
+    numbered in ``sent_at`` order, ties by role then text. With ``reset`` the
+    history of every conversation that receives a message is discarded first,
+    so its new messages start again at turn 0.
+    """
+    history = distinct_turns(turns).select("conv_id", "turn", "role", "text", "sent_at")
+    if reset:
+        history = history.join(new.select("conv_id").distinct(), "conv_id", "left_anti")
+    last_turn = history.groupBy("conv_id").agg(F.max("turn").alias("max_turn"))
+    order = Window.partitionBy("conv_id").orderBy("sent_at", "role", "text")
+    added = (new.join(last_turn, "conv_id", "left")
+             .select("conv_id",
+                     (F.coalesce(F.col("max_turn"), F.lit(-1)) + F.row_number().over(order)).cast("bigint").alias("turn"),
+                     "role", "text", "sent_at"))
+    return history.unionByName(added)

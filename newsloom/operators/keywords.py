@@ -17,16 +17,21 @@ from newsloom.functions.dates import parse_text_date
 from newsloom.functions.segment import keep_word, load_lexicon, segmenter, title_runs
 
 
-def title_tokens(articles: DataFrame, lexicon: DataFrame | list[str], keep: list[str] | None = None,
-                 title_col: str = "title", min_len: int = 2) -> DataFrame:
+def title_tokens(articles: DataFrame, lexicon: DataFrame | list[str] | None, keep: list[str] | None = None,
+                 title_col: str = "title", min_len: int = 2, custom=None) -> DataFrame:
     """One row per kept word occurrence: ``article_id, pos, word`` (+ ``keep`` columns).
 
     ``pos`` is the 1-based position among all words of the title before the keep
-    test. NULL and empty titles give no rows.
+    test. NULL and empty titles give no rows. Chinese runs are cut against
+    ``lexicon`` (a table with a ``word`` column or a list), by ``custom`` when
+    given, or into bigrams when both are None.
     """
     spark = articles.sparkSession
-    words = lexicon if isinstance(lexicon, list) else load_lexicon(lexicon)
-    cut = segmenter(spark, words)
+    if lexicon is None or isinstance(lexicon, list):
+        words = lexicon
+    else:
+        words = load_lexicon(lexicon)
+    cut = segmenter(spark, words, custom)
     extra = [c for c in (keep or []) if c != "article_id"]
     # NULL titles never reach Python (the test is pushed into the Parquet scan).
     runs = (articles.where(F.col(title_col).isNotNull())

@@ -215,3 +215,8 @@ def source_profile(articles: DataFrame) -> DataFrame:
     # One row per source: the global total over this small result is cheap.
     total = F.sum("n_rows").over(Window.partitionBy())
     return per_source.withColumn("share", (F.lit(100.0) * F.col("n_rows") / total).cast("double"))
+
+
+def order_distribution(profile: DataFrame) -> DataFrame:
+    """Profile rows in dashboard order: by chart, then ``ord`` with NULL first."""
+    return profile.orderBy("chart", F.asc_nulls_first("ord"))

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Declared schemas of the tables the jobs read. Parquet carries its own schema;
@@ -85,3 +86,48 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+# Fields of one archive JSONL record as the upstream crawler writes it.
+ARTICLE_JSON_SCHEMA = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("title", T.StringType()),
+    T.StructField("content", T.StringType()),
+    T.StructField("date", T.StringType()),
+    T.StructField("num_words", T.LongType()),
+    T.StructField("max_word_length", T.LongType()),
+    T.StructField("frac_chars_non_alphanumeric", T.DoubleType()),
+    T.StructField("source", T.StringType()),
+])
+
+
+def read_articles(spark: SparkSession, path: str, schema: T.StructType | None = ARTICLE_JSON_SCHEMA) -> DataFrame:
+    """Archive records from a JSONL folder or file on any Hadoop filesystem.
+
+    With a schema (the default) nothing is inferred and malformed values become
+    NULL; with ``schema=None`` Spark infers one in an extra pass. The record id
+    is exposed as ``article_id``.
+    """
+    reader = spark.read.option("mode", "PERMISSIVE")
+    df = (reader.schema(schema) if schema is not None else reader).json(path)
+    return df.withColumnRenamed("id", "article_id") if "id" in df.columns else df
+
+
+def read_catalog_folder(spark: SparkSession, path: str) -> DataFrame:
+    """``article_id, title, content`` of every ``*.jsonl`` file directly in a folder.
+
+    Other files (``.jsonl.tmp`` in-progress copies, ``.json.bak`` backups,
+    manifests) are skipped by the path filter before any file is opened.
+    """
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("title", T.StringType()),
+                           T.StructField("content", T.StringType())])
+    df = spark.read.option("pathGlobFilter", "*.jsonl").schema(schema).json(path)
+    return df.select(F.col("id").alias("article_id"), "title", "content")
+
+
+def read_vectors(spark: SparkSession, path: str, dim: int = 768, id_col: str = "article_id",
+                 vec_col: str = "embedding") -> DataFrame:
+    """Stored vectors ``(article_id, embedding)``, keeping only those of width ``dim``."""
+    df = spark.read.parquet(path)
+    return (df.where(F.col(vec_col).isNotNull() & (F.size(vec_col) == dim))
+            .select(F.col(id_col).alias("article_id"), F.col(vec_col).alias("embedding")))

@@ -166,3 +166,13 @@ def test_suffix_chars_across_chunks(spark):
     df = _turns(spark, {5: lengths})
     got = {r.turn: r.suffix_chars for r in conversations.with_suffix_chars(df, chunk=3).collect()}
     assert got == {i: sum(lengths[i:]) for i in range(len(lengths))}
+
+
+def test_append_turns_and_reset(spark):
+    hist = _turns(spark, {1: [3, 4], 2: [5]})
+    new = spark.createDataFrame([(1, "user", "hi", T0 + dt.timedelta(hours=1)), (3, "user", "new", T0)],
+                                "conv_id bigint, role string, text string, sent_at timestamp")
+    kept = sorted((r.conv_id, r.turn, r.text) for r in conversations.append_turns(hist, new).collect())
+    assert kept == [(1, 0, "xxx"), (1, 1, "xxxx"), (1, 2, "hi"), (2, 0, "xxxxx"), (3, 0, "new")]
+    reset = sorted((r.conv_id, r.turn, r.text) for r in conversations.append_turns(hist, new, reset=True).collect())
+    assert reset == [(1, 0, "hi"), (2, 0, "xxxxx"), (3, 0, "new")]

@@ -141,3 +141,24 @@ def test_segmenter_in_sql(spark):
     name = register_segmenter(spark, lex)
     got = spark.sql(f"SELECT {name}('中国AI发展') AS w").collect()[0].w
     assert list(got) == ["中国", "ai", "发展"]
+
+
+def test_segment_variants(spark):
+    df = _articles(spark, [""], ["中国发展AI"])
+    bigrams = sorted((r.pos, r.word) for r in keywords.title_tokens(df, None).collect())
+    assert bigrams == [(1, "中国"), (2, "国发"), (3, "发展"), (4, "ai")]
+    # Made-up segmenter standing in for a caller's dictionary tool: keeps each run whole.
+    custom = sorted((r.pos, r.word) for r in keywords.title_tokens(df, None, custom=lambda run: [run]).collect())
+    assert custom == [(1, "中国发展"), (2, "ai")]
+
+
+def test_readers_round_trip(spark, tmp_path):
+    from newsloom.sources import tables
+    # Made-up JSONL records; the .bak file must be skipped by the catalogue reader.
+    (tmp_path / "a.jsonl").write_text('{"id": 1, "title": "中国", "content": "x", "num_words": 2}\n'
+                                      '{"id": 2, "title": null, "content": "y"}\n', encoding="utf-8")
+    (tmp_path / "b.json.bak").write_text('{"id": 3, "title": "old", "content": "z"}\n', encoding="utf-8")
+    cat = sorted(tuple(r) for r in tables.read_catalog_folder(spark, str(tmp_path)).collect())
+    assert cat == [(1, "中国", "x"), (2, None, "y")]
+    arts = tables.read_articles(spark, str(tmp_path / "a.jsonl")).collect()
+    assert [r.article_id for r in arts] == [1, 2] and arts[0].num_words == 2 and arts[1].date is None
