@@ -131,3 +131,39 @@ def read_vectors(spark: SparkSession, path: str, dim: int = 768, id_col: str = "
     df = spark.read.parquet(path)
     return (df.where(F.col(vec_col).isNotNull() & (F.size(vec_col) == dim))
             .select(F.col(id_col).alias("article_id"), F.col(vec_col).alias("embedding")))
+
+
+def _lines_of_files(files: DataFrame, root: str) -> DataFrame:
+    prefix = root.rstrip("/") + "/"
+    path = F.col("_metadata.file_path")
+    # Paths come back as URIs; keep them relative to the landing root when possible.
+    rel = F.regexp_replace(path, r"^[a-z]+:(//)?", "")
+    rel = F.when(F.locate(prefix.split(":", 1)[-1].lstrip("/"), rel) > 0,
+                 F.substring_index(rel, prefix.split(":", 1)[-1].lstrip("/"), -1)).otherwise(path)
+    text = F.col("value")
+    # A final line break ends the last line; it does not start an empty one.
+    body = F.when(text.endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(text)
+    return (files.select(rel.alias("file_name"), F.col("_metadata.file_modification_time").alias("arrived_at"),
+                         F.posexplode(F.split(body, "\n", -1)).alias("i", "line"))
+            .where(~((F.col("i") == 0) & (F.col("line") == "") & (F.length(text) == 0)))
+            .select("file_name", (F.col("i") + 1).cast("bigint").alias("line_no"), "line", "arrived_at"))
+
+
+def read_landing_files(spark: SparkSession, root: str) -> DataFrame:
+    """Raw landing files as rows ``file_name, line_no, line, arrived_at``.
+
+    Each file is read whole (``wholetext``), so line numbers are exact; a file
+    is bounded by the landing batch size. ``arrived_at`` is the file's
+    modification time and ``file_name`` its path below ``root``. Every file is
+    read, whatever its suffix; the loaders decide what to skip.
+    """
+    # ``text()`` has its own wholetext default, so it must be passed there.
+    files = spark.read.text(root, wholetext=True, recursiveFileLookup=True)
+    return _lines_of_files(files.select("value", "_metadata"), root)
+
+
+def read_landing_file_stream(spark: SparkSession, root: str, files_per_batch: int = 1) -> DataFrame:
+    """The same rows as ``read_landing_files``, as a stream of newly arriving files."""
+    files = (spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+             .text(root, wholetext=True, recursiveFileLookup=True))
+    return _lines_of_files(files.select("value", "_metadata"), root)

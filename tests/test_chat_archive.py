@@ -176,3 +176,38 @@ def test_append_turns_and_reset(spark):
     assert kept == [(1, 0, "xxx"), (1, 1, "xxxx"), (1, 2, "hi"), (2, 0, "xxxxx"), (3, 0, "new")]
     reset = sorted((r.conv_id, r.turn, r.text) for r in conversations.append_turns(hist, new, reset=True).collect())
     assert reset == [(1, 0, "hi"), (2, 0, "xxxxx"), (3, 0, "new")]
+
+
+def test_landing_files_to_lines(spark, tmp_path):
+    from newsloom.sources.tables import read_landing_files
+    # Made-up landing batch: a JSONL file with a blank and a '\r' line, and a manifest.
+    (tmp_path / "zh" / "d1").mkdir(parents=True)
+    (tmp_path / "zh" / "d1" / "part-0.jsonl").write_bytes('{"id": 1}\n\n{"id": 2}\r\n'.encode())
+    (tmp_path / "manifest-0.txt").write_bytes(b"batch 0 ok")
+    got = sorted((r.file_name, r.line_no, r.line) for r in read_landing_files(spark, str(tmp_path)).collect())
+    assert got == [("manifest-0.txt", 1, "batch 0 ok"), ("zh/d1/part-0.jsonl", 1, '{"id": 1}'),
+                   ("zh/d1/part-0.jsonl", 2, ""), ("zh/d1/part-0.jsonl", 3, '{"id": 2}\r')]
+    lines = read_landing_files(spark, str(tmp_path))
+    assert {r.article_id for r in landing.valid_records(lines).collect()} == {1, 2}
+    assert [r.reason for r in landing.quarantine(lines).collect()] == ["empty"]
+
+
+def test_raw_file_stream_ingest(spark, tmp_path):
+    from newsloom.sources.tables import read_landing_file_stream, read_landing_files
+    from newsloom.streaming import ingest
+    # Made-up landing files: an update of article 1, a new article 7 and a bad line.
+    land = tmp_path / "landing"
+    land.mkdir()
+    (land / "a.jsonl").write_bytes('{"id": 1, "title": "v2"}\n{"id": 7, "title": "n"}\n'.encode())
+    (land / "b.jsonl").write_bytes('{"id": "x"}\n{"id": 1, "title": "v3"}\n'.encode())
+    base = spark.createDataFrame([(1, "v1", None, None, None, None, None, None, T0)],
+                                 "article_id bigint, title string, content string, date string, num_words bigint, "
+                                 "max_word_length bigint, frac_chars_non_alphanumeric double, source string, "
+                                 "ingested_at timestamp")
+    state = str(tmp_path / "state")
+    q = ingest.start_landing_ingest(read_landing_file_stream(spark, str(land)), state)
+    q.awaitTermination()
+    got = sorted((r.article_id, r.title) for r in ingest.current_archive(spark, base, state).collect())
+    want = sorted((r.article_id, r.title) for r in versions.upsert(base, read_landing_files(spark, str(land))).collect())
+    assert got == want and len(got) == 2
+    assert [r.reason for r in ingest.quarantined_lines(spark, state).collect()] == ["bad_id"]
