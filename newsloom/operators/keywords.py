@@ -88,3 +88,15 @@ def yearly_title_keywords(articles: DataFrame, lexicon: DataFrame, k: int = 10)
 def segmenter_for(spark: SparkSession, lexicon: DataFrame):
     """The title segmenter UDF for ``lexicon`` (runs in, words out)."""
     return segmenter(spark, load_lexicon(lexicon))
+
+
+def source_title_keywords(articles: DataFrame, lexicon: DataFrame, k: int = 10) -> DataFrame:
+    """Top ``k`` title words of each publishing site (as stored, NULL its own site).
+
+    Counts are keyed by (source, word) with map-side partial aggregation, so the
+    dominant site is counted in parallel; the per-site ranking then sees one row
+    per distinct word of the site.
+    """
+    counts = word_counts(title_tokens(articles.select("article_id", "title", "source"), lexicon, keep=["source"]),
+                         by=["source"])
+    return top_words_by(counts, "source", k).select("source", "rank", "word", F.col("count").cast("bigint"))

@@ -239,3 +239,8 @@ def approx_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
                                                F.year(parse_text_date("date")).alias("year"))
     tokens = keywords.title_tokens(arts, _lexicon(spark, tables_dir), keep=["year"])
     return sketches.approx_distinct_by(tokens, "year").select(F.col("year").cast("int"), "distinct_words", "n_tokens")
+
+
+def source_title_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most frequent title words of each publishing site."""
+    return keywords.source_title_keywords(_articles(spark, tables_dir), _lexicon(spark, tables_dir))

@@ -162,3 +162,20 @@ def test_readers_round_trip(spark, tmp_path):
     assert cat == [(1, "中国", "x"), (2, None, "y")]
     arts = tables.read_articles(spark, str(tmp_path / "a.jsonl")).collect()
     assert [r.article_id for r in arts] == [1, 2] and arts[0].num_words == 2 and arts[1].date is None
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_source_keywords_match_brute_force(spark, which):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], which)
+    arts = pd.read_parquet(f"{tables}/articles.parquet")
+    lex = pd.read_parquet(f"{tables}/seg_lexicon.parquet")
+    words = frozenset(w.strip() for w in lex["word"] if len(w.strip()) >= 2)
+    max_len = max(len(w) for w in words)
+    per = collections.defaultdict(collections.Counter)
+    for t, src in zip(arts["title"], arts["source"]):
+        per[src].update(_py_tokens(t, words, max_len))
+    want = [(src, i + 1, w, c) for src, cnt in per.items() if cnt
+            for i, (w, c) in enumerate(sorted(cnt.items(), key=lambda kv: (-kv[1], kv[0]))[:10])]
+    got = [(r.source, r["rank"], r.word, r["count"]) for r in corpus.source_title_keywords(spark, tables).collect()]
+    key = lambda x: (x[0] is None, x[0] or "", x[1])
+    assert sorted(got, key=key) == sorted(want, key=key)
