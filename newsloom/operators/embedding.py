@@ -64,6 +64,24 @@ class HashingEncoder:
         return states, mask
 
 
+    def pooled(self, texts: list[str | None], max_tokens: int = MAX_TOKENS, masked: bool = False) -> np.ndarray:
+        """Mean of each text's position vectors without materialising them.
+
+        Equal to ``pool(*token_vectors(texts, max_tokens), masked)``: the sum of
+        the kept tokens' vectors plus the padding vector once per padded
+        position, divided by the number of positions counted.
+        """
+        out = np.zeros((len(texts), self.dim))
+        for i, t in enumerate(texts):
+            toks = self.tokens(t)[:max_tokens]
+            total = np.sum([self._vector(tok) for tok in toks], axis=0) if toks else np.zeros(self.dim)
+            if masked:
+                out[i] = total / len(toks) if toks else 0.0
+            else:
+                out[i] = (total + (max_tokens - len(toks)) * self.pad) / max_tokens
+        return out
+
+
 def pool(states: np.ndarray, mask: np.ndarray, masked: bool = False) -> np.ndarray:
     """Mean over positions; with ``masked`` only over non-padding positions."""
     if not masked:
@@ -76,7 +94,11 @@ def pool(states: np.ndarray, mask: np.ndarray, masked: bool = False) -> np.ndarr
 def embed_text(df: DataFrame, id_col: str, text_col: str, encoder_factory: Callable[[], object] = HashingEncoder,
                max_tokens: int = MAX_TOKENS, masked: bool = False, dim: int = DIM,
                batch_rows: int = 64) -> DataFrame:
-    """``id_col, embedding``: one pooled vector per row, computed batch-wise per task."""
+    """``id_col, embedding``: one pooled vector per row, computed batch-wise per task.
+
+    Encoders that offer ``pooled(texts, max_tokens, masked)`` are asked for the
+    pooled vectors directly, so per-position states are never held in memory.
+    """
     schema = T.StructType([T.StructField(id_col, df.schema[id_col].dataType),
                            T.StructField("embedding", T.ArrayType(T.FloatType()))])
 
@@ -85,8 +107,12 @@ def embed_text(df: DataFrame, id_col: str, text_col: str, encoder_factory: Calla
         for b in batches:
             texts = b.column(1).to_pylist()
             for s in range(0, len(texts), batch_rows):
-                states, mask = enc.token_vectors(texts[s:s + batch_rows], max_tokens)
-                vec = pool(states, mask, masked).astype(np.float32)
+                chunk = texts[s:s + batch_rows]
+                if hasattr(enc, "pooled"):
+                    vec = enc.pooled(chunk, max_tokens, masked).astype(np.float32)
+                else:
+                    states, mask = enc.token_vectors(chunk, max_tokens)
+                    vec = pool(states, mask, masked).astype(np.float32)
                 n = vec.shape[0]
                 offsets = pa.array(np.arange(0, n * dim + 1, dim, dtype=np.int32))
                 yield pa.RecordBatch.from_arrays(

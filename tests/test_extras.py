@@ -31,7 +31,6 @@ def test_quantiles_within_rank_error(spark, which):
 def test_vocabulary_and_heavy_hitters(spark, which):
     root = os.path.join(os.environ["TEST_DATA_DIR"], which)
     toks = corpus.title_tokens(spark, root).toPandas()
-    years = spark.read.parquet(f"{root}/articles.parquet")
     exact = {r.word: r["count"] for r in corpus.title_word_counts(spark, root).collect()}
     n = sum(exact.values())
     approx = corpus.approx_top_title_words(spark, root).collect()
@@ -110,3 +109,11 @@ def test_embedding_paths_agree(spark, sf01):
     assert {r["rank"] for r in recs} <= {1, 2, 3, 4, 5}
     kinds = {r.kind for r in search.embed_articles(spark, sf01).collect()}
     assert kinds == {"article", "request"}
+
+
+def test_pooled_fast_path_equals_states():
+    enc = embedding.HashingEncoder(dim=16)
+    texts = ["中国发展 AI 2024", None, "", "a " * 40]
+    for masked in (False, True):
+        states, mask = enc.token_vectors(texts, 32)
+        assert np.allclose(enc.pooled(texts, 32, masked), embedding.pool(states, mask, masked))
