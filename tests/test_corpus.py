@@ -179,3 +179,23 @@ def test_source_keywords_match_brute_force(spark, which):
     got = [(r.source, r["rank"], r.word, r["count"]) for r in corpus.source_title_keywords(spark, tables).collect()]
     key = lambda x: (x[0] is None, x[0] or "", x[1])
     assert sorted(got, key=key) == sorted(want, key=key)
+
+
+def test_written_outputs_round_trip(spark, tmp_path):
+    summary = spark.createDataFrame([(3, 10, 6.5, 4, 2)], "total_articles bigint, max_num_words bigint, "
+                                    "avg_num_words double, max_word_length bigint, year_span int")
+    sinks.write_summary(summary, str(tmp_path / "summary"))
+    assert sinks.read_text_output(spark, str(tmp_path / "summary")).split("\n") == [
+        "Total number of JSON objects: 3", "Maximum number of words: 10", "Average number of words: 6.5",
+        "Maximum word length: 4", "year: 2"]
+    top = spark.createDataFrame([(2, "发展", 5), (1, "中国", 9)], "rank int, word string, count bigint")
+    sinks.write_top_words(top, str(tmp_path / "words"), prefix="var jsonData = ")
+    text = sinks.read_text_output(spark, str(tmp_path / "words"))
+    assert text.startswith("var jsonData = ") and "中国" in text
+    assert json.loads(text[len("var jsonData = "):]) == [{"word": "中国", "count": 9}, {"word": "发展", "count": 5}]
+    rows = spark.createDataFrame([("chart5", None, None, 2), ("chart5", 3, "3", 1), ("chart3", 1, "Short", 4)],
+                                 "chart string, ord int, label string, count bigint")
+    sinks.write_charts(rows, str(tmp_path / "charts"))
+    doc = json.loads(sinks.read_text_output(spark, str(tmp_path / "charts")))
+    assert doc["chart5"] == {"labels": [None, 3], "data": [2, 1]}
+    assert doc["chart3"] == {"labels": ["Short"], "data": [4]} and doc["chart1"] == {"labels": [], "data": []}
