@@ -45,6 +45,12 @@ def matrix(batch: pa.RecordBatch, col: str, dim: int) -> np.ndarray:
     return flat.astype(np.float64, copy=False).reshape(len(arr), dim)
 
 
+# Decimals kept of every cosine. BLAS sums in an order that depends on the
+# block shape, so the last bits of a product vary with how vectors are batched;
+# rounding makes scores, and ties between equal vectors, independent of it.
+SCORE_DECIMALS = 12
+
+
 def cosine_block(a: np.ndarray, q: np.ndarray) -> np.ndarray:
     """Cosines of every row of ``a`` against every row of ``q`` (``n x r``)."""
     na = np.linalg.norm(a, axis=1)
@@ -53,7 +59,7 @@ def cosine_block(a: np.ndarray, q: np.ndarray) -> np.ndarray:
     dots = a @ q.T
     out = np.zeros_like(dots)
     np.divide(dots, den, out=out, where=den > 0)
-    return out
+    return np.round(out, SCORE_DECIMALS, out=out)
 
 
 def local_top_k(scores: np.ndarray, ids: np.ndarray, k: int) -> list[tuple[int, np.ndarray]]:

@@ -125,13 +125,15 @@ def _pairs(qids: np.ndarray, aids: np.ndarray, scores: np.ndarray, mask: np.ndar
             ("request_id", pa.int64()), ("article_id", pa.int64()), ("score", pa.float64())]))
 
 
-def score_pairs(requests: DataFrame, candidates: DataFrame, dim: int = DIM) -> DataFrame:
+def score_pairs(requests: DataFrame, candidates: DataFrame, dim: int = DIM,
+                max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Cosine of every usable request against every candidate vector."""
     def kernel(batches, qids, q):
         for b in batches:
             if b.num_rows:
                 yield from _pairs(qids, b.column(0).to_numpy(), cosine_block(matrix(b, "embedding", dim), q))
-    return _over_request_batches(candidates.select("article_id", "embedding"), requests, kernel, PAIR_SCHEMA, dim)
+    return _over_request_batches(candidates.select("article_id", "embedding"), requests, kernel, PAIR_SCHEMA, dim,
+                                 max_rows)
 
 
 def similarity_join(requests: DataFrame, candidates: DataFrame, threshold: float = 0.001, dim: int = DIM) -> DataFrame:
@@ -202,14 +204,15 @@ def _rank(local: DataFrame, k: int, key: str = "request_id", other: str = "artic
             .where(F.col("rank") <= k))
 
 
-def top_similar(requests: DataFrame, candidates: DataFrame, k: int = 5, dim: int = DIM) -> DataFrame:
+def top_similar(requests: DataFrame, candidates: DataFrame, k: int = 5, dim: int = DIM,
+                max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Exact ``k`` best candidates per request: ``request_id, rank, article_id, score``.
 
     ``candidates`` may hold copies of an id (see ``candidate_vectors``); they
     are dropped within each batch and among the survivors before ranking.
     """
     local = _over_request_batches(candidates.select("article_id", "embedding"), requests,
-                                  _top_k_kernel(k, dim), PAIR_SCHEMA, dim)
+                                  _top_k_kernel(k, dim), PAIR_SCHEMA, dim, max_rows)
     return _rank(local, k)
 
 

@@ -188,3 +188,14 @@ def test_local_top_k_ties_by_brute_force():
         ids = rng.permutation(1000)[:n]
         for j, idx in local_top_k(s, ids, k):
             assert list(idx) == sorted(range(n), key=lambda i: (-s[i, j], ids[i]))[:k]
+
+
+def test_small_request_batches_give_same_results(spark, sf01):
+    from newsloom.sources.tables import read_table
+    req = read_table(spark, sf01, "request_vectors")
+    cand = similarity.candidate_vectors(read_table(spark, sf01, "article_vectors"))
+    one = sorted(tuple(r) for r in similarity.top_similar(req, cand).collect())
+    many = sorted(tuple(r) for r in similarity.top_similar(req, cand, max_rows=1).collect())
+    assert one == many and len(one) > 0
+    pairs = similarity.score_pairs(req, cand, max_rows=1).count()
+    assert pairs == similarity.score_pairs(req, cand).count()
