@@ -45,6 +45,25 @@ def matrix(batch: pa.RecordBatch, col: str, dim: int) -> np.ndarray:
     return flat.astype(np.float64, copy=False).reshape(len(arr), dim)
 
 
+# Most scores one kernel holds at once (rows x requests): 4M doubles = 32 MB.
+MAX_BLOCK = 4_000_000
+
+
+def slice_batches(batches, n_requests: int, max_block: int = MAX_BLOCK):
+    """Arrow batches cut into row slices so that rows x requests stays within ``max_block``.
+
+    Keeps a kernel's score block bounded whatever the Arrow batch size and the
+    request batch size: with 20,000 requests a slice has 200 rows; with a few
+    dozen requests batches pass through whole.
+    """
+    rows = max(1, max_block // max(1, n_requests))
+    for b in batches:
+        for start in range(0, b.num_rows, rows):
+            yield b.slice(start, rows) if b.num_rows > rows else b
+            if b.num_rows <= rows:
+                break
+
+
 # Decimals kept of every cosine. BLAS sums in an order that depends on the
 # block shape, so the last bits of a product vary with how vectors are batched;
 # rounding makes scores, and ties between equal vectors, independent of it.

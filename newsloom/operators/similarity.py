@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from newsloom.functions.vectors import (DIM, MAX_BROADCAST_ROWS, cosine_block, local_top_k, matrix, merge_partials,
-                                        usable)
+                                        slice_batches, usable)
 from newsloom.operators.versions import PAYLOAD, current_rows
 
 PAIR_SCHEMA = T.StructType([T.StructField("request_id", T.LongType()), T.StructField("article_id", T.LongType()),
@@ -103,7 +103,7 @@ def _over_request_batches(candidates: DataFrame, requests: DataFrame, kernel: Ca
 
         def run(batches, bc=bc):
             qids, q = bc.value
-            yield from kernel(batches, qids, q)
+            yield from kernel(slice_batches(batches, len(qids)), qids, q)
 
         frames.append(candidates.mapInArrow(run, schema))
     return _union_all(frames, schema, candidates.sparkSession)

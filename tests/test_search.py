@@ -199,3 +199,12 @@ def test_small_request_batches_give_same_results(spark, sf01):
     assert one == many and len(one) > 0
     pairs = similarity.score_pairs(req, cand, max_rows=1).count()
     assert pairs == similarity.score_pairs(req, cand).count()
+
+
+def test_slice_batches_bounds_blocks():
+    import pyarrow as pa
+    from newsloom.functions.vectors import slice_batches
+    b = pa.RecordBatch.from_arrays([pa.array(range(10))], names=["x"])
+    sizes = [s.num_rows for s in slice_batches([b, b.slice(0, 3)], 3, max_block=12)]
+    assert sizes == [4, 4, 2, 3] and all(n * 3 <= 12 for n in sizes)
+    assert [s.num_rows for s in slice_batches([b], 1, max_block=100)] == [10]
