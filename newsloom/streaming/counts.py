@@ -18,7 +18,7 @@ from newsloom.functions.dates import parse_text_date
 from newsloom.operators.keywords import title_tokens
 from newsloom.operators.profile import CATEGORIES, FIRST_YEAR, LAST_YEAR
 from newsloom.sources.tables import ARTICLE_SCHEMA
-from newsloom.streaming.sinks import batch_log_writer, latest_per_key, read_log
+from newsloom.streaming.sinks import batch_log_writer, latest_per_key, read_log, start_with_state_partitions
 
 
 def read_article_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1, recursive: bool = False) -> DataFrame:
@@ -28,15 +28,17 @@ def read_article_stream(spark: SparkSession, source_dir: str, files_per_batch: i
             .parquet(source_dir))
 
 
-def _start(df: DataFrame, state_dir: str, name: str, available_now: bool) -> StreamingQuery:
+def _start(df: DataFrame, state_dir: str, name: str, available_now: bool,
+           state_partitions: int | None) -> StreamingQuery:
     writer = (df.writeStream.outputMode("update").foreachBatch(batch_log_writer(f"{state_dir}/log"))
               .option("checkpointLocation", f"{state_dir}/checkpoint").queryName(name))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return start_with_state_partitions(writer, df.sparkSession, state_partitions)
 
 
 def start_profile_counts(articles: DataFrame, state_dir: str, first_year: int = FIRST_YEAR,
-                         last_year: int = LAST_YEAR, available_now: bool = True) -> StreamingQuery:
+                         last_year: int = LAST_YEAR, available_now: bool = True,
+                         state_partitions: int | None = None) -> StreamingQuery:
     """Running counts of the length-category, year and month charts."""
     d = parse_text_date("date")
     y = F.year(d)
@@ -47,7 +49,7 @@ def start_profile_counts(articles: DataFrame, state_dir: str, first_year: int =
     rows = (articles.select(F.inline(pairs))
             .where((F.col("chart") != "chart4") | F.col("ord").isNotNull()))
     counts = rows.groupBy("chart", "ord").agg(F.count(F.lit(1)).alias("count"))
-    return _start(counts, state_dir, "profile_counts", available_now)
+    return _start(counts, state_dir, "profile_counts", available_now, state_partitions)
 
 
 def profile_counts_result(spark: SparkSession, state_dir: str, first_year: int = FIRST_YEAR,
@@ -69,10 +71,10 @@ def profile_counts_result(spark: SparkSession, state_dir: str, first_year: int =
 
 
 def start_title_word_counts(articles: DataFrame, lexicon: DataFrame, state_dir: str,
-                            available_now: bool = True) -> StreamingQuery:
+                            available_now: bool = True, state_partitions: int | None = None) -> StreamingQuery:
     """Running occurrence counts of every kept title word."""
     counts = title_tokens(articles, lexicon).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-    return _start(counts, state_dir, "title_word_counts", available_now)
+    return _start(counts, state_dir, "title_word_counts", available_now, state_partitions)
 
 
 def title_word_counts_result(spark: SparkSession, state_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from newsloom.operators.conversations import parse_frames
 from newsloom.sources.tables import REPLY_FRAME_SCHEMA
-from newsloom.streaming.sinks import batch_log_writer, read_log
+from newsloom.streaming.sinks import batch_log_writer, read_log, start_with_state_partitions
 
 OUTPUT_SCHEMA = ("request_id long, conv_id long, reply_text string, complete boolean, error_code int, "
                  "final boolean")
@@ -109,7 +109,8 @@ def _fold(key, pdfs: Iterator[pd.DataFrame], state, abandon_after_ms: int = ABAN
 
 
 def start_reply_assembly(frames: DataFrame, state_dir: str, watermark: str = "1 hour",
-                         abandon_after_ms: int = ABANDON_AFTER_MS, available_now: bool = True) -> StreamingQuery:
+                         abandon_after_ms: int = ABANDON_AFTER_MS, available_now: bool = True,
+                         state_partitions: int | None = None) -> StreamingQuery:
     """Starts the keyed-state assembly; state and progress live in the checkpoint."""
     parsed = parse_frames(frames.withWatermark("received_at", watermark))
     fold = lambda key, pdfs, state: _fold(key, pdfs, state, abandon_after_ms)
@@ -118,7 +119,7 @@ def start_reply_assembly(frames: DataFrame, state_dir: str, watermark: str = "1
     writer = (out.writeStream.outputMode("update").foreachBatch(batch_log_writer(f"{state_dir}/log"))
               .option("checkpointLocation", f"{state_dir}/checkpoint").queryName("reply_assembly"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return start_with_state_partitions(writer, frames.sparkSession, state_partitions)
 
 
 def assembled_replies(spark: SparkSession, state_dir: str) -> DataFrame:

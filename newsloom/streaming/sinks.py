@@ -43,3 +43,21 @@ def latest_per_key(log: DataFrame, keys: list[str], values: list[str]) -> DataFr
     """The row of the highest ``batch_id`` for each key (NULL keys compare equal)."""
     best = F.max_by(F.struct(*values), F.col("batch_id")).alias("v")
     return log.groupBy(*keys).agg(best).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+
+
+def start_with_state_partitions(writer, spark: SparkSession, state_partitions: int | None):
+    """Starts ``writer``; with ``state_partitions`` the state store gets that many partitions.
+
+    The number of state partitions is fixed when a query first starts (it is kept
+    in the checkpoint), so it is set for the start only and the session's own
+    value is restored right after.
+    """
+    if state_partitions is None:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
