@@ -56,13 +56,18 @@ def candidate_vectors(vectors: DataFrame, articles: DataFrame | None = None, dim
 
 def request_batches(requests: DataFrame, id_col: str = "request_id", vec_col: str = "embedding",
                     dim: int = DIM, max_rows: int = MAX_BROADCAST_ROWS) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Usable request vectors in hash batches of at most ``max_rows`` rows.
-
-    Each batch is checked before it is brought to the driver for broadcasting;
-    an over-full hash bucket is split again rather than broadcast oversized.
+    """Usable request vectors in batches of at most ``max_rows`` rows.
+
+    Common case, one job: at most ``max_rows + 1`` rows are fetched and, if they
+    fit, broadcast as one batch. Otherwise the requests are written once, as a
+    table partitioned by a hash bucket, to the shared checkpoint folder; bucket
+    sizes come from one aggregate and each bucket is read back alone (partition
+    pruning), so the request table is not rescanned per batch. A bucket that is
+    still too large is split again by a second hash.
     """
+    from newsloom.sources.tables import output_dir
+
     reqs = requests.where(usable(vec_col, dim)).select(F.col(id_col).alias("id"), F.col(vec_col).alias("v"))
-    # Common case in one job: at most max_rows requests are fetched and checked.
     head = reqs.limit(max_rows + 1).toArrow()
     if head.num_rows == 0:
         return
@@ -70,20 +75,30 @@ def request_batches(requests: DataFrame, id_col: str = "request_id", vec_col: st
         batch = head.combine_chunks().to_batches()[0]
         yield batch.column(0).to_numpy(), matrix(batch, "v", dim)
         return
+    spark = requests.sparkSession
     n = reqs.count()
-    pending = [(reqs, max(1, math.ceil(2 * n / max_rows)), 0)]
+    buckets = max(2, math.ceil(2 * n / max_rows))
+    path = output_dir(spark, "request-batches")
+    reqs.withColumn("_b", F.pmod(F.xxhash64("id"), F.lit(buckets))).write.partitionBy("_b").parquet(path)
+    staged = spark.read.parquet(path)
+    pending = [(staged, "_b", None)]
+    salt = 0
     while pending:
-        df, buckets, salt = pending.pop()
-        for b in range(buckets):
-            part = df if buckets == 1 else df.where(F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(buckets)) == b)
-            size = part.count() if buckets > 1 else n
-            if size == 0:
-                continue
+        df, key_col, key = pending.pop()
+        salt += 1
+        keyed = df if key is None else df.withColumn("_k", key)
+        col = key_col if key is None else "_k"
+        sizes = {r[col]: r["count"] for r in keyed.groupBy(col).count().collect()}
+        for b, size in sorted(sizes.items()):
+            part = keyed.where(F.col(col) == b).select("id", "v")
             if size > max_rows:
-                pending.append((part, math.ceil(2 * size / max_rows), salt + 1))
+                if salt > 16:
+                    raise ValueError(f"{size} requests share one id bucket after repeated splits; "
+                                     "are request ids repeated?")
+                sub = max(2, math.ceil(2 * size / max_rows))
+                pending.append((part, None, F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(sub))))
                 continue
-            tbl = part.toArrow()
-            batch = tbl.combine_chunks().to_batches()[0]
+            batch = part.toArrow().combine_chunks().to_batches()[0]
             yield batch.column(0).to_numpy(), matrix(batch, "v", dim)
 
 
