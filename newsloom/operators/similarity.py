@@ -201,13 +201,13 @@ def _top_k_kernel(k: int, dim: int, exclude_self: bool = False, screen_float32:
                 if exclude_self:
                     s = np.where(aids[:, None] == qids[None, :], -np.inf, s)
                 rows = [(j, idx, s[idx, j]) for j, idx in local_top_k(s, aids, k)]
-            rid = np.concatenate([np.full(len(idx), qids[j], np.int64) for j, idx, _ in rows]) if rows else []
-            aid = np.concatenate([aids[idx] for _, idx, _ in rows]) if rows else []
-            sc = np.concatenate([sv for _, _, sv in rows]) if rows else []
-            keep = np.isfinite(sc) if len(sc) else np.array([], bool)
-            yield pa.RecordBatch.from_arrays([pa.array(np.asarray(rid)[keep], pa.int64()),
-                                              pa.array(np.asarray(aid)[keep], pa.int64()),
-                                              pa.array(np.asarray(sc, np.float64)[keep], pa.float64())],
+            # One entry per request of the batch; self-matches (-inf) are dropped.
+            rid = np.concatenate([np.full(len(idx), qids[j], np.int64) for j, idx, _ in rows])
+            aid = np.concatenate([aids[idx] for _, idx, _ in rows])
+            sc = np.concatenate([sv for _, _, sv in rows]).astype(np.float64)
+            keep = np.isfinite(sc)
+            yield pa.RecordBatch.from_arrays([pa.array(rid[keep], pa.int64()), pa.array(aid[keep], pa.int64()),
+                                              pa.array(sc[keep], pa.float64())],
                                              names=["request_id", "article_id", "score"])
     return kernel
 
