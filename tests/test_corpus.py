@@ -199,3 +199,19 @@ def test_written_outputs_round_trip(spark, tmp_path):
     doc = json.loads(sinks.read_text_output(spark, str(tmp_path / "charts")))
     assert doc["chart5"] == {"labels": [None, 3], "data": [2, 1]}
     assert doc["chart3"] == {"labels": ["Short"], "data": [4]} and doc["chart1"] == {"labels": [], "data": []}
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_profile_cleaned_corpus_uses_kept_rows(spark, which, tmp_path):
+    import duckdb
+    from newsloom.operators import profile
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], which)
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW articles AS SELECT * FROM read_parquet('{tables}/articles.parquet')")
+    kept_sql = (f"SELECT * EXCLUDE (content_clean) FROM ({corpus._CLEANED_SQL}) "
+                f"WHERE NOT regexp_matches(content_clean, '{corpus._NON_SCRIPT_RE2}')")
+    con.execute(f"COPY ({kept_sql}) TO '{tmp_path}/kept.parquet' (FORMAT parquet)")
+    want = profile.profile_counts(spark.read.parquet(f"{tmp_path}/kept.parquet")).drop("width")
+    got = corpus.profile_cleaned_corpus(spark, tables)
+    key = lambda r: (r[0], r[1] is None, r[1] or 0)
+    assert sorted(map(tuple, got.collect()), key=key) == sorted(map(tuple, want.collect()), key=key)
