@@ -85,3 +85,28 @@ def change_types(articles: DataFrame, lines: DataFrame) -> DataFrame:
                .when(same, F.lit("unchanged"))
                .otherwise(F.lit("update")))
     return joined.select("file_name", "line_no", "article_id", change.alias("change"))
+
+
+def duplicate_records(articles: DataFrame, lines: DataFrame) -> DataFrame:
+    """Valid landed records that repeat an archived version exactly.
+
+    A record is a repeat when some archive row of its id has the same eight
+    fields (NULL equal to NULL). One null-safe equi-join keyed by article id;
+    the archive side is first limited to landed ids and reduced to its distinct
+    versions. Returns
+    ``file_name, line_no, article_id, ingested_at`` with the latest matching
+    archive version time.
+    """
+    records = valid_records(lines)
+    fields = [c for c in RECORD_COLUMNS if c != "article_id"]
+    # Only archive rows of landed ids matter: the semi join keeps the shuffle of
+    # full rows to those ids (the small id side is broadcast when it fits).
+    landed_ids = records.select("article_id").distinct()
+    archived = (articles.join(landed_ids, "article_id", "left_semi")
+                .groupBy("article_id", *fields).agg(F.max("ingested_at").alias("ingested_at"))
+                .select(F.col("article_id").alias("_id"), *[F.col(c).alias(f"_{c}") for c in fields], "ingested_at"))
+    cond = F.col("article_id") == F.col("_id")
+    for c in fields:
+        cond = cond & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    return (records.join(archived, cond, "inner")
+            .groupBy("file_name", "line_no", "article_id").agg(F.max("ingested_at").alias("ingested_at")))

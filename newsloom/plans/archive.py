@@ -172,3 +172,16 @@ SELECT r.file_name, r.line_no, r.article_id,
             WHEN {_SAME} THEN 'unchanged' ELSE 'update' END AS change
 FROM r JOIN w ON w.article_id = r.article_id LEFT JOIN c ON c.article_id = r.article_id
 """
+
+
+def landing_duplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed records that repeat an archived version exactly (wasted re-ingestion)."""
+    return versions.duplicate_records(read_table(spark, tables_dir, "articles"), _lines(spark, tables_dir))
+
+
+LANDING_DUPLICATE_LINES_SQL = f"""
+WITH r AS ({INGEST_LANDING_ARTICLES_SQL})
+SELECT r.file_name, r.line_no, r.article_id, max(a.ingested_at) AS ingested_at
+FROM r JOIN articles a ON a.article_id = r.article_id AND {_SAME.replace("c.", "a.")}
+GROUP BY r.file_name, r.line_no, r.article_id
+"""

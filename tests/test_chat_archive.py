@@ -25,6 +25,7 @@ CASES = [
     ("latest_article_versions", archive.latest_article_versions, archive.LATEST_ARTICLE_VERSIONS_SQL),
     ("upsert_articles", archive.upsert_articles, archive.UPSERT_ARTICLES_SQL),
     ("landing_change_types", archive.landing_change_types, archive.LANDING_CHANGE_TYPES_SQL),
+    ("landing_duplicate_lines", archive.landing_duplicate_lines, archive.LANDING_DUPLICATE_LINES_SQL),
 ]
 
 
@@ -211,3 +212,15 @@ def test_raw_file_stream_ingest(spark, tmp_path):
     want = sorted((r.article_id, r.title) for r in versions.upsert(base, read_landing_files(spark, str(land))).collect())
     assert got == want and len(got) == 2
     assert [r.reason for r in ingest.quarantined_lines(spark, state).collect()] == ["bad_id"]
+
+
+def test_duplicate_records_by_hand(spark):
+    # Made-up archive row and landing lines: an exact repeat, a changed title and an unknown id.
+    base = spark.createDataFrame([(1, "a", None, None, None, None, None, None, T0)],
+                                 "article_id bigint, title string, content string, date string, num_words bigint, "
+                                 "max_word_length bigint, frac_chars_non_alphanumeric double, source string, "
+                                 "ingested_at timestamp")
+    lines = spark.createDataFrame([("f.jsonl", 1, '{"id": 1, "title": "a"}', T0), ("f.jsonl", 2, '{"id": 1, "title": "b"}', T0),
+                                   ("f.jsonl", 3, '{"id": 2, "title": "a"}', T0)], LINES)
+    got = [(r.line_no, r.article_id) for r in versions.duplicate_records(base, lines).collect()]
+    assert got == [(1, 1)]
