@@ -108,7 +108,7 @@ def parse_frames(frames: DataFrame) -> DataFrame:
 
 
 def parse_reply_frames(frames: DataFrame) -> DataFrame:
-    """Contract view of ``parse_frames``: one row per frame row, repeats included."""
+    """Public columns of ``parse_frames``: one row per frame row, repeats included."""
     return parse_frames(frames).select("request_id", "seq", "received_at", "parsed", "code", "status",
                                        "chunk", "is_error")
 

@@ -18,7 +18,7 @@ from newsloom.sources.tables import output_dir, read_table
 _DATE_SQL = ("CASE WHEN regexp_full_match(date, '\\d{4}-\\d{2}-\\d{2}([T ].*)?', 's') "
              "THEN CAST(try_strptime(left(date, 10), '%Y-%m-%d') AS DATE) END")
 
-# Emoji class and the symbol and script tests in RE2 syntax, for the reference SQL.
+# Emoji class and the symbol and script tests in RE2 syntax, for the SQL statements below.
 _EMOJI_RE2 = ("[\\x{1F600}-\\x{1F64F}\\x{1F300}-\\x{1F5FF}\\x{1F680}-\\x{1F6FF}"
               "\\x{1F1E0}-\\x{1F1FF}\\x{2702}-\\x{27B0}\\x{24C2}\\x{1F170}-\\x{1F251}]")
 _SYMBOL_RE2 = "[^\\p{L}\\p{N}_\\p{Z}\\x{09}-\\x{0D}\\x{1C}-\\x{1F}\\x{85}]"

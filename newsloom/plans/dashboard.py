@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from newsloom.operators import profile, sketches
 from newsloom.sources.tables import read_table
 
-# Parsed publication date of an articles row, for the reference SQL below.
+# Parsed publication date of an articles row, for the SQL statements below.
 _DATE_SQL = ("CASE WHEN regexp_full_match(date, '\\d{4}-\\d{2}-\\d{2}([T ].*)?', 's') "
              "THEN CAST(try_strptime(left(date, 10), '%Y-%m-%d') AS DATE) END")
 
