@@ -55,6 +55,7 @@ def test_trim_budget_cases(spark):
 
 
 def test_requests_json(spark):
+    # "app-x" is a made-up application id.
     df = _turns(spark, {7: [3, 4]}).union(_turns(spark, {7: [3]}))  # a repeated row counts once
     row = conversations.build_requests(df, "app-x").collect()[0]
     req = json.loads(row.request)
@@ -69,6 +70,7 @@ FRAMES = "request_id bigint, conv_id bigint, seq int, frame string, received_at
 
 
 def _frame(code, status=None, chunk=None):
+    # Made-up reply frame in the logged frame format, for the tests below.
     if code != 0:
         return json.dumps({"header": {"code": code, "message": "err", "sid": "s", "status": 2}})
     return json.dumps({"header": {"code": 0, "message": "Success", "sid": "s", "status": status},
