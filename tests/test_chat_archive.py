@@ -214,6 +214,8 @@ def test_raw_file_stream_ingest(spark, tmp_path):
     want = sorted((r.article_id, r.title) for r in versions.upsert(base, read_landing_files(spark, str(land))).collect())
     assert got == want and len(got) == 2
     assert [r.reason for r in ingest.quarantined_lines(spark, state).collect()] == ["bad_id"]
+    compacted = ingest.compact(spark, base, state, str(tmp_path / "base2"))
+    assert sorted((r.article_id, r.title) for r in compacted.collect()) == got
 
 
 def test_duplicate_records_by_hand(spark):
