@@ -102,3 +102,22 @@ def symbol_ratio(col: Column | str) -> Column:
     c = _c(col)
     non_alnum = F.length(F.regexp_replace(c, r"[\p{L}\p{N}]", ""))
     return (non_alnum.cast("double") / F.nullif(F.length(c), F.lit(0))).cast("double")
+
+
+# An escape pair inside a JSON string, and a JSON string literal once escapes are gone.
+_JSON_ESCAPE = r"(?s)\\."
+_JSON_STRING = r'"[^"]*"'
+
+
+def no_text_after_object(col: Column | str) -> Column:
+    """False when an object in the JSON text is followed by anything but ``,``, ``]``, ``}`` or the end.
+
+    Spark's JSON parsers stop after the first complete value, so ``{"a": 1} x``
+    and ``{"a": 1}{"b": 2}`` would parse. With string literals blanked out,
+    valid JSON never has a closing brace followed by other text, so this one
+    regular expression rejects such lines without leaving the JVM.
+    """
+    # Two linear passes (no nested repetition, so no deep regex recursion on long
+    # text): drop escape pairs, then blank the now escape-free string literals.
+    bare = F.regexp_replace(F.regexp_replace(_c(col), _JSON_ESCAPE, ""), _JSON_STRING, '""')
+    return ~bare.rlike(r"\}\s*[^\s,\]\}]")

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from newsloom.functions.text import no_text_after_object
+
 DEFAULT_BUDGET = 8000
 
 # Generation parameters sent with every request.
@@ -97,7 +99,8 @@ def parse_frames(frames: DataFrame) -> DataFrame:
     Frames are parsed as variants, so a truncated frame gives ``parsed`` false
     instead of failing the job.
     """
-    v = F.try_parse_json(F.col("frame"))
+    parsed = F.try_parse_json(F.col("frame"))
+    v = F.when(no_text_after_object(F.col("frame")), parsed)
     code = F.try_variant_get(v, "$.header.code", "int")
     return frames.select(
         "request_id", "conv_id", "seq", "received_at",

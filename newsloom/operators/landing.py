@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsloom.functions.text import no_text_after_object
+
 STRING_FIELDS = ("title", "content", "date", "source")
 INTEGER_FIELDS = ("num_words", "max_word_length")
 NUMBER_FIELDS = ("frac_chars_non_alphanumeric",)
@@ -41,7 +43,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     trimmed = F.regexp_replace(F.col("line"), _EDGE_SPACE, "")
     v = F.try_parse_json(trimmed)
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT") & trimmed.endswith("}"), F.lit(False))
+    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT") & trimmed.endswith("}")
+                           & no_text_after_object(trimmed), F.lit(False))
     id_type = _type_of(v, "id")
     ok_string = [F.coalesce(_type_of(v, k).isin("STRING", "VOID"), F.lit(True)) for k in STRING_FIELDS]
     ok_int = [F.coalesce(_type_of(v, k).isin("BIGINT", "VOID"), F.lit(True)) for k in INTEGER_FIELDS]

@@ -143,14 +143,18 @@ def test_landing_reasons(spark):
             ("a.jsonl", 2, "   ", T0), ("a.jsonl", 3, '{"id": 2', T0), ("a.jsonl", 4, '{"id": "3"}', T0),
             ("a.jsonl", 5, '{"id": 4, "num_words": "5"}', T0), ("a.jsonl", 6, '[1]', T0),
             ("a.jsonl", 7, '{"id": 5, "frac_chars_non_alphanumeric": 0.5, "tags": [1], "title": null}', T0),
+            ("a.jsonl", 8, '{"id": 6} x', T0), ("a.jsonl", 9, '{"id": 7}{"id": 8}', T0),
+            ("a.jsonl", 10, '{"id": 9, "title": "a} b\\"}"}', T0),
             ("b.json.bak", 1, "junk", T0)]
     df = spark.createDataFrame(rows, LINES)
     q = {r.line_no: r.reason for r in landing.quarantine(df).collect()}
-    assert q == {2: "empty", 3: "not_json", 4: "bad_id", 5: "bad_type", 6: "not_json"}
+    assert q == {2: "empty", 3: "not_json", 4: "bad_id", 5: "bad_type", 6: "not_json", 8: "not_json",
+                 9: "not_json"}
     v = {r.article_id: r for r in landing.valid_records(df).collect()}
-    assert sorted(v) == [1, 5] and v[1].num_words == 3 and v[5].frac_chars_non_alphanumeric == 0.5
+    assert sorted(v) == [1, 5, 9] and v[1].num_words == 3 and v[5].frac_chars_non_alphanumeric == 0.5
+    assert v[9].title == 'a} b"}'
     rep = {r.file_name: (r.n_lines, r.skipped, r.n_valid, r.n_invalid) for r in landing.batch_report(df).collect()}
-    assert rep == {"a.jsonl": (7, False, 2, 5), "b.json.bak": (1, True, 0, 0)}
+    assert rep == {"a.jsonl": (10, False, 3, 7), "b.json.bak": (1, True, 0, 0)}
 
 
 def test_upsert_is_idempotent_and_changes(spark, sf01):
@@ -228,3 +232,12 @@ def test_duplicate_records_by_hand(spark):
                                    ("f.jsonl", 3, '{"id": 2, "title": "a"}', T0)], LINES)
     got = [(r.line_no, r.article_id) for r in versions.duplicate_records(base, lines).collect()]
     assert got == [(1, 1)]
+
+
+def test_very_long_landing_line(spark):
+    # Made-up line: a 300,000-character title full of escapes and quotes.
+    title = ('ab\\"c\\\\d\\u4e2d' * 25000)
+    line = '{"id": 11, "title": "' + title + '"}'
+    df = spark.createDataFrame([("big.jsonl", 1, line, T0), ("big.jsonl", 2, line + " x", T0)], LINES)
+    assert [r.article_id for r in landing.valid_records(df).collect()] == [11]
+    assert [(r.line_no, r.reason) for r in landing.quarantine(df).collect()] == [(2, "not_json")]
