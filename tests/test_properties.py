@@ -81,3 +81,68 @@ def test_trim_keeps_longest_fitting_suffix(spark, lengths, budget):
     while start > 0 and sum(lengths[start - 1:]) <= budget:
         start -= 1
     assert kept == list(range(start, len(lengths)))
+
+
+# Values a landing record field may hold: the right type, a wrong type, or null.
+_FIELD_VALUES = {
+    "id": st.one_of(st.integers(-2**63, 2**63 - 1), st.text(max_size=3), st.floats(allow_nan=False, allow_infinity=False), st.none()),
+    "title": st.one_of(st.text(max_size=8), st.integers(0, 9), st.none()),
+    "num_words": st.one_of(st.integers(0, 10**6), st.text(max_size=3), st.floats(0, 1, allow_nan=False), st.none()),
+    "frac_chars_non_alphanumeric": st.one_of(st.floats(0, 1, allow_nan=False), st.integers(0, 1), st.text(max_size=2)),
+}
+
+
+def _expected_reason(rec: dict) -> str | None:
+    """The quarantine rule, stated directly on the Python record."""
+    idv = rec.get("id", "missing")
+    if not (isinstance(idv, int) and not isinstance(idv, bool)):
+        return "bad_id"
+    t = rec.get("title")
+    n = rec.get("num_words")
+    f = rec.get("frac_chars_non_alphanumeric")
+    ok = (t is None or isinstance(t, str)) and (n is None or (isinstance(n, int) and not isinstance(n, bool))) \
+        and (f is None or (isinstance(f, (int, float)) and not isinstance(f, bool)))
+    return None if ok else "bad_type"
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(st.fixed_dictionaries({}, optional=_FIELD_VALUES), min_size=1, max_size=15))
+def test_landing_classification(spark, records):
+    import json
+    from newsloom.operators import landing
+    # Made-up landing lines built from generated records.
+    rows = [("p.jsonl", i + 1, json.dumps(r, ensure_ascii=i % 2 == 0), dt.datetime(2024, 1, 1))
+            for i, r in enumerate(records)]
+    df = spark.createDataFrame(rows, "file_name string, line_no bigint, line string, arrived_at timestamp")
+    got = {r.line_no: r.reason for r in landing.parse_lines(df).collect()}
+    assert got == {i + 1: _expected_reason(r) for i, r in enumerate(records)}
+    for r in landing.valid_records(df).collect():
+        rec = records[r.line_no - 1]
+        assert r.article_id == rec["id"] and r.title == rec.get("title") and r.num_words == rec.get("num_words")
+
+
+_FRAME = st.tuples(st.integers(0, 5), st.sampled_from(["ok0", "ok1", "ok2", "err", "bad"]), st.text(max_size=3))
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(_FRAME, min_size=1, max_size=12), st.randoms(use_true_random=False))
+def test_reply_assembly_any_order(spark, frames, rnd):
+    import json
+    import pandas as pd
+    from .test_chat_archive import _brute_assemble
+    # Made-up frames of one reply: chunks with status 0/1/2, error frames and truncated JSON.
+    def text(kind, chunk):
+        if kind == "err":
+            return json.dumps({"header": {"code": 9}})
+        if kind == "bad":
+            return '{"header": {"co'
+        return json.dumps({"header": {"code": 0}, "payload": {"choices": {"status": int(kind[-1]),
+                                                                          "text": [{"content": chunk}]}}})
+    rows = [(1, 5, seq, text(kind, chunk), dt.datetime(2024, 1, 1) + dt.timedelta(seconds=i))
+            for i, (seq, kind, chunk) in enumerate(frames)]
+    rnd.shuffle(rows)
+    df = spark.createDataFrame(rows, "request_id bigint, conv_id bigint, seq int, frame string, received_at timestamp")
+    got = {r.request_id: (r.reply_text, r.complete, r.error_code)
+           for r in conversations.assemble_replies(df).collect()}
+    want = _brute_assemble(pd.DataFrame(rows, columns=["request_id", "conv_id", "seq", "frame", "received_at"]))
+    assert got == want
