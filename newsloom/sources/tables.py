@@ -167,3 +167,19 @@ def read_landing_file_stream(spark: SparkSession, root: str, files_per_batch: in
     files = (spark.readStream.option("maxFilesPerTrigger", files_per_batch)
              .text(root, wholetext=True, recursiveFileLookup=True))
     return _lines_of_files(files.select("value", "_metadata"), root)
+
+
+def write_bucketed(df: DataFrame, table: str, key: str = "article_id", buckets: int = 64,
+                   path: str | None = None) -> DataFrame:
+    """Saves ``df`` as a catalog table bucketed and sorted by ``key``; returns the table.
+
+    The archive operators group and join on ``article_id`` (current versions,
+    merges, vector candidates). Reading tables bucketed alike on that key lets
+    Spark plan those aggregates and joins without a shuffle. ``path`` makes it
+    an external table at a shared location; otherwise it lives in the warehouse.
+    """
+    writer = df.write.bucketBy(buckets, key).sortBy(key).mode("errorifexists")
+    if path is not None:
+        writer = writer.option("path", path)
+    writer.saveAsTable(table)
+    return df.sparkSession.table(table)

@@ -146,3 +146,13 @@ def test_reply_assembly_any_order(spark, frames, rnd):
            for r in conversations.assemble_replies(df).collect()}
     want = _brute_assemble(pd.DataFrame(rows, columns=["request_id", "conv_id", "seq", "frame", "received_at"]))
     assert got == want
+
+
+def test_bucketed_archive_needs_no_shuffle(spark, sf01):
+    from newsloom.operators import versions
+    from newsloom.sources.tables import write_bucketed
+    name = f"archive_{abs(hash(sf01)) % 10**6}_{dt.datetime.now().microsecond}"
+    table = write_bucketed(read_table(spark, sf01, "articles"), name, buckets=8)
+    plan = _plan(versions.latest_versions(table))
+    assert "Exchange" not in plan
+    assert spark_rows(versions.latest_versions(table)) == spark_rows(versions.latest_versions(read_table(spark, sf01, "articles")))
