@@ -362,5 +362,8 @@ def vector_mean_by(df: DataFrame, key: str, vec: str = "embedding", dim: int = D
 def source_centroids(vectors: DataFrame, articles: DataFrame, dim: int = DIM) -> DataFrame:
     """Mean vector of each publishing site over its archived articles' vectors."""
     cand = candidate_vectors(vectors, articles, dim)
-    src = current_rows(articles, ("source",))
+    # Only articles with a vector need their current row: most have none, so the
+    # archive is narrowed to those ids before the current-version aggregate.
+    with_vectors = articles.join(cand.select("article_id"), "article_id", "left_semi")
+    src = current_rows(with_vectors, ("source",))
     return vector_mean_by(cand.join(src, "article_id", "inner").select("source", "embedding"), "source", dim=dim)

@@ -68,6 +68,8 @@ def upsert(articles: DataFrame, lines: DataFrame) -> DataFrame:
 def change_types(articles: DataFrame, lines: DataFrame) -> DataFrame:
     """Classify each valid landed record: superseded, insert, unchanged or update."""
     records = valid_records(lines)
+    # Only archive rows of landed ids take part in either comparison.
+    articles = articles.join(records.select("article_id").distinct(), "article_id", "left_semi")
     winners = merge_versions(articles, records).select("article_id", "_file_name", "_line_no")
     current = current_rows(articles, tuple(c for c in RECORD_COLUMNS if c != "article_id"))
     cur = current.select("article_id", *[F.col(c).alias(f"cur_{c}") for c in RECORD_COLUMNS if c != "article_id"],
