@@ -156,3 +156,18 @@ def test_bucketed_archive_needs_no_shuffle(spark, sf01):
     plan = _plan(versions.latest_versions(table))
     assert "Exchange" not in plan
     assert spark_rows(versions.latest_versions(table)) == spark_rows(versions.latest_versions(read_table(spark, sf01, "articles")))
+
+
+def test_read_vectors_keeps_only_full_width(spark, sf01):
+    from newsloom.sources.tables import read_vectors
+    got = read_vectors(spark, f"{sf01}/article_vectors.parquet")
+    raw = read_table(spark, sf01, "article_vectors")
+    want = raw.where("embedding IS NOT NULL AND size(embedding) = 768").count()
+    assert got.count() == want and got.columns == ["article_id", "embedding"]
+
+
+def test_order_distribution_puts_null_first(spark, sf01):
+    rows = profile.order_distribution(profile.profile_counts(read_table(spark, sf01, "articles"))).collect()
+    keys = [(r.chart, r.ord) for r in rows]
+    assert keys == sorted(keys, key=lambda k: (k[0], k[1] is not None, k[1] or 0))
+    assert [k for k in keys if k[0] == "chart5"][0][1] is None
