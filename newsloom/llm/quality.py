@@ -82,9 +82,14 @@ class QualityModel:
         return 1 / (1 + np.exp(np.clip(log_density[0] - log_density[1], -700, 700)))
 
 
-def fit(labelled: DataFrame, text: str = "text", label: str = "label", to_pooled: float = 0.3,
-        ridge: float = 1e-3) -> QualityModel:
-    """Fits the discriminant on every labelled row.
+def add_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
+    """``docs`` with ``statistics``, the vector of each text that models are fitted on."""
+    schema = T.StructType([T.StructField("statistics", T.ArrayType(T.DoubleType()))])
+    return add_columns(docs, text, schema, lambda texts: [pa.array(list(features(texts)), pa.list_(pa.float64()))])
+
+
+def fit(labelled: DataFrame, label: str = "label", to_pooled: float = 0.3, ridge: float = 1e-3) -> QualityModel:
+    """Fits the discriminant on every row of ``statistics`` with a label.
 
     ``to_pooled`` is the share of the pooled covariance in each class covariance,
     ``ridge`` the share of its mean variance added to the diagonal. Rows whose
@@ -95,7 +100,8 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "label", to_pooled
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((2, size))
         for batch in batches:
-            labels, x = batch.column(1).to_numpy(zero_copy_only=False), features(batch.column(0))
+            labels = batch.column(1).to_numpy(zero_copy_only=False)
+            x = np.reshape(batch.column(0).flatten().to_numpy(), (-1, N_FEATURES))
             for k in (0, 1):
                 own = x[labels == k]
                 total[k] += np.concatenate([[len(own)], own.sum(axis=0), (own.T @ own).ravel()])
@@ -103,7 +109,7 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "label", to_pooled
             [pa.array(np.repeat([0, 1], size)), pa.array(np.tile(np.arange(size), 2)), pa.array(total.ravel())],
             names=["k", "i", "v"])
 
-    rows = (labelled.where(F.col(label).isin(0, 1)).select(F.col(text), F.col(label).cast("int"))
+    rows = (labelled.where(F.col(label).isin(0, 1)).select("statistics", F.col(label).cast("int"))
             .mapInArrow(sums, "k bigint, i bigint, v double")
             .groupBy("k", "i").agg(F.sum("v").alias("v")).collect())
     total = np.zeros((2, size))
@@ -139,7 +145,9 @@ def _fold(doc_id: str = "doc_id") -> F.Column:
 def fit_on_labels(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Learns ``labels.quality`` from the labelled documents outside the held-out fifth."""
     known = labels.select("doc_id", F.col("quality").alias("label")).where(F.col("label").isNotNull())
-    return fit(docs.select("doc_id", "text").where(_fold() != 0).join(known, "doc_id"))
+    # Texts stay where they are: only their statistics meet the labels.
+    learned = add_statistics(docs.select("doc_id", "text").where(_fold() != 0)).select("doc_id", "statistics")
+    return fit(learned.join(known, "doc_id"))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

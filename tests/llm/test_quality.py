@@ -11,7 +11,7 @@ def test_scores_separate_held_out_texts(spark):
     bad = [f"BUY NOW!! {i}$$$ *** DEAL### DEAL### DEAL###" for i in range(60)]
     rows = [(i, t, int(i < 60)) for i, t in enumerate(good + bad)]
     df = spark.createDataFrame(rows, "doc_id long, text string, label int")
-    model = quality.fit(df.where("doc_id % 3 != 0"))
+    model = quality.fit(quality.add_statistics(df.where("doc_id % 3 != 0")))
     held = df.where("doc_id % 3 = 0").withColumnRenamed("label", "SCORE")
     got = {r.doc_id: r.score for r in quality.score(held, model).collect()}
     assert len(got) == 40 and all((s >= 0.5) == (i < 60) for i, s in got.items())
@@ -41,4 +41,4 @@ def test_features_do_not_depend_on_neighbours():
 
 def test_one_class_is_an_error(spark):
     with pytest.raises(ValueError, match="both classes"):
-        quality.fit(spark.createDataFrame([("a", 1)], "text string, label int"))
+        quality.fit(quality.add_statistics(spark.createDataFrame([("a", 1)], "text string, label int")))
