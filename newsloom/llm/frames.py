@@ -65,9 +65,9 @@ def key_sieve(keys: DataFrame, key: str) -> np.ndarray:
     """
     rows = (keys.groupBy(F.col(key).bitwiseAND(F.lit(SIEVE_WORDS - 1)).alias("w"))
             .agg(F.expr(f"bit_or(shiftleft(1L, cast(shiftrightunsigned({key}, 18) & 63 as int)))").alias("b"))
-            .toPandas())
+            .toArrow())
     table = np.zeros(SIEVE_WORDS, np.int64)
-    table[rows["w"].to_numpy(np.int64)] = rows["b"].to_numpy(np.int64)
+    table[rows["w"].to_numpy()] = rows["b"].to_numpy()
     return table.view(np.uint64)
 
 

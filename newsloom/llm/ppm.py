@@ -24,7 +24,7 @@ from newsloom.llm import bytewords as bw
 from newsloom.llm.frames import read_text_table, stored, without
 
 #: Bytes of the longest context.
-ORDER = 6
+ORDER = 5
 #: Contexts with their next byte kept for each length: the most frequent ones, counted over the whole corpus.
 MAX_NODES = 1 << 20
 #: Words whose frequencies travel with the tasks; rarer ones are looked up by a join.
@@ -166,10 +166,10 @@ def train(docs: DataFrame, order: int = ORDER, max_nodes: int = MAX_NODES) -> li
         own = counts if k == order else counts.groupBy(F.col("key").bitwiseAND(F.lit(mask)).alias("key")).agg(F.sum("n").alias("n"))
         own = stored(own)
         least = max(least, _least_count(own, max_nodes))
-        kept = own.where(F.col("n") >= least).toPandas()
-        nodes = kept["key"].to_numpy(np.int64).view(np.uint64)
+        kept = own.where(F.col("n") >= least).toArrow()
+        nodes = kept["key"].to_numpy().view(np.uint64)
         by_node = np.argsort(nodes)
-        tables.append((nodes[by_node], kept["n"].to_numpy(np.int64)[by_node]))
+        tables.append((nodes[by_node], kept["n"].to_numpy()[by_node]))
     return build_levels(tables)
 
 
@@ -195,9 +195,9 @@ def score_texts(docs: DataFrame, training: DataFrame, text: str = "text", order:
     texts = training.count()
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     tokens, kinds = total.n + texts, total.v + (texts > 0)
-    frequent = counts.where(F.col("n") >= _least_count(counts, max_words)).toPandas().sort_values("key")
-    table = spark.sparkContext.broadcast((np.append(frequent["key"].to_numpy(np.int64), (1 << 63) - 1),
-                                          np.log10(np.append(frequent["n"].to_numpy(float), 0) + 0.5)))
+    frequent = counts.where(F.col("n") >= _least_count(counts, max_words)).toArrow().sort_by("key")
+    table = spark.sparkContext.broadcast((np.append(frequent["key"].to_numpy(), (1 << 63) - 1),
+                                          np.log10(np.append(frequent["n"].to_numpy(), 0) + 0.5)))
     names = ["score", "words", "common", "common_score", "rare"]
     base = without(docs, [*names, "n_tokens", "n_known", "train_tokens", "base_score", "score_row"])
     at, out_names = base.columns.index(text), [*base.columns, *names]
