@@ -21,13 +21,13 @@ EMOJI_CLASS_WIDE = (r"[\x{1F600}-\x{1F64F}\x{1F300}-\x{1F5FF}\x{1F680}-\x{1F6FF}
                     r"\x{1F1E0}-\x{1F1FF}\x{2702}-\x{27B0}\x{24C2}-\x{1F251}]")
 
 # White space: Unicode separators plus the C0/C1 controls that count as space.
-_SPACE = r"\p{Z}\x09-\x0D\x1C-\x1F\x85"
+SPACE = r"\p{Z}\x09-\x0D\x1C-\x1F\x85"
 
 # Anything that is not a letter, a number, '_' or white space.
-SYMBOL_CLASS = rf"[^\p{{L}}\p{{N}}_{_SPACE}]"
+SYMBOL_CLASS = rf"[^\p{{L}}\p{{N}}_{SPACE}]"
 
 # A character outside CJK U+4E00-9FFF, ASCII letters, numbers, '_' and white space.
-NON_SCRIPT_CLASS = rf"[^\x{{4E00}}-\x{{9FFF}}A-Za-z\p{{N}}_{_SPACE}]"
+NON_SCRIPT_CLASS = rf"[^\x{{4E00}}-\x{{9FFF}}A-Za-z\p{{N}}_{SPACE}]"
 
 # Literal variant of the script test: only CJK U+4E00-9FFF and ASCII letters.
 NON_SCRIPT_CLASS_STRICT = r"[^\x{4E00}-\x{9FFF}A-Za-z]"
@@ -104,20 +104,21 @@ def symbol_ratio(col: Column | str) -> Column:
     return (non_alnum.cast("double") / F.nullif(F.length(c), F.lit(0))).cast("double")
 
 
-# An escape pair inside a JSON string, and a JSON string literal once escapes are gone.
-_JSON_ESCAPE = r"(?s)\\."
-_JSON_STRING = r'"[^"]*"'
+def parse_json_strictly(col: Column | str) -> Column:
+    """The JSON value of a text as a variant; NULL unless the whole text is one JSON value.
 
+    Spark's own parser stops after the first complete value and ignores what
+    follows. Here the text is parsed as the first element of an array whose
+    second element is the text's hash: anything after the value breaks the array
+    or moves the hash.
+    """
+    c = _c(col)
+    mark = F.xxhash64(c).cast("string")
+    whole = F.try_parse_json(F.concat(F.lit("["), c, F.lit(',"'), mark, F.lit('"]')))
 
-def no_text_after_object(col: Column | str) -> Column:
-    """False when an object in the JSON text is followed by anything but ``,``, ``]``, ``}`` or the end.
+    def value(v: Column) -> Column:
+        alone = (F.try_variant_get(v, "$[1]", "string") == mark) & F.try_variant_get(v, "$[2]", "variant").isNull()
+        return F.when(alone, F.try_variant_get(v, "$[0]", "variant"))
 
-    Spark's JSON parsers stop after the first complete value, so ``{"a": 1} x``
-    and ``{"a": 1}{"b": 2}`` would parse. With string literals blanked out,
-    valid JSON never has a closing brace followed by other text, so this one
-    regular expression rejects such lines without leaving the JVM.
-    """
-    # Two linear passes (no nested repetition, so no deep regex recursion on long
-    # text): drop escape pairs, then blank the now escape-free string literals.
-    bare = F.regexp_replace(F.regexp_replace(_c(col), _JSON_ESCAPE, ""), _JSON_STRING, '""')
-    return ~bare.rlike(r"\}\s*[^\s,\]\}]")
+    # As the argument of a lambda, the array is parsed once.
+    return F.get(F.transform(F.array(whole), value), 0)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsloom.functions.text import no_text_after_object
+from newsloom.functions.text import parse_json_strictly
 
 DEFAULT_BUDGET = 8000
 
@@ -99,8 +99,9 @@ def parse_frames(frames: DataFrame) -> DataFrame:
     Frames are parsed as variants, so a truncated frame gives ``parsed`` false
     instead of failing the job.
     """
-    parsed = F.try_parse_json(F.col("frame"))
-    v = F.when(no_text_after_object(F.col("frame")), parsed)
+    frames = frames.select("request_id", "conv_id", "seq", "received_at",
+                           F.inline(F.array(F.struct(parse_json_strictly("frame").alias("_parsed")))))
+    v = F.col("_parsed")
     code = F.try_variant_get(v, "$.header.code", "int")
     return frames.select(
         "request_id", "conv_id", "seq", "received_at",

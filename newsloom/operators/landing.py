@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.functions.text import no_text_after_object
+from newsloom.functions.text import SPACE, parse_json_strictly
 
 STRING_FIELDS = ("title", "content", "date", "source")
 INTEGER_FIELDS = ("num_words", "max_word_length")
@@ -20,8 +20,8 @@ NUMBER_FIELDS = ("frac_chars_non_alphanumeric",)
 RECORD_COLUMNS = ("article_id", "title", "content", "date", "num_words", "max_word_length",
                   "frac_chars_non_alphanumeric", "source")
 
-# Surrounding white space removed before parsing (JSON's own plus other controls).
-_EDGE_SPACE = r"^[\s\x{FEFF}]+|[\s\x{FEFF}]+$"
+# White space around the record, the ideographic space included.
+_EDGE_SPACE = rf"^[{SPACE}]+|[{SPACE}]+$"
 
 
 def is_jsonl(file_name: Column) -> Column:
@@ -42,9 +42,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     not ending in '.jsonl' get reason NULL and ``is_jsonl`` false.
     """
     trimmed = F.regexp_replace(F.col("line"), _EDGE_SPACE, "")
-    v = F.try_parse_json(trimmed)
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT") & trimmed.endswith("}")
-                           & no_text_after_object(trimmed), F.lit(False))
+    # A generated row holds the parsed value, so that filters and fields don't parse it again.
+    lines = lines.select("file_name", "line_no", "line", "arrived_at", F.inline(F.array(F.struct(
+        trimmed.alias("_text"), parse_json_strictly(trimmed).alias("_parsed")))))
+    trimmed, v = F.col("_text"), F.col("_parsed")
+    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     id_type = _type_of(v, "id")
     ok_string = [F.coalesce(_type_of(v, k).isin("STRING", "VOID"), F.lit(True)) for k in STRING_FIELDS]
     ok_int = [F.coalesce(_type_of(v, k).isin("BIGINT", "VOID"), F.lit(True)) for k in INTEGER_FIELDS]
