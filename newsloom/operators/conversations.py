@@ -99,12 +99,12 @@ def parse_frames(frames: DataFrame) -> DataFrame:
     Frames are parsed as variants, so a truncated frame gives ``parsed`` false
     instead of failing the job.
     """
-    frames = frames.select("request_id", "conv_id", "seq", "received_at",
+    frames = frames.select("request_id", "conv_id", "seq", "received_at", "frame",
                            F.inline(F.array(F.struct(parse_json_strictly("frame").alias("_parsed")))))
     v = F.col("_parsed")
     code = F.try_variant_get(v, "$.header.code", "int")
     return frames.select(
-        "request_id", "conv_id", "seq", "received_at",
+        "request_id", "conv_id", "seq", "received_at", "frame",
         v.isNotNull().alias("parsed"), code.alias("code"),
         F.try_variant_get(v, "$.payload.choices.status", "int").alias("status"),
         F.try_variant_get(v, "$.payload.choices.text[0].content", "string").alias("chunk"),
@@ -118,10 +118,10 @@ def parse_reply_frames(frames: DataFrame) -> DataFrame:
 
 
 def assemble_frames(parsed: Column) -> dict[str, Column]:
-    """Reply fields from an array of parsed frame structs ``(seq, received_at, code, status, chunk, is_error)``.
+    """Reply fields from an array of parsed frame structs ``(seq, received_at, frame, code, status, chunk, is_error)``.
 
     Frames are ordered by ``seq``; a repeated ``seq`` counts once, as its earliest
-    received valid frame. The run is taken up to and including the first error
+    received valid frame, ties to the smallest frame text. The run is taken up to and including the first error
     or status-2 frame.
     """
     ordered = F.sort_array(F.array_distinct(parsed))
@@ -142,14 +142,14 @@ def assemble_frames(parsed: Column) -> dict[str, Column]:
 def assemble_replies(frames: DataFrame) -> DataFrame:
     """One row per request: reply text in seq order, completion and error status.
 
-    ``conv_id`` is that of the request's earliest received frame. A single
+    ``conv_id`` is that of the request's earliest received frame, the smallest if several. A single
     ``groupBy(request_id)``: each reply's parsed frames are gathered
     once (they make up the reply text itself) and assembled with array
     functions, so there is no second shuffle or self-join.
     """
     p = parse_frames(frames)
-    frame = F.when(F.col("parsed"), F.struct("seq", "received_at", "code", "status", "chunk", "is_error"))
-    per_request = p.groupBy("request_id").agg(F.min_by("conv_id", F.struct("received_at", "seq")).alias("conv_id"),
+    frame = F.when(F.col("parsed"), F.struct("seq", "received_at", "frame", "code", "status", "chunk", "is_error"))
+    per_request = p.groupBy("request_id").agg(F.min(F.struct("received_at", "conv_id"))["conv_id"].alias("conv_id"),
                                               F.collect_list(frame).alias("frames"),
                                               F.max("received_at").alias("last_received_at"))
     fields = assemble_frames(F.col("frames"))

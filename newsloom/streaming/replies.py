@@ -2,16 +2,10 @@
 
 Frames are keyed by ``request_id`` and folded into per-request state with
 ``applyInPandasWithState``. The state holds the frames seen so far (one per
-seq, the earliest valid one). After every micro-batch the current assembly of
-each touched request is emitted to the batch log, so the latest logged row
-always equals the batch assembly over the frames received. Once a reply's run
-has ended (a status-2 or error frame with every earlier seq present) the row is
-final; the state keeps only a marker until the watermark passes its last
-frame, so late duplicates are ignored, and then it is dropped. A reply that has
-not ended keeps its frames until the watermark passes its last frame plus
-``abandon_after``, so a frame arriving long after the others still joins its
-reply; after that the state is dropped. The log reader prefers final rows, so a
-frame arriving after a reply was settled and dropped cannot replace its row.
+seq, the earliest valid one) until the watermark passes its last frame. Every
+micro-batch logs, for each request it touches, the reply as known so far and the
+batch's own frames. ``assembled_replies`` assembles the logged frames, so a frame
+that arrives after its state was dropped still joins its reply.
 """
 
 from __future__ import annotations
@@ -25,12 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from newsloom.operators.conversations import parse_frames
+from newsloom.operators.conversations import assemble_replies, parse_frames
 from newsloom.sources.tables import REPLY_FRAME_SCHEMA
 from newsloom.streaming.sinks import batch_log_writer, read_log, start_with_state_partitions
 
 OUTPUT_SCHEMA = ("request_id long, conv_id long, reply_text string, complete boolean, error_code int, "
-                 "final boolean")
+                 "final boolean, frames array<struct<conv_id: long, seq: int, received_us: long, frame: string>>")
 STATE_SCHEMA = "conv_id long, frames string, done boolean, last_ms long"
 
 
@@ -65,10 +59,11 @@ def assemble(frames: dict[int, dict]) -> tuple[str, bool, int | None, bool]:
     return "".join(text), complete, error, settled
 
 
-ABANDON_AFTER_MS = 400 * 24 * 3600 * 1000
+def _number(value) -> int | None:
+    return None if pd.isna(value) else int(value)
 
 
-def _fold(key, pdfs: Iterator[pd.DataFrame], state, abandon_after_ms: int = ABANDON_AFTER_MS):
+def _fold(key, pdfs: Iterator[pd.DataFrame], state):
     request_id = int(key[0])
     if state.hasTimedOut:
         state.remove()
@@ -77,45 +72,34 @@ def _fold(key, pdfs: Iterator[pd.DataFrame], state, abandon_after_ms: int = ABAN
         conv_id, blob, done, last_ms = state.get
         frames = {int(k): v for k, v in json.loads(blob).items()}
     else:
-        conv_id, frames, done, last_ms = None, {}, False, None
-    max_ts = None
+        conv_id, frames, done, last_ms = None, {}, False, 0
+    received = []
     for pdf in pdfs:
-        pdf = pdf.sort_values(["received_at", "seq"])
-        for r in pdf.itertuples(index=False):
-            conv_id = int(r.conv_id) if conv_id is None else conv_id
-            ts = r.received_at
-            max_ts = ts if max_ts is None or ts > max_ts else max_ts
-            if done or not r.parsed or int(r.seq) in frames:
+        for r in pdf.sort_values(["received_us", "seq", "frame"]).itertuples(index=False):
+            row = {c: _number(getattr(r, c)) for c in ("conv_id", "seq", "received_us")}
+            received.append(row | {"frame": r.frame})
+            conv_id = row["conv_id"] if conv_id is None else conv_id
+            last_ms = max(last_ms, row["received_us"] // 1000)
+            if done or not r.parsed or row["seq"] in frames:
                 continue
-            frames[int(r.seq)] = {
-                "code": None if pd.isna(r.code) else int(r.code),
-                "status": None if pd.isna(r.status) else int(r.status),
-                "chunk": None if r.chunk is None or (isinstance(r.chunk, float) and pd.isna(r.chunk)) else r.chunk,
-                "is_error": bool(r.is_error) if not pd.isna(r.is_error) else False,
-            }
-    if max_ts is not None:
-        ms = int(pd.Timestamp(max_ts).timestamp() * 1000)
-        last_ms = ms if last_ms is None else max(last_ms, ms)
-    if done:
-        state.update((conv_id, "{}", True, last_ms))
-        state.setTimeoutTimestamp(last_ms + 1)
-        return
+            frames[row["seq"]] = {"code": _number(r.code), "status": _number(r.status),
+                                  "chunk": None if pd.isna(r.chunk) else r.chunk,
+                                  "is_error": bool(_number(r.is_error))}
     text, complete, error, settled = assemble(frames)
-    state.update((conv_id, "{}" if settled else json.dumps(frames), settled, last_ms))
-    state.setTimeoutTimestamp(last_ms + 1 + (0 if settled else abandon_after_ms))
+    state.update((conv_id, json.dumps(frames), settled, last_ms))
+    state.setTimeoutTimestamp(last_ms + 1)
     yield pd.DataFrame({"request_id": [request_id], "conv_id": [conv_id], "reply_text": [text],
                         "complete": [complete], "error_code": pd.array([error], dtype="Int32"),
-                        "final": [settled]})
+                        "final": [settled], "frames": [received]})
 
 
 def start_reply_assembly(frames: DataFrame, state_dir: str, watermark: str = "1 hour",
-                         abandon_after_ms: int = ABANDON_AFTER_MS, available_now: bool = True,
-                         state_partitions: int | None = None) -> StreamingQuery:
+                         available_now: bool = True, state_partitions: int | None = None) -> StreamingQuery:
     """Starts the keyed-state assembly; state and progress live in the checkpoint."""
-    parsed = parse_frames(frames.withWatermark("received_at", watermark))
-    fold = lambda key, pdfs, state: _fold(key, pdfs, state, abandon_after_ms)
+    parsed = (parse_frames(frames.withWatermark("received_at", watermark))
+              .withColumn("received_us", F.unix_micros("received_at")))
     out = parsed.groupBy("request_id").applyInPandasWithState(
-        fold, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout)
+        _fold, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout)
     writer = (out.writeStream.outputMode("update").foreachBatch(batch_log_writer(f"{state_dir}/log"))
               .option("checkpointLocation", f"{state_dir}/checkpoint").queryName("reply_assembly"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -128,6 +112,6 @@ def assembled_replies(spark: SparkSession, state_dir: str) -> DataFrame:
     if log is None:
         return spark.createDataFrame([], "request_id bigint, conv_id bigint, reply_text string, "
                                          "complete boolean, error_code int")
-    best = F.max_by(F.struct("conv_id", "reply_text", "complete", "error_code"), F.struct("final", "batch_id"))
-    return (log.groupBy("request_id").agg(best.alias("v"))
-            .select("request_id", "v.conv_id", "v.reply_text", "v.complete", "v.error_code"))
+    frames = (log.select("request_id", F.inline("frames"))
+              .withColumn("received_at", F.timestamp_micros("received_us")))
+    return assemble_replies(frames).drop("last_received_at")
