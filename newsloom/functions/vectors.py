@@ -81,6 +81,12 @@ def cosine_block(a: np.ndarray, q: np.ndarray) -> np.ndarray:
     return np.round(out, SCORE_DECIMALS, out=out)
 
 
+def unit_rows(m: np.ndarray) -> np.ndarray:
+    """The rows of ``m`` scaled to length 1; zero rows stay zero."""
+    norms = np.linalg.norm(m, axis=1, keepdims=True)
+    return np.divide(m, norms, out=np.zeros_like(m), where=norms > 0)
+
+
 def local_top_k(scores: np.ndarray, ids: np.ndarray, k: int) -> list[tuple[int, np.ndarray]]:
     """Per column of ``scores``, the row indexes of the ``k`` best (score desc, id asc).
 

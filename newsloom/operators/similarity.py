@@ -13,9 +13,9 @@ pair, and Spark runs it as a window group limit.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
 from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from newsloom.functions.vectors import (DIM, MAX_BROADCAST_ROWS, cosine_block, local_top_k, matrix, merge_partials,
-                                        slice_batches, usable)
+                                        slice_batches, unit_rows, usable)
 from newsloom.operators.versions import PAYLOAD, current_rows
+from newsloom.sources.tables import output_dir, write_table
 
 PAIR_SCHEMA = T.StructType([T.StructField("request_id", T.LongType()), T.StructField("article_id", T.LongType()),
                             T.StructField("score", T.DoubleType())])
@@ -42,15 +43,14 @@ def candidate_vectors(vectors: DataFrame, articles: DataFrame | None = None, dim
 
     Repeated rows of an id are copies, so one is kept. Deduplication and the
     archive check are both keyed by article_id, so Spark shuffles the vectors
-    once and the semi join reuses that partitioning. Top-k searches without an
-    archive check pass ``dedup=False``: they drop copies inside each batch and
-    among the few survivors instead, and never shuffle the vectors.
+    once and the semi join reuses that partitioning. Top-k searches pass
+    ``dedup=False``: they drop copies among each task's best hits instead.
     """
     v = vectors.where(usable("embedding", dim)).select("article_id", "embedding")
-    if dedup or articles is not None:
+    if dedup:
         v = v.dropDuplicates(["article_id"])
     if articles is not None:
-        v = v.join(articles.select("article_id").distinct(), "article_id", "left_semi")
+        v = v.join(articles.select("article_id"), "article_id", "left_semi")
     return v
 
 
@@ -58,48 +58,13 @@ def request_batches(requests: DataFrame, id_col: str = "request_id", vec_col: st
                     dim: int = DIM, max_rows: int = MAX_BROADCAST_ROWS) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Usable request vectors in batches of at most ``max_rows`` rows.
 
-    Common case, one job: at most ``max_rows + 1`` rows are fetched and, if they
-    fit, broadcast as one batch. Otherwise the requests are written once, as a
-    table partitioned by a hash bucket, to the shared checkpoint folder; bucket
-    sizes come from one aggregate and each bucket is read back alone (partition
-    pruning), so the request table is not rescanned per batch. A bucket that is
-    still too large is split again by a second hash.
+    Partitions reach the driver one after another, so it never holds more than a
+    batch and the partitions being read, however many requests there are.
     """
-    from newsloom.sources.tables import output_dir
-
-    reqs = requests.where(usable(vec_col, dim)).select(F.col(id_col).alias("id"), F.col(vec_col).alias("v"))
-    head = reqs.limit(max_rows + 1).toArrow()
-    if head.num_rows == 0:
-        return
-    if head.num_rows <= max_rows:
-        batch = head.combine_chunks().to_batches()[0]
-        yield batch.column(0).to_numpy(), matrix(batch, "v", dim)
-        return
-    spark = requests.sparkSession
-    n = reqs.count()
-    buckets = max(2, math.ceil(2 * n / max_rows))
-    path = output_dir(spark, "request-batches")
-    reqs.withColumn("_b", F.pmod(F.xxhash64("id"), F.lit(buckets))).write.partitionBy("_b").parquet(path)
-    staged = spark.read.parquet(path)
-    pending = [(staged, "_b", None)]
-    salt = 0
-    while pending:
-        df, key_col, key = pending.pop()
-        salt += 1
-        keyed = df if key is None else df.withColumn("_k", key)
-        col = key_col if key is None else "_k"
-        sizes = {r[col]: r["count"] for r in keyed.groupBy(col).count().collect()}
-        for b, size in sorted(sizes.items()):
-            part = keyed.where(F.col(col) == b).select("id", "v")
-            if size > max_rows:
-                if salt > 16:
-                    raise ValueError(f"{size} requests share one id bucket after repeated splits; "
-                                     "are request ids repeated?")
-                sub = max(2, math.ceil(2 * size / max_rows))
-                pending.append((part, None, F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(sub))))
-                continue
-            batch = part.toArrow().combine_chunks().to_batches()[0]
-            yield batch.column(0).to_numpy(), matrix(batch, "v", dim)
+    rows = (requests.where(usable(vec_col, dim)).select(id_col, vec_col)
+            .toLocalIterator(prefetchPartitions=True))
+    while batch := list(islice(rows, max_rows)):
+        yield np.array([r[0] for r in batch]), np.array([r[1] for r in batch], dtype=np.float64)
 
 
 def _union_all(frames: list[DataFrame], schema: T.StructType, spark) -> DataFrame:
@@ -164,20 +129,23 @@ def similarity_join(requests: DataFrame, candidates: DataFrame, threshold: float
 def match_counts(requests: DataFrame, candidates: DataFrame, threshold: float = 0.001, dim: int = DIM) -> DataFrame:
     """Per usable request, how many candidates score strictly above ``threshold`` (0 when none)."""
     def kernel(batches, qids, q):
+        matches = np.zeros(len(qids), np.int64)
         for b in batches:
             if b.num_rows:
-                s = cosine_block(matrix(b, "embedding", dim), q)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(qids, pa.int64()), pa.array((s > threshold).sum(axis=0), pa.int64())],
-                    names=["request_id", "matches"])
+                matches += (cosine_block(matrix(b, "embedding", dim), q) > threshold).sum(axis=0)
+        yield pa.RecordBatch.from_arrays([pa.array(qids, pa.int64()), pa.array(matches)],
+                                         names=["request_id", "matches"])
     partial = _over_request_batches(candidates.select("article_id", "embedding"), requests, kernel, COUNT_SCHEMA, dim)
     zeros = requests.where(usable("embedding", dim)).select("request_id", F.lit(0).cast("bigint").alias("matches"))
     return partial.unionByName(zeros).groupBy("request_id").agg(F.sum("matches").cast("bigint").alias("matches"))
 
 
 def _top_k_kernel(k: int, dim: int, exclude_self: bool = False, screen_float32: bool = False):
+    """Keeps the ``k`` best of each request over all batches of a task and emits them once, at the end."""
     def kernel(batches, qids, q):
-        q32 = q.astype(np.float32) if screen_float32 else None
+        unit_q = unit_rows(q).astype(np.float32) if screen_float32 else None
+        # Request position, article id and score of the best hits so far.
+        best = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
         for b in batches:
             if not b.num_rows:
                 continue
@@ -189,29 +157,33 @@ def _top_k_kernel(k: int, dim: int, exclude_self: bool = False, screen_float32:
                 aids, a = aids[first], a[first]
             if screen_float32:
                 # Screen in single precision, then rescore the short list exactly.
-                rough = cosine_block(a.astype(np.float32), q32)
-                picks = local_top_k(rough, aids, 4 * k)
-                rows = []
-                for j, idx in picks:
-                    exact = cosine_block(a[idx], q[j:j + 1])[:, 0]
-                    order = np.lexsort((aids[idx], -exact))[:k]
-                    rows.append((j, idx[order], exact[order]))
+                picks = local_top_k(unit_rows(a).astype(np.float32) @ unit_q.T, aids, 4 * k)
+                hits = [(j, idx, cosine_block(a[idx], q[j:j + 1])[:, 0]) for j, idx in picks]
             else:
                 s = cosine_block(a, q)
                 if exclude_self:
                     s = np.where(aids[:, None] == qids[None, :], -np.inf, s)
-                rows = [(j, idx, s[idx, j]) for j, idx in local_top_k(s, aids, k)]
-            # One entry per request of the batch; self-matches (-inf) are dropped.
-            rid = np.concatenate([np.full(len(idx), qids[j], np.int64) for j, idx, _ in rows])
-            aid = np.concatenate([aids[idx] for _, idx, _ in rows])
-            sc = np.concatenate([sv for _, _, sv in rows]).astype(np.float64)
-            keep = np.isfinite(sc)
-            yield pa.RecordBatch.from_arrays([pa.array(rid[keep], pa.int64()), pa.array(aid[keep], pa.int64()),
-                                              pa.array(sc[keep], pa.float64())],
-                                             names=["request_id", "article_id", "score"])
+                hits = [(j, idx, s[idx, j]) for j, idx in local_top_k(s, aids, k)]
+            found = (np.concatenate([np.full(len(idx), j) for j, idx, _ in hits]),
+                     np.concatenate([aids[idx] for _, idx, _ in hits]), np.concatenate([sv for _, _, sv in hits]))
+            best = _best_hits(*(np.concatenate(pair) for pair in zip(best, found)), k)
+        at, aid, score = best
+        yield pa.RecordBatch.from_arrays([pa.array(qids[at], pa.int64()), pa.array(aid, pa.int64()),
+                                          pa.array(score, pa.float64())], names=["request_id", "article_id", "score"])
     return kernel
 
 
+def _best_hits(at: np.ndarray, aid: np.ndarray, score: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """The ``k`` best hits (score desc, id asc) of each request; copies count once, self-matches (-inf) never."""
+    order = np.lexsort((aid, -score, at))
+    at, aid, score = at[order], aid[order], score[order]
+    keep = np.isfinite(score)
+    keep[1:] &= (at[1:] != at[:-1]) | (aid[1:] != aid[:-1])
+    at, aid, score = at[keep], aid[keep], score[keep]
+    top = np.arange(len(at)) - np.searchsorted(at, at) < k
+    return at[top], aid[top], score[top]
+
+
 def _rank(local: DataFrame, k: int, key: str = "request_id", other: str = "article_id") -> DataFrame:
     w = Window.partitionBy(key).orderBy(F.desc("score"), F.asc(other))
     return (local.dropDuplicates([key, other])
@@ -259,13 +231,15 @@ def neighbours(candidates: DataFrame, k: int = 5, dim: int = DIM) -> DataFrame:
 def attach_articles(hits: DataFrame, articles: DataFrame) -> DataFrame:
     """Adds title and content of each hit's current article row, keeping its rank.
 
-    The hits are used once: joined to the archive rows of their ids (the small
-    side is broadcast when its runtime size allows), then reduced to the current
-    version per hit with the same ``max(struct)`` rule as ``latest_versions``.
+    The hits are written first. Spark then knows how few they are and brings them
+    to the archive's partitions, so only the texts of hits move. Their archive
+    rows are reduced to the current version with the rule of ``latest_versions``.
+    Hits without an archive row give none.
     """
+    hits = write_table(hits, output_dir(hits.sparkSession, "hits"))
     best = F.max(F.struct("ingested_at", *PAYLOAD)).alias("best")
     rows = articles.select("article_id", "ingested_at", *PAYLOAD)
-    return (hits.join(rows, "article_id", "left")
+    return (rows.join(hits, "article_id")
             .groupBy("request_id", "rank", "article_id", "score").agg(best)
             .select("request_id", "rank", "article_id", "score",
                     F.col("best.title").alias("title"), F.col("best.content").alias("content")))
@@ -273,7 +247,7 @@ def attach_articles(hits: DataFrame, articles: DataFrame) -> DataFrame:
 
 def recommend(requests: DataFrame, vectors: DataFrame, articles: DataFrame, k: int = 5, dim: int = DIM) -> DataFrame:
     """The ``k`` archived articles most similar to each request, with title and content."""
-    hits = top_similar(requests, candidate_vectors(vectors, articles, dim), k, dim)
+    hits = top_similar(requests, candidate_vectors(vectors, articles, dim, dedup=False), k, dim)
     return attach_articles(hits, articles)
 
 

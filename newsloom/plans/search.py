@@ -69,7 +69,7 @@ def recommend_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_nearest_articles(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """Five nearest archived articles per request, screened in single precision."""
     req, vec, art = _tables(spark, tables_dir, "request_vectors", "article_vectors", "articles")
-    return similarity.approx_top_similar(req, similarity.candidate_vectors(vec, art), k)
+    return similarity.approx_top_similar(req, similarity.candidate_vectors(vec, art, dedup=False), k)
 
 
 def article_neighbours(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
@@ -174,8 +174,13 @@ def mean_pool_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recommend_from_text(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
-    """Encode each request text, then return its five nearest archived articles."""
+    """Encode each request text, then return its five nearest archived articles.
+
+    Vectors of different encoders can't be compared, so the articles that have a
+    stored vector are encoded anew, with the encoder of the requests.
+    """
     reqs, vec, art = _tables(spark, tables_dir, "recommend_requests", "article_vectors", "articles")
     encoded = embedding.embed_text(reqs.where(F.col("text").isNotNull()), "request_id", "text")
-    hits = similarity.top_similar(encoded, similarity.candidate_vectors(vec, art), k)
-    return similarity.attach_articles(hits, art)
+    known = art.join(similarity.candidate_vectors(vec, dedup=False), "article_id", "left_semi")
+    docs = embedding.embed_text(current_rows(known, ("content",)), "article_id", "content")
+    return similarity.attach_articles(similarity.top_similar(encoded, docs, k), art)

@@ -208,3 +208,52 @@ def test_slice_batches_bounds_blocks():
     sizes = [s.num_rows for s in slice_batches([b, b.slice(0, 3)], 3, max_block=12)]
     assert sizes == [4, 4, 2, 3] and all(n * 3 <= 12 for n in sizes)
     assert [s.num_rows for s in slice_batches([b], 1, max_block=100)] == [10]
+
+
+def test_any_number_of_requests_takes_batches_of_bounded_size(spark):
+    rows = [(i % 50, [float(i), 1.0]) for i in range(60)]
+    df = spark.createDataFrame(rows, "request_id long, embedding array<float>").repartition(3)
+    sizes, seen = [], []
+    for ids, vectors in similarity.request_batches(df, dim=2, max_rows=7):
+        sizes.append(len(ids))
+        seen += zip(ids.tolist(), vectors.tolist())
+    assert sizes == [7] * 8 + [4] and sorted(seen) == sorted(rows)
+
+
+@pytest.mark.parametrize("screen", [False, True])
+def test_a_task_emits_its_best_hits_once(screen):
+    import pyarrow as pa
+    rng = np.random.default_rng(3)
+    # Lengths far outside single precision when squared; some ids repeat in other batches.
+    vectors = rng.normal(size=(90, 4)) * 10.0 ** rng.choice([-30, 0, 30], size=(90, 1))
+    vectors[80:] = vectors[:10]
+    ids = np.r_[np.arange(80), np.arange(10)]
+    q, qids = rng.normal(size=(3, 4)), np.array([5, 6, 7])
+    batch = pa.record_batch({"article_id": pa.array(ids), "embedding": pa.array(vectors.tolist())})
+    out = list(similarity._top_k_kernel(5, 4, screen_float32=screen)([batch.slice(i, 10) for i in range(0, 90, 10)], qids, q))
+    scores = similarity.cosine_block(vectors[:80], q)
+    want = [(r, i) for j, r in enumerate(qids) for i in sorted(range(80), key=lambda i: (-scores[i, j], i))[:5]]
+    assert len(out) == 1 and list(zip(*(out[0].column(c).to_pylist() for c in (0, 1)))) == want
+
+
+def test_recommended_articles_are_looked_up_without_moving_the_archive(spark, sf01):
+    archive = spark.read.parquet(f"{sf01}/articles.parquet")
+    one = archive.where("content IS NOT NULL").first()
+    hits = spark.createDataFrame([(1, 1, one.article_id, 0.5)], "request_id long, rank int, article_id long, score double")
+    found = similarity.attach_articles(hits, archive)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    join = next(line for line in plan.splitlines() if "Join" in line)
+    assert "BroadcastHashJoin" in join and "BuildRight" in join and found.count() == 1
+
+
+def test_pasted_article_recommends_itself(spark, sf01, tmp_path):
+    root = str(tmp_path)
+    for name in ("articles", "article_vectors"):
+        spark.read.parquet(f"{sf01}/{name}.parquet").write.parquet(f"{root}/{name}.parquet")
+    known = (spark.read.parquet(f"{root}/articles.parquet").where("length(content) > 50")
+             .join(spark.read.parquet(f"{root}/article_vectors.parquet").where("size(embedding) = 768"), "article_id", "left_semi"))
+    current = similarity.current_rows(known, ("content",)).dropDuplicates(["content"]).limit(20)
+    current.selectExpr("article_id AS request_id", "content AS text").write.parquet(f"{root}/recommend_requests.parquet")
+    asked = spark.read.parquet(f"{root}/recommend_requests.parquet")
+    best = search.recommend_from_text(spark, root).where("rank = 1").join(asked, "request_id").collect()
+    assert len(best) == 20 and all(r.content == r.text for r in best)
