@@ -136,10 +136,16 @@ def assemble_frames(parsed: Column) -> dict[str, Column]:
         "reply_text": F.coalesce(F.array_join(chunks, ""), F.lit("")),
         "complete": F.coalesce(ended_ok & contiguous, F.lit(False)),
         "error_code": F.when(F.coalesce(end["is_error"], F.lit(False)), end["code"]).cast("int"),
+        "ended_at": end["received_at"],
     }
 
 
 def assemble_replies(frames: DataFrame) -> DataFrame:
+    """The replies of ``timed_replies`` without their start and end times."""
+    return timed_replies(frames).drop("first_received_at", "ended_at")
+
+
+def timed_replies(frames: DataFrame) -> DataFrame:
     """One row per request: reply text in seq order, completion and error status.
 
     ``conv_id`` is that of the request's earliest received frame, the smallest if several. A single
@@ -151,11 +157,24 @@ def assemble_replies(frames: DataFrame) -> DataFrame:
     frame = F.when(F.col("parsed"), F.struct("seq", "received_at", "frame", "code", "status", "chunk", "is_error"))
     per_request = p.groupBy("request_id").agg(F.min(F.struct("received_at", "conv_id"))["conv_id"].alias("conv_id"),
                                               F.collect_list(frame).alias("frames"),
-                                              F.max("received_at").alias("last_received_at"))
+                                              F.max("received_at").alias("last_received_at"),
+                                              F.min("received_at").alias("first_received_at"))
     fields = assemble_frames(F.col("frames"))
     return per_request.select("request_id", "conv_id", fields["reply_text"].alias("reply_text"),
                               fields["complete"].alias("complete"), fields["error_code"].alias("error_code"),
-                              "last_received_at")
+                              "last_received_at", "first_received_at", fields["ended_at"].alias("ended_at"))
+
+
+def service_report(frames: DataFrame) -> DataFrame:
+    """Per UTC day of their first frame: replies completed, failed and broken off, and the median time to complete."""
+    micros = F.unix_micros("first_received_at")
+    seconds = F.when(F.col("complete"), (F.unix_micros("ended_at") - micros) / 1e6)
+    failed = F.col("error_code").isNotNull()
+    day = F.date_from_unix_date(F.floor(micros / 86_400_000_000).cast("int"))
+    return (timed_replies(frames).groupBy(day.alias("day"))
+            .agg(F.count(F.lit(1)).alias("n_replies"), F.count_if("complete").alias("n_complete"),
+                 F.count_if(failed).alias("n_failed"), F.count_if(~F.col("complete") & ~failed).alias("n_broken_off"),
+                 F.median(seconds).alias("median_seconds")))
 
 
 def append_replies(turns: DataFrame, replies: DataFrame) -> DataFrame:

@@ -251,6 +251,20 @@ def recommend(requests: DataFrame, vectors: DataFrame, articles: DataFrame, k: i
     return attach_articles(hits, articles)
 
 
+def hit_rate(hits: DataFrame, origins: DataFrame, k: int = 5) -> DataFrame:
+    """How often the article a request came from is among its first 1 to ``k`` hits: ``k, n_requests, hits, hit_rate``.
+
+    Origins without an article don't count; requests without hits are misses.
+    """
+    found = (origins.where(F.col("article_id").isNotNull()).select("request_id", "article_id")
+             .join(hits.select("request_id", "article_id", "rank"), ["request_id", "article_id"], "left"))
+    counts = found.agg(F.count(F.lit(1)).alias("n_requests"),
+                       F.array(*[F.count_if(F.col("rank") <= i + 1) for i in range(k)]).alias("_hits"))
+    return (counts.select("n_requests", F.posexplode("_hits").alias("i", "hits"))
+            .select((F.col("i") + 1).alias("k"), "n_requests", "hits",
+                    F.when(F.col("n_requests") > 0, F.col("hits") / F.col("n_requests")).alias("hit_rate")))
+
+
 def skip_best(recs: DataFrame, n: int = 1) -> DataFrame:
     """Recommendations with rank above ``n``, original ranks kept."""
     return recs.where(F.col("rank") > n)

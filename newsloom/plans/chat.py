@@ -61,6 +61,11 @@ def assemble_chat_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replies.drop("last_received_at")
 
 
+def chat_service_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily health of the assistant: replies by outcome and how long complete ones took."""
+    return conversations.service_report(read_table(spark, tables_dir, "reply_frames"))
+
+
 def append_assistant_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Conversation table with every complete reply appended; written as a new table."""
     turns = read_table(spark, tables_dir, "chat_turns")

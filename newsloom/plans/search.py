@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.operators import embedding, graph, similarity
+from newsloom.operators import embedding, graph, link_graph, similarity
 from newsloom.operators.versions import current_rows
 from newsloom.sources.tables import output_dir, read_table, write_table
 
@@ -51,6 +51,18 @@ def recommend_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recs
 
 
+def recommendation_hit_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often the article a request was sent from is among its first one to five recommendations."""
+    req, vec, art, origins = _tables(spark, tables_dir, "request_vectors", "article_vectors", "articles", "request_origins")
+    return similarity.hit_rate(similarity.top_similar(req, similarity.candidate_vectors(vec, art, dedup=False)), origins)
+
+
+def link_graph_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored graph network's 128 scores of every article with a vector, over the links between articles."""
+    vec, links, weights = _tables(spark, tables_dir, "article_vectors", "article_links", "layer_weights")
+    return link_graph.network_scores(similarity.candidate_vectors(vec), links, graph.load_weights(weights))
+
+
 def skip_best_hit(spark: SparkSession, tables_dir: str, n: int = 1) -> DataFrame:
     """Recommendations without the top hit, ranks kept."""
     return similarity.skip_best(_recommendations(spark, tables_dir), n)
