@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsloom.functions.text import SPACE
 from newsloom.operators.landing import RECORD_COLUMNS, valid_records
 
 PAYLOAD = ("title", "content", "date", "num_words", "max_word_length", "frac_chars_non_alphanumeric", "source")
@@ -65,6 +66,23 @@ def upsert(articles: DataFrame, lines: DataFrame) -> DataFrame:
     return merge_versions(articles, valid_records(lines)).drop("_file_name", "_line_no")
 
 
+def encoding_backlog(articles: DataFrame, lines: DataFrame, encoded: DataFrame) -> DataFrame:
+    """Articles of the merged archive whose text must be encoded: ``article_id, reason, content``.
+
+    ``reason`` is 'new' for ids the archive lacks, 'changed' where the text differs
+    from the archived one, and 'no_vector' for ids that ``encoded`` lacks. Texts of
+    white space only need no encoding.
+    """
+    old = current_rows(articles, ("content",)).select("article_id", F.col("content").alias("_old"), F.lit(True).alias("_known"))
+    vectors = encoded.select("article_id", F.lit(True).alias("_encoded")).distinct()
+    reason = (F.when(F.col("_known").isNull(), F.lit("new"))
+               .when(~F.col("content").eqNullSafe(F.col("_old")), F.lit("changed"))
+               .when(F.col("_encoded").isNull(), F.lit("no_vector")))
+    return (upsert(articles, lines).where(F.col("content").rlike(f"[^{SPACE}]")).select("article_id", "content")
+            .join(old, "article_id", "left").join(vectors, "article_id", "left")
+            .select("article_id", reason.alias("reason"), "content").where(F.col("reason").isNotNull()))
+
+
 def change_types(articles: DataFrame, lines: DataFrame) -> DataFrame:
     """Classify each valid landed record: superseded, insert, unchanged or update."""
     records = valid_records(lines)

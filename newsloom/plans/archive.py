@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from newsloom.functions.vectors import usable
 from newsloom.operators import landing, versions
 from newsloom.sources.tables import output_dir, read_table, write_table
 
@@ -142,6 +144,25 @@ FROM k WHERE rn = 1
 """
 
 
+def encoding_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Articles to encode after the landed records are merged, with the reason and the text."""
+    vectors = read_table(spark, tables_dir, "article_vectors")
+    encoded = vectors.where(usable("embedding") & F.exists("embedding", lambda x: x != 0))
+    return versions.encoding_backlog(read_table(spark, tables_dir, "articles"), _lines(spark, tables_dir), encoded)
+
+
+ENCODING_BACKLOG_SQL = f"""
+WITH new AS ({UPSERT_ARTICLES_SQL}), old AS ({LATEST_ARTICLE_VERSIONS_SQL}),
+r AS (SELECT n.article_id, n.content,
+             CASE WHEN o.article_id IS NULL THEN 'new' WHEN n.content IS DISTINCT FROM o.content THEN 'changed'
+                  WHEN n.article_id NOT IN (SELECT article_id FROM article_vectors
+                                            WHERE len(embedding) = 768 AND list_bool_or([x <> 0 for x in embedding]))
+                  THEN 'no_vector' END AS reason
+      FROM new n LEFT JOIN old o USING (article_id))
+SELECT article_id, reason, content FROM r WHERE reason IS NOT NULL AND regexp_matches(content, '[^\\s\\p{{Z}}]')
+"""
+
+
 def landing_change_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each valid landed record classified as insert, update, unchanged or superseded."""
     return versions.change_types(read_table(spark, tables_dir, "articles"), _lines(spark, tables_dir))

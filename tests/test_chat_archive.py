@@ -24,6 +24,7 @@ CASES = [
     ("read_catalog", archive.read_catalog, archive.READ_CATALOG_SQL),
     ("latest_article_versions", archive.latest_article_versions, archive.LATEST_ARTICLE_VERSIONS_SQL),
     ("upsert_articles", archive.upsert_articles, archive.UPSERT_ARTICLES_SQL),
+    ("encoding_backlog", archive.encoding_backlog, archive.ENCODING_BACKLOG_SQL),
     ("landing_change_types", archive.landing_change_types, archive.LANDING_CHANGE_TYPES_SQL),
     ("landing_duplicate_lines", archive.landing_duplicate_lines, archive.LANDING_DUPLICATE_LINES_SQL),
 ]
