@@ -1,10 +1,11 @@
 """Line dedup: lines that repeat across the corpus, and lines a few edits away from them.
 
-An edit-distance join by segments. A repeated line is cut into one more segment
-than the edits allowed, so a line within that distance holds at least one
-segment unchanged, near its old place. Lines probe an index of segments with
-the substrings that may match, by length and place, and what meets there is
-verified with an edit distance over a narrow band of bit vectors.
+An edit-distance join by segments. Every line is cut into one more segment than
+the edits allowed, so a line within that distance holds at least one segment
+unchanged, near its old place. Hashes of segments and of the substrings that may
+match them, by length and place, are counted first; only those that two lines
+share are joined, and the lines that meet there are verified with an edit
+distance over a narrow band of bit vectors.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,17 +30,25 @@ MAX_EDITS = 2
 
 def line_spans(data: np.ndarray, offsets: np.ndarray, min_bytes: int) -> tuple[np.ndarray, ...]:
     """Start, end, text and 0-based number of every line long enough, without surrounding white space."""
-    starts, ends, first = bw.word_spans(data, offsets, bw.NOT_SPACE)
-    breaks = np.concatenate([[0], np.cumsum(data == 10)])
-    row = bw.rows_of(first)
-    number = breaks[starts] - breaks[offsets[:-1]][row]
-    new = np.ones(len(starts), bool)
-    new[1:] = (number[1:] != number[:-1]) | (row[1:] != row[:-1])
-    at = np.flatnonzero(new)
-    last = np.concatenate([at[1:], [len(starts)]])[:len(at)] - 1
-    a, b = starts[at], ends[last]
-    long = b - a >= min_bytes
-    return a[long], b[long], row[at][long], number[at][long]
+    breaks = np.flatnonzero(data == 10)
+    first = np.searchsorted(breaks, offsets)
+    count = np.diff(first) + 1
+    row = np.repeat(np.arange(len(count)), count)
+    head = first[:-1] + np.arange(len(count))
+    start, end = np.empty(len(row), np.int64), np.empty(len(row), np.int64)
+    inner = np.ones(len(row), bool)
+    inner[head] = False
+    start[head], start[inner] = offsets[:-1], breaks + 1
+    inner[:] = True
+    inner[head + count - 1] = False
+    end[head + count - 1], end[inner] = offsets[1:], breaks
+    solid = np.flatnonzero(bw.NOT_SPACE[data])
+    a, b = np.searchsorted(solid, start), np.searchsorted(solid, end)
+    at = np.flatnonzero(b > a)
+    start, end = solid[a[at]], solid[b[at] - 1] + 1
+    long = end - start >= min_bytes
+    at = at[long]
+    return start[long], end[long], row[at], at - head[row[at]]
 
 
 def within_edits(a: bytes, b: bytes, most: int) -> bool:
@@ -90,106 +100,123 @@ def _byte_runs(data: np.ndarray) -> bw.WordRuns:
     return bw.WordRuns(data.astype(np.uint64) + np.uint64(1))
 
 
-def _index_keys(lines: DataFrame, edits: int) -> DataFrame:
-    """``key, line`` for every segment of each line of ``line, body``."""
-    def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for lo, hi, data, offsets in bw.text_slices(batch.column(1)):
-                sums, length = _byte_runs(data), np.diff(offsets)
-                for i, (place, size) in enumerate(_segments(length, edits)):
-                    key = _keys(sums, offsets[:-1] + place, size, length, i)
-                    yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), batch.column(0).slice(lo, hi - lo)],
-                                                     names=["key", "line"])
-
-    return lines.select("line", "body").mapInArrow(kernel, "key bigint, line bigint")
+def _probes(sums: bw.WordRuns, start: np.ndarray, end: np.ndarray, edits: int) -> Iterator[tuple[bool, np.ndarray, np.ndarray]]:
+    """Substrings of each line that could be a segment of a line within ``edits`` that is not shorter.
 
-
-def _probes(sums: bw.WordRuns, start: np.ndarray, end: np.ndarray, edits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Substrings of each line that could be a segment of a line within ``edits``: which line, and the key."""
+    Yields whether they are the line's own segments, which lines, and the keys.
+    """
     length = end - start
-    for shift in range(-edits, edits + 1):
+    for shift in range(-edits, 1):
         other = length - shift
         for i, (place, size) in enumerate(_segments(other, edits)):
             low = max(-i, shift - (edits - i))
             high = min(i, shift + (edits - i))
             for move in range(low, high + 1):
                 fits = np.flatnonzero((place + move >= 0) & (place + move + size <= length))
-                yield fits, _keys(sums, start[fits] + place[fits] + move, size[fits], other[fits], i)
+                yield shift == move == 0, fits, _keys(sums, start[fits] + place[fits] + move, size[fits], other[fits], i)
 
 
-def repeated_lines(docs: DataFrame, min_bytes: int, edits: int) -> tuple[DataFrame, DataFrame]:
-    """All line occurrences, and for each line to remove somewhere, where its earliest copy stands."""
-    kind = docs.schema["doc_id"].dataType.simpleString()
+def _parities(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each line, bits that tell which bytes, and which pairs of neighbouring bytes, stand in it an odd number of times.
 
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for lo, _, data, offsets in bw.text_slices(batch.column(1)):
-                start, end, row, number = line_spans(data, offsets, min_bytes)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(bw.span_hashes(data, start, end).view(np.int64)),
-                     batch.column(0).take(pa.array(lo + row)), pa.array(number)], names=["line", "doc_id", "number"])
+    One edit changes at most two bits of the first and four of the second.
+    """
+    one, low = np.uint64(1), np.uint64(63)
+    byte = data.astype(np.uint64)
+    pair = bw.mix(byte[:-1] * np.uint64(256) + byte[1:])
+    odd = [np.concatenate([np.zeros(1, np.uint64), np.bitwise_xor.accumulate(one << (x & low))]) for x in (byte, pair)]
+    return odd[0][end] ^ odd[0][start], odd[1][end - 1] ^ odd[1][start]
 
-    seen = stored(docs.mapInArrow(places, f"line bigint, doc_id {kind}, number bigint"))
-    repeats = stored(seen.groupBy("line").agg(F.min(F.struct("doc_id", "number")).alias("first"), F.count("*").alias("n"))
-                     .where("n > 1").select("line", "first"))
+
+def _line_keys(docs: DataFrame, min_bytes: int, edits: int, shared: Broadcast | None = None) -> DataFrame:
+    """``key, line, own, bytes, pairs`` for the segments (``own``) and probes of every line, with its parities.
+
+    With a sieve ``shared``, only keys that it may hold.
+    """
+    def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, data, offsets in bw.text_slices(batch.column(1)):
+                start, end, _, _ = line_spans(data, offsets, min_bytes)
+                line, at = np.unique(bw.span_hashes(data, start, end), return_index=True)
+                if not len(line):
+                    continue
+                odd = _parities(data, start[at], end[at])
+                for own, fits, key in _probes(_byte_runs(data), start[at], end[at], edits):
+                    if shared is not None:
+                        hit = may_hold(shared.value, key)
+                        fits, key = fits[hit], key[hit]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(key.view(np.int64)), pa.array(line[fits].view(np.int64)), pa.array(np.full(len(key), own)),
+                         *(pa.array(x[fits].view(np.int64)) for x in odd)], names=["key", "line", "own", "bytes", "pairs"])
+
+    return docs.mapInArrow(kernel, "key bigint, line bigint, own boolean, bytes bigint, pairs bigint")
+
+
+def near_lines(docs: DataFrame, firsts: DataFrame, min_bytes: int, edits: int) -> DataFrame:
+    """``line, first`` for each line and every other line within ``edits`` of it: where that one first stands."""
     context = docs.sparkSession.sparkContext
-    known = context.broadcast(key_sieve(repeats, "line"))
+    shared = (_line_keys(docs, min_bytes, edits).groupBy("key")
+              .agg(F.min("line").alias("a"), F.max("line").alias("b"), F.max("own").alias("own")).where("own and a != b"))
+    keys = stored(_line_keys(docs, min_bytes, edits, context.broadcast(key_sieve(shared, "key"))).distinct())
+    segments = keys.where("own").selectExpr("key", "line as other", "bytes as other_bytes", "pairs as other_pairs")
+    met = stored(keys.join(segments, "key").where("line < other or not own and line != other")
+                 .where(f"bit_count(bytes ^ other_bytes) <= {2 * edits} and bit_count(pairs ^ other_pairs) <= {4 * edits}")
+                 .select(F.least("line", "other").alias("line"), F.greatest("line", "other").alias("other")).distinct())
+    wanted = context.broadcast(key_sieve(met.select(F.explode(F.array("line", "other")).alias("line")), "line"))
 
     def bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, data, offsets in bw.text_slices(batch.column(1)):
                 start, end, _, _ = line_spans(data, offsets, min_bytes)
                 line, at = np.unique(bw.span_hashes(data, start, end), return_index=True)
-                held = may_hold(known.value, line)
+                held = may_hold(wanted.value, line)
                 text = [data[a:b].tobytes() for a, b in zip(start[at[held]], end[at[held]])]
                 yield pa.RecordBatch.from_arrays([pa.array(line[held].view(np.int64)), pa.array(text, pa.binary())],
                                                  names=["line", "body"])
 
-    texts = docs.mapInArrow(bodies, "line bigint, body binary").groupBy("line").agg(F.first("body").alias("body"))
-    index = stored(repeats.join(texts, "line"))
-    segments = stored(_index_keys(index.select("line", F.col("body").cast("string")), edits))
-    held_keys = context.broadcast(key_sieve(segments, "key"))
+    texts = stored(docs.mapInArrow(bodies, "line bigint, body binary").groupBy("line").agg(F.first("body").alias("body"))
+                   .join(firsts.select("line", "first"), "line"))
 
-    def probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, data, offsets in bw.text_slices(batch.column(1)):
-                start, end, _, _ = line_spans(data, offsets, min_bytes)
-                line, at = np.unique(bw.span_hashes(data, start, end), return_index=True)
-                start, end, sums = start[at], end[at], _byte_runs(data)
-                which, keys = [], []
-                for fits, key in _probes(sums, start, end, edits):
-                    hit = may_hold(held_keys.value, key)
-                    which.append(fits[hit])
-                    keys.append(key[hit])
-                which, keys = np.concatenate(which), np.concatenate(keys)
-                text = pa.array([data[a:b].tobytes() for a, b in zip(start[which], end[which])], pa.binary())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys.view(np.int64)), pa.array(line[which].view(np.int64)), text],
-                    names=["key", "probe", "text"])
+            near = [within_edits(a.as_py(), b.as_py(), edits) for a, b in zip(batch.column("body"), batch.column("other_body"))]
+            yield batch.select(["line", "first", "other", "other_first"]).filter(pa.array(near, pa.bool_()))
 
-    met = (docs.mapInArrow(probes, "key bigint, probe bigint, text binary").join(segments, "key")
-           .where("probe != line").groupBy("probe", "line").agg(F.first("text").alias("text")))
+    others = texts.select(F.col("line").alias("other"), F.col("first").alias("other_first"), F.col("body").alias("other_body"))
+    first = texts.schema["first"].dataType.simpleString()
+    return (met.join(texts, "line").join(others, "other")
+            .mapInArrow(verify, f"line bigint, first {first}, other bigint, other_first {first}")
+            .select(F.inline(F.array(F.struct("line", F.col("other_first").alias("first")),
+                                     F.struct(F.col("other").alias("line"), "first")))))
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def repeated_lines(docs: DataFrame, min_bytes: int, edits: int) -> tuple[DataFrame, DataFrame]:
+    """All line occurrences, and for each line to remove somewhere, where its earliest copy stands."""
+    kind = docs.schema["doc_id"].dataType.simpleString()
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            near = [within_edits(a.as_py(), b.as_py(), edits) for a, b in zip(batch.column("text"), batch.column("body"))]
-            yield batch.select(["probe", "first"]).filter(pa.array(near, pa.bool_()))
-
-    pairs = met.join(index, "line").select("probe", "first", "text", "body")
-    first = index.schema["first"].dataType.simpleString()
-    near = pairs.mapInArrow(verify, f"probe bigint, first {first}")
-    earliest = (near.union(repeats.select("line", "first")).groupBy("probe").agg(F.min("first").alias("first"))
-                .withColumnRenamed("probe", "line"))
+            for lo, _, data, offsets in bw.text_slices(batch.column(1)):
+                start, end, row, number = line_spans(data, offsets, min_bytes)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(bw.span_hashes(data, start, end).view(np.int64)),
+                     batch.column(0).take(pa.array(lo + row)), pa.array(number)], names=["line", "doc_id", "number"])
+
+    seen = stored(docs.mapInArrow(places, f"line bigint, doc_id {kind}, number bigint"))
+    firsts = stored(seen.groupBy("line").agg(F.min(F.struct("doc_id", "number")).alias("first"), F.count("*").alias("n")))
+    # Stored, so that the join with all occurrences can split a very common line.
+    earliest = stored(near_lines(docs, firsts, min_bytes, edits).union(firsts.where("n > 1").select("line", "first"))
+                      .groupBy("line").agg(F.min("first").alias("first")))
     return seen, earliest
 
 
 def remove_repeated_lines(docs: DataFrame, min_bytes: int = MIN_BYTES, edits: int = MAX_EDITS) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``, and ``n_removed`` lines counted.
 
-    A line goes if a line that occurs at least twice in the corpus equals it, or
-    differs from it in at most ``edits`` bytes, and first stands earlier (by
-    ``doc_id``, then line). So the first copy always stays. Surrounding white
-    space does not count; lines shorter than ``min_bytes`` stay. Every document
+    A line goes if an earlier line of the corpus (by ``doc_id``, then line)
+    equals it, or differs from it in at most ``edits`` bytes. So the first copy
+    always stays. Surrounding white space does not count; lines shorter than
+    ``min_bytes`` stay. Every document
     stays, be it with an empty text; NULL texts stay NULL, and rows without an
     id are neither changed nor counted. Rows that share an id should be equal.
     """

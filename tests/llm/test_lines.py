@@ -1,5 +1,5 @@
 import random
-from collections import Counter, defaultdict
+from collections import defaultdict
 
 from hypothesis import given
 from hypothesis import strategies as st
@@ -31,10 +31,10 @@ def brute(docs):
     first = {}
     for at, x in sorted(seen):
         first.setdefault(x, at)
-    repeats = [x for x, n in Counter(x for _, x in seen).items() if n > 1]
     gone = defaultdict(set)
     for at, x in seen:
-        if any(first[r] < at and distance(r, x) <= 2 for r in repeats):
+        if first[x] < at or len(x) >= 20 and any(
+                at > f and len(r) >= 20 and abs(len(r) - len(x)) <= 2 and distance(r, x) <= 2 for r, f in first.items()):
             gone[at[0]].add(at[1])
     return {i: t and "\n".join(x for k, x in enumerate(t.split("\n")) if k not in gone[i]) for i, t in docs}
 
@@ -66,3 +66,11 @@ def test_rows_without_id_and_empty_table(spark):
     df = spark.createDataFrame([(None, "the same long line of text"), (1, "the same long line of text")], "doc_id long, text string")
     assert {r.n_removed for r in lines.remove_repeated_lines(df).collect()} == {0}
     assert lines.remove_repeated_lines(df.limit(0)).collect() == []
+
+
+def test_lines_that_differ_in_every_copy(spark):
+    # Made-up boilerplate: its number changes each time, so no line of it occurs twice.
+    docs = [(i, f"This page was read {i + 10} times today\nNo. {i}") for i in range(5)]
+    got = {r.doc_id: r.text for r in lines.remove_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert got[0] == docs[0][1]
+    assert all("times today" not in got[i] and f"No. {i}" in got[i] for i in range(1, 5))
