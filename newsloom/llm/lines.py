@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from newsloom.llm import bytewords as bw
 from newsloom.llm.frames import key_sieve, may_hold, read_text_table, stored, without
 
-#: Shorter lines (UTF-8 bytes, without surrounding white space) are headings and list items; they stay.
+#: Shorter lines (UTF-8 bytes, without surrounding white space) only match equal ones: two edits change too much of them.
 MIN_BYTES = 20
 #: Edits (inserted, deleted or changed bytes) within which a line counts as a copy.
 MAX_EDITS = 2
@@ -197,7 +197,7 @@ def repeated_lines(docs: DataFrame, min_bytes: int, edits: int) -> tuple[DataFra
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lo, _, data, offsets in bw.text_slices(batch.column(1)):
-                start, end, row, number = line_spans(data, offsets, min_bytes)
+                start, end, row, number = line_spans(data, offsets, 1)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(bw.span_hashes(data, start, end).view(np.int64)),
                      batch.column(0).take(pa.array(lo + row)), pa.array(number)], names=["line", "doc_id", "number"])
@@ -214,9 +214,9 @@ def remove_repeated_lines(docs: DataFrame, min_bytes: int = MIN_BYTES, edits: in
     """``docs`` with repeated lines taken out of ``text``, and ``n_removed`` lines counted.
 
     A line goes if an earlier line of the corpus (by ``doc_id``, then line)
-    equals it, or differs from it in at most ``edits`` bytes. So the first copy
-    always stays. Surrounding white space does not count; lines shorter than
-    ``min_bytes`` stay. Every document
+    equals it, or differs from it in at most ``edits`` bytes when both have at
+    least ``min_bytes``. So the first copy always stays. Surrounding white space
+    does not count, and blank lines stay. Every document
     stays, be it with an empty text; NULL texts stay NULL, and rows without an
     id are neither changed nor counted. Rows that share an id should be equal.
     """

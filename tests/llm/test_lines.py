@@ -27,7 +27,7 @@ def test_banded_distance(a, edits, most):
 
 def brute(docs):
     seen = [((i, k), x.encode().strip(b" \t\n\r\x0b\f")) for i, t in docs if t for k, x in enumerate(t.split("\n"))]
-    seen = [(at, x) for at, x in seen if len(x) >= 20]
+    seen = [(at, x) for at, x in seen if x]
     first = {}
     for at, x in sorted(seen):
         first.setdefault(x, at)
@@ -68,9 +68,9 @@ def test_rows_without_id_and_empty_table(spark):
     assert lines.remove_repeated_lines(df.limit(0)).collect() == []
 
 
-def test_lines_that_differ_in_every_copy(spark):
+def test_lines_that_differ_in_every_copy_and_short_lines(spark):
     # Made-up boilerplate: its number changes each time, so no line of it occurs twice.
-    docs = [(i, f"This page was read {i + 10} times today\nNo. {i}") for i in range(5)]
+    docs = [(i, f"This page was read {i + 10} times today\nMore.\nNo. {i}") for i in range(5)]
     got = {r.doc_id: r.text for r in lines.remove_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
     assert got[0] == docs[0][1]
-    assert all("times today" not in got[i] and f"No. {i}" in got[i] for i in range(1, 5))
+    assert all("times today" not in got[i] and "More." not in got[i] and f"No. {i}" in got[i] for i in range(1, 5))
