@@ -1,15 +1,17 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host are made by one template. Each page becomes a small tree of
-element labels; simple tree matching aligns it with the tree of the host's
-first page. Where aligned nodes read the same on all pages they are template,
-where they differ they are slots; the element that holds the varying text is
-the host's wrapper, and pages are read through it. Menus, forms, adverts and
+Pages of one host are made by a few templates. Each page becomes a small tree of
+element labels, and pages whose containers nest alike form a group. Simple tree
+matching aligns each page with the first one of its group. Where aligned nodes
+read the same on all pages they are template, where they differ or stand on one
+page only they are slots; the element that holds the varying text is the group's
+wrapper, and its pages are read through it. Menus, forms, adverts and
 reader comments vary too, so elements with such a role never count as slots.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import json
 import re
@@ -17,6 +19,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -134,6 +137,16 @@ def skeleton(nodes: list[Node]) -> list:
     return [nodes[0].label, zlib.crc32(text.encode("utf-8", "replace")), len(text), [skeleton(g) for g in groups.values()]]
 
 
+def shape(tree: list) -> str:
+    """A hash of how the containers of a page nest, down to its article."""
+    def outline(node: list) -> list:
+        if node[0].split(".")[0] in ("article", "main"):
+            return [node[0]]
+        return [node[0], *(outline(x) for x in node[3] if x[0].split(".")[0] in _FRAMES)]
+
+    return hashlib.blake2b(json.dumps(outline(tree)).encode(), digest_size=8).hexdigest()
+
+
 def tree_match(a: list, b: list) -> tuple[int, list]:
     """Simple tree matching: the most nodes two trees can share in order, and which ones."""
     if a[0] != b[0]:
@@ -148,14 +161,25 @@ def tree_match(a: list, b: list) -> tuple[int, list]:
     return n + 1, [a, b, pairs]
 
 
-def _varying(pairs: list, path: tuple, out: Counter) -> None:
-    """Adds up, by path, the text of the second tree that differs from its aligned node."""
+def _varying(pairs: list, path: tuple, out: Counter, alike: bool) -> None:
+    """Adds up, by path, the text of the second tree that its aligned node lacks; of ``alike`` pages, that of the first too."""
+    def add(node: list, path: tuple) -> None:
+        path = (*path, node[0])
+        out[path] += node[2]
+        for x in node[3]:
+            add(x, path)
+
     a, b, below = pairs
-    path = (*path, a[0])
-    out[path] += b[2] if a[1:3] != b[1:3] else 0
+    below = [p for p in below if p]
+    here = (*path, a[0])
+    out[here] += b[2] + alike * a[2] if a[1:3] != b[1:3] else 0
+    for side, node in enumerate((a, b)):
+        met = {id(p[side]) for p in below}
+        for x in node[3]:
+            if id(x) not in met and (side or alike):
+                add(x, here)
     for p in below:
-        if p:
-            _varying(p, path, out)
+        _varying(p, here, out, alike)
 
 
 def choose_slot(varying: dict[tuple, int]) -> tuple:
@@ -196,52 +220,72 @@ def _host(url: str) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^\s*[A-Za-z][\w+.-]*://([^/?#]*)", 1))
 
 
+@F.pandas_udf(T.StringType())
+def _shape(pages: pd.Series) -> pd.Series:
+    return pages.map(lambda page: shape(skeleton([parse(page or "")])))
+
+
 def induce_wrappers(pages: DataFrame) -> DataFrame:
-    """``host, slot`` from ``host, page_id, html``: the path to the element whose text varies between pages."""
+    """``host, shape, slot`` from ``host, page_id, html``: the path to the element whose text varies between pages.
+
+    A page that is alone with its shape is aligned with one of another shape.
+    """
     spark = pages.sparkSession
     kind = pages.schema["page_id"].dataType.simpleString()
 
     def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            trees = [json.dumps(skeleton([parse(x.as_py() or "")])) for x in batch.column(2)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(trees, pa.string())],
-                                             ["host", "page_id", "tree"])
+            trees = [skeleton([parse(x.as_py() or "")]) for x in batch.column(2)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(map(shape, trees), pa.string()),
+                 pa.array(map(json.dumps, trees), pa.string())], ["host", "page_id", "shape", "tree"])
 
     # Written as tables, so that Spark knows their sizes when it plans the joins.
-    trees = write_table(pages.select("host", "page_id", "html").mapInArrow(outline, f"host string, page_id {kind}, tree string"),
+    trees = write_table(pages.select("host", "page_id", "html")
+                        .mapInArrow(outline, f"host string, page_id {kind}, shape string, tree string"),
                         output_dir(spark, "page_trees"))
-    first = write_table(trees.groupBy("host").agg(F.min(F.struct("page_id", "tree")).alias("first"))
-                        .select("host", F.col("first.tree").alias("model")), output_dir(spark, "host_trees"))
+    groups = write_table(trees.groupBy("host", "shape").agg(F.min(F.struct("page_id", "tree")).alias("first"), F.count("*").alias("n")),
+                         output_dir(spark, "page_groups"))
+    # The host's most common shape, and another one for pages of that shape.
+    rank = F.struct(-F.col("n"), "shape", "first.tree")
+    common = groups.groupBy("host").agg(F.min(rank).alias("most"), F.max(rank).alias("least"))
+    other = F.when(F.col("most.shape") == F.col("shape"), F.col("least.tree")).otherwise(F.col("most.tree"))
+    first = write_table(groups.join(common, "host").select(
+        "host", "shape", F.when(F.col("n") > 1, F.col("first.tree")).otherwise(other).alias("model"), (F.col("n") > 1).alias("alike")),
+        output_dir(spark, "host_trees"))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            votes: dict[str, Counter] = {}
-            for host, tree, model in zip(*(c.to_pylist() for c in batch.columns)):
-                _varying(tree_match(json.loads(model), json.loads(tree))[1], (), votes.setdefault(host, Counter()))
-            rows = [(h, json.dumps(p), n) for h, v in votes.items() for p, n in v.items()]
-            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in
-                                              enumerate((pa.string(), pa.string(), pa.int64()))], ["host", "path", "n"])
-
-    votes = (trees.join(first, "host").select("host", "tree", "model")
-             .mapInArrow(align, "host string, path string, n bigint").groupBy("host", "path").agg(F.sum("n").alias("n"))
-             .groupBy("host").agg(F.collect_list(F.struct("path", "n")).alias("votes")))
+            votes: dict[tuple, Counter] = {}
+            for host, form, tree, model, alike in zip(*(c.to_pylist() for c in batch.columns)):
+                _varying(tree_match(json.loads(model), json.loads(tree))[1], (), votes.setdefault((host, form), Counter()), alike)
+            rows = [(*k, json.dumps(p), n) for k, v in votes.items() for p, n in v.items()]
+            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(
+                (pa.string(), pa.string(), pa.string(), pa.int64()))], ["host", "shape", "path", "n"])
+
+    votes = (trees.join(first, ["host", "shape"]).select("host", "shape", "tree", "model", "alike")
+             .mapInArrow(align, "host string, shape string, path string, n bigint")
+             .groupBy("host", "shape", "path").agg(F.sum("n").alias("n"))
+             .groupBy("host", "shape").agg(F.collect_list(F.struct("path", "n")).alias("votes")))
 
     @F.udf("string")
     def slot(found: list) -> str:
         return json.dumps(choose_slot({tuple(json.loads(v.path)): v.n for v in found}))
 
-    return write_table(votes.select("host", slot("votes").alias("slot")), output_dir(spark, "host_wrappers"))
+    return write_table(votes.select("host", "shape", slot("votes").alias("slot")), output_dir(spark, "host_wrappers"))
 
 
 def add_main_text(pages: DataFrame) -> DataFrame:
     """``pages`` (``page_id, url, html``) with ``text``: the article, one line a block.
 
     NULL or empty pages, and pages without an article, give an empty text.
-    Pages without a readable host form one group.
+    Pages without a readable host count as one host.
     """
-    base = without(pages, ["text", "page_host", "page_slot"])
-    wrappers = induce_wrappers(base.select(_host("url").alias("host"), "page_id", "html"))
-    joined = base.join(wrappers, _host("url") == F.col("host"), "left").select(*base.columns, F.col("slot").alias("page_slot"))
+    base = without(pages, ["text", "page_host", "page_shape", "page_slot"])
+    wrappers = (induce_wrappers(base.select(_host("url").alias("host"), "page_id", "html"))
+                .select(F.col("host").alias("page_host"), F.col("shape").alias("page_shape"), F.col("slot").alias("page_slot")))
+    joined = (base.select("*", _host("url").alias("page_host"), _shape("html").alias("page_shape"))
+              .join(wrappers, ["page_host", "page_shape"], "left").select(*base.columns, "page_slot"))
     at, names = base.columns.index("html"), [*base.columns, "text"]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -31,3 +31,16 @@ def test_tree_matching_counts_shared_nodes_in_order():
     b = tree("r", tree("w"), tree("x"), tree("z"), tree("y"))
     assert wrappers.tree_match(a, a)[0] == 4 and wrappers.tree_match(a, b)[0] == 3
     assert wrappers.tree_match(a, tree("q"))[0] == 0
+
+
+def read(spark, pages):
+    rows = [(i, f"http://d.example/{i}", page) for i, page in enumerate(pages)]
+    return [r.text for r in wrappers.add_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_each_template_of_a_host_has_its_wrapper(spark):
+    # Made-up pages: a front page that shares only its date with the articles, and an article with a box of its own.
+    front = "<body><div class=date>{i} May</div><div class=teasers><p>Teaser {i}</div></body>"
+    story = "<body><div class=date>{i} May</div><div class=post><p>Story {i} is long.{x}</div></body>"
+    got = read(spark, [front.format(i=0), *(story.format(i=i, x="") for i in range(1, 5)), story.format(i=5, x="<div class=box>Box</div>")])
+    assert got == ["0 May\nTeaser 0", *(f"{i} May\nStory {i} is long." for i in range(1, 5)), "5 May\nStory 5 is long.\nBox"]
