@@ -183,16 +183,15 @@ def _varying(pairs: list, path: tuple, out: Counter, alike: bool) -> None:
 
 
 def choose_slot(varying: dict[tuple, int]) -> tuple:
-    """The path to the article: down from the root as long as one element holds nearly all varying text."""
+    """The path to the article: down from the root as long as one element holds all varying text."""
     total: Counter = Counter()
     for path, n in varying.items():
         for i in range(1, len(path) + 1):
             total[path[:i]] += n
     at = ("",)
     while total[at] and at[-1].split(".")[0] not in ("article", "main"):
-        below = [p for p in total if len(p) == len(at) + 1 and p[:-1] == at and p[-1].split(".")[0] in _FRAMES]
-        best = max(below, key=lambda p: (total[p], p), default=None)
-        if best is None or total[best] < 0.9 * total[at]:
+        best = next((p for p in total if len(p) == len(at) + 1 and p[:-1] == at and total[p] == total[at]), None)
+        if best is None or best[-1].split(".")[0] not in _FRAMES:
             break
         at = best
     return at if total[at] else ()

@@ -44,3 +44,9 @@ def test_each_template_of_a_host_has_its_wrapper(spark):
     story = "<body><div class=date>{i} May</div><div class=post><p>Story {i} is long.{x}</div></body>"
     got = read(spark, [front.format(i=0), *(story.format(i=i, x="") for i in range(1, 5)), story.format(i=5, x="<div class=box>Box</div>")])
     assert got == ["0 May\nTeaser 0", *(f"{i} May\nStory {i} is long." for i in range(1, 5)), "5 May\nStory 5 is long.\nBox"]
+
+
+def test_headline_beside_a_long_body_is_kept(spark):
+    page = "<body><div class=top>Daily News</div><div class=post><h1>Head {i}</h1><div class=body><p>{text}</div></div></body>"
+    texts = [f"Body {i} " + "goes on " * 40 + "." for i in range(4)]
+    assert read(spark, [page.format(i=i, text=t) for i, t in enumerate(texts)]) == [f"Head {i}\n{t}" for i, t in enumerate(texts)]
