@@ -1,9 +1,9 @@
-"""Document fingerprints: every shingle hash below a fixed fraction of the hash range.
+"""Document fingerprints: the hashes of all shingles, or of those below a fixed fraction of the hash range.
 
 The threshold does not depend on the text, so a fingerprint grows with its
 document, the union of two fingerprints is the fingerprint of both texts, and
-the overlap of a short document with a very long one is still estimated from
-comparable samples.
+the overlap of a short document with a very long one is taken from comparable
+samples. Short texts have few shingles, so by default none is left out.
 """
 
 from __future__ import annotations
@@ -22,7 +22,9 @@ from newsloom.llm.frames import read_text_table
 
 SHINGLE = 5
 #: One shingle hash in so many is kept.
-SCALE = 8
+SCALE = 1
+#: Rows whose fingerprints are held at once.
+_ROWS = 500
 
 
 def fingerprints(texts: pa.Array, shingle: int = SHINGLE, scale: int = SCALE) -> list[np.ndarray]:
@@ -43,7 +45,7 @@ def fingerprints(texts: pa.Array, shingle: int = SHINGLE, scale: int = SCALE) ->
         row = bw.rows_of(first)
         at = at[at + width[row] <= first[1:][row]]
         row, hashes = row[at], runs.at(at, width[row[at]])
-        small = hashes < np.uint64((1 << 64) // scale)
+        small = hashes <= np.uint64((1 << 64) // scale - 1)
         kept = np.bincount(row[small], minlength=len(words))
         for i in np.flatnonzero((kept == 0) & (words > 0)):
             own = np.arange(*np.searchsorted(row, [i, i + 1]))
@@ -61,12 +63,12 @@ def fingerprints(texts: pa.Array, shingle: int = SHINGLE, scale: int = SCALE) ->
 def merge(a: np.ndarray, b: np.ndarray, scale: int = SCALE) -> np.ndarray:
     """The fingerprint of both texts' shingles together."""
     both = np.union1d(a, b)
-    small = both[both < np.uint64((1 << 64) // scale)]
+    small = both[both <= np.uint64((1 << 64) // scale - 1)]
     return small if len(small) else both[:1]
 
 
 def containment(a: np.ndarray, b: np.ndarray) -> float:
-    """Estimated share of the shingles of the smaller text that the other one holds; 1 for two empty texts."""
+    """Share of the shingles of the smaller text that the other one holds, estimated if some are left out; 1 for two empty texts."""
     if not len(a) or not len(b):
         return float(len(a) == len(b))
     return len(np.intersect1d(a, b, assume_unique=True)) / min(len(a), len(b))
@@ -119,7 +121,7 @@ def compare_with_edits(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
 
     def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None
-        for batch in batches:
+        for batch in (b.slice(i, _ROWS) for b in batches for i in range(0, len(b), _ROWS)):
             # A range can end with a batch: its last row waits for the next one.
             table = pa.Table.from_batches([batch] if last is None else [last, batch]).combine_chunks()
             texts, extra = table["text"].to_pylist(), table["extra"].to_pylist()

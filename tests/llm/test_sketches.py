@@ -36,10 +36,24 @@ def test_estimates_and_merging():
     assert sketches.containment(a, b) == 1 and sketches.containment(b, c) == 0
     assert abs(sketches.containment(b, d) - 1 / 3) < 0.1
     assert np.array_equal(sketches.merge(b, d), whole)
-    assert abs(len(a) / 39_996 - 1 / 8) < 0.01
+    assert len(a) == 39_996
+    sparse, few, more = sketches.fingerprints(pa.array([long, part, both]), scale=8)
+    assert abs(len(sparse) / 39_996 - 1 / 8) < 0.01 and sketches.containment(sparse, few) == 1
+    assert np.array_equal(sketches.merge(few, more, scale=8), sketches.fingerprints(pa.array([" ".join(words[9_000:12_000])]), scale=8)[0])
     assert sketches.containment(*sketches.fingerprints(pa.array(["", None]))) == 1
 
 
+def test_short_texts_are_compared_exactly():
+    rng = random.Random(3)
+    for n in range(10, 40):
+        own = [str(rng.random()) for _ in range(n)]
+        edited = own[:n - n // 3] + [str(rng.random()) for _ in range(n // 3)]
+        around = [str(rng.random()) for _ in range(300)]
+        a, b, c = sketches.fingerprints(pa.array([" ".join(x) for x in (own, edited, around + own + around)]))
+        x, y = ({tuple(t[i:i + 5]) for i in range(n - 4)} for t in (own, edited))
+        assert sketches.containment(a, b) == len(x & y) / len(x) and sketches.containment(a, c) == 1
+
+
 def test_one_row_and_none(spark):
     df = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
     assert sketches.compare_with_edits(df).first().near_next == 1
