@@ -46,13 +46,13 @@ class Encoder:
         self._special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
         self._reach = max(map(len, special), default=0)
 
-    def encode(self, texts: list[str]) -> Iterator[list[int]]:
+    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """Token ids of each text."""
         start = size = 0
         for i, text in enumerate([*texts, None]):
             if text is None or size > CALL:
                 for e in self.tokenizer.encode_batch_fast(texts[start:i], add_special_tokens=False):
-                    yield e.ids
+                    yield np.array(e.ids, np.int32)
                 start, size = i, 0
             size += len(text or "")
 
@@ -67,8 +67,8 @@ class Encoder:
         low = max(0, at - self._reach)
         return any(low + m.start() < at < low + m.end() for m in self._special.finditer(text[low:at + self._reach]))
 
-    def pieces(self, text: str, size: int = PIECE) -> Iterator[tuple[str, bool]]:
-        """Cuts ``text``; yields each piece and whether it continues an unsplit run of the piece before.
+    def pieces(self, text: str, size: int = PIECE) -> Iterator[tuple[str, bool, bool]]:
+        """Cuts ``text``; yields each piece and whether the cuts before and after it lie in an unsplit run.
 
         A piece grows beyond ``size`` only while no place near its end can be judged.
         """
@@ -78,25 +78,26 @@ class Encoder:
             for m in regex.finditer(_SPLIT_HERE, text, pos=low, endpos=min(len(text), end + 1)):
                 at = m.start()
                 if at < end and len(self._splits(text[at - 1:at + 1])) == 2 and not self._in_special(text, at):
-                    yield text[start:at], joined
+                    yield text[start:at], joined, False
                     start, joined = at, False
                     break
             else:
                 # Six characters that the tokenizer keeps together lie within one run.
                 if end - start > 3 and len(self._splits(text[end - 3:end + 3])) == 1 and not self._in_special(text, end):
-                    yield text[start:end], joined
+                    yield text[start:end], joined, True
                     start, joined = end, True
                 else:
                     end += 1
                     continue
             end = start + size
-        yield text[start:], joined
+        yield text[start:], joined, False
 
-    def edges(self, text: str) -> tuple[int, int]:
-        """How many tokens belong to the first and to the last unsplit run of a piece."""
-        parts = self._special.split(text)
-        first, last = self._splits(parts[0])[:1], self._splits(parts[-1])[-1:]
-        return tuple(len(self.tokenizer.model.tokenize(run[0])) if run else 0 for run in (first, last))
+    def piece(self, text: str, ids: np.ndarray, joined: bool, goes_on: bool) -> "Piece":
+        """The tokens of a piece, with the number of them in its first and last run where a cut lies in that run."""
+        parts = self._special.split(text) if joined or goes_on else []
+        head = self._splits(parts[0])[0] if joined else ""
+        tail = self._splits(parts[-1])[-1] if goes_on else ""
+        return Piece(ids, joined, *(len(self.tokenizer.model.tokenize(run)) for run in (head, tail)))
 
     def _encode_anew(self, ids: np.ndarray) -> np.ndarray:
         run = "".join(self.tokenizer.id_to_token(int(i)) for i in ids)
@@ -128,7 +129,7 @@ class Encoder:
 
 
 class Piece:
-    """Tokens of a piece of text, with the lengths of its first and last unsplit run."""
+    """Tokens of a piece of text; ``head`` and ``tail`` count those of a first and last run that a cut divides."""
 
     def __init__(self, ids: np.ndarray, joined: bool, head: int, tail: int):
         self.ids, self.joined, self.head, self.tail = ids, joined, head, tail
@@ -151,9 +152,9 @@ def load_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
         return spark.sparkContext.broadcast(f.read())
 
 
-def _ids_array(ids: list) -> pa.Array:
+def _ids_array(ids: list[np.ndarray]) -> pa.Array:
     ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-    flat = np.concatenate([np.asarray(x, np.int32) for x in ids]) if ids else np.zeros(0, np.int32)
+    flat = np.concatenate(ids) if ids else np.zeros(0, np.int32)
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
 
 
@@ -165,19 +166,19 @@ def _encode_long(docs: DataFrame, text: str, tokenizer: Broadcast, size: int) ->
         encoder = _encoder(tokenizer.value)
         for batch in batches:
             for row, value in zip(batch.column(0), batch.column(1)):
-                for i, (piece, joined) in enumerate(encoder.pieces(value.as_py(), size)):
-                    yield pa.RecordBatch.from_arrays([pa.array([row.as_py()]), pa.array([i], pa.int32()),
-                                                      pa.array([joined]), pa.array([piece])],
-                                                     names=["row", "piece", "joined", "text"])
+                for i, (piece, joined, goes_on) in enumerate(encoder.pieces(value.as_py(), size)):
+                    yield pa.RecordBatch.from_arrays([pa.array([row.as_py()]), pa.array([i], pa.int32()), pa.array([joined]),
+                                                      pa.array([goes_on]), pa.array([piece])],
+                                                     names=["row", "piece", "joined", "goes_on", "text"])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer.value)
         for batch in batches:
-            texts = batch.column(3).to_pylist()
-            edges = np.array([encoder.edges(t) for t in texts], np.int32).reshape(-1, 2)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(edges[:, 0]), pa.array(edges[:, 1]),
-                                              _ids_array(list(encoder.encode(texts)))],
-                                             names=["row", "piece", "joined", "head", "tail", "ids"])
+            texts = batch.column(4).to_pylist()
+            done = [encoder.piece(*p) for p in zip(texts, encoder.encode(texts), *(batch.column(i).to_pylist() for i in (2, 3)))]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:3], *(pa.array([getattr(p, edge) for p in done], pa.int32()) for edge in ("head", "tail")),
+                 _ids_array([p.ids for p in done])], names=["row", "piece", "joined", "head", "tail", "ids"])
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer.value)
@@ -189,7 +190,7 @@ def _encode_long(docs: DataFrame, text: str, tokenizer: Broadcast, size: int) ->
                 yield pa.RecordBatch.from_arrays([pa.array([row.as_py()], pa.int64()), _ids_array([whole])],
                                                  names=["row", "token_ids"])
 
-    ids = (rows.select("row", f"doc.{text}").mapInArrow(cut, "row bigint, piece int, joined boolean, text string")
+    ids = (rows.select("row", f"doc.{text}").mapInArrow(cut, "row bigint, piece int, joined boolean, goes_on boolean, text string")
            .repartition("row", "piece")
            .mapInArrow(encode, "row bigint, piece int, joined boolean, head int, tail int, ids array<int>")
            .groupBy("row").agg(F.sort_array(F.collect_list(F.struct("piece", "joined", "head", "tail", "ids"))).alias("p"))

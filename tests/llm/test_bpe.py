@@ -1,6 +1,5 @@
 import os
 
-import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -16,9 +15,8 @@ def definition():
 
 def in_pieces(encoder, text, size):
     pieces = list(encoder.pieces(text, size))
-    assert "".join(p for p, _ in pieces) == text
-    parts = [bpe.Piece(np.array(ids, np.int32), joined, *encoder.edges(p))
-             for (p, joined), ids in zip(pieces, encoder.encode([p for p, _ in pieces]))]
+    assert "".join(p for p, _, _ in pieces) == text
+    parts = [encoder.piece(p, ids, *cuts) for (p, *cuts), ids in zip(pieces, encoder.encode([p for p, _, _ in pieces]))]
     return encoder.join_all(parts).tolist()
 
 
