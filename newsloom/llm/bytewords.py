@@ -45,7 +45,7 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h
 
 
-def text_slices(column: pa.Array, max_bytes: int = 2 << 20) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def text_slices(column: pa.Array, max_bytes: int = 1 << 19) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cuts a string column into runs of rows of at most ``max_bytes`` (or one row).
 
     Yields ``(first row, end row, bytes, offsets)``; NULL counts as empty. The

@@ -3,9 +3,10 @@
 An edit-distance join by segments. Every line is cut into one more segment than
 the edits allowed, so a line within that distance holds at least one segment
 unchanged, near its old place. Hashes of segments and of the substrings that may
-match them, by length and place, are counted first; only those that two lines
-share are joined, and the lines that meet there are verified with an edit
-distance over a narrow band of bit vectors.
+match them, by length and place, are counted first; lines meet at those that two of
+them share. A line goes as soon as one earlier line is near it, so the lines of a
+hash are tried from the earliest on, and each gets at most one candidate there. It is
+verified with an edit distance over a narrow band of bit vectors.
 """
 
 from __future__ import annotations
@@ -128,18 +129,33 @@ def _parities(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.
     return odd[0][end] ^ odd[0][start], odd[1][end - 1] ^ odd[1][start]
 
 
+def _distinct(lines: np.ndarray, seen: np.ndarray) -> np.ndarray:
+    """Places of the first copy of each line that is not among ``seen``."""
+    line, at = np.unique(lines, return_index=True)
+    return at[~np.isin(line, seen)]
+
+
 def _line_keys(docs: DataFrame, min_bytes: int, edits: int, shared: Broadcast | None = None) -> DataFrame:
-    """``key, line, own, bytes, pairs`` for the segments (``own``) and probes of every line, with its parities.
+    """``key, line, own, bytes, pairs, first`` for the segments (``own``) and probes of every line.
 
-    With a sieve ``shared``, only keys that it may hold.
+    ``bytes`` and ``pairs`` are the line's parities, ``first`` tells where it first
+    stands in the batch. With a sieve ``shared``, only keys that it may hold.
     """
+    kind = docs.schema["doc_id"].dataType.simpleString()
+
     def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, data, offsets in bw.text_slices(batch.column(1)):
-                start, end, _, _ = line_spans(data, offsets, min_bytes)
-                line, at = np.unique(bw.span_hashes(data, start, end), return_index=True)
-                if not len(line):
+            # In order of doc_id, so that the first copy met is the earliest of the batch.
+            batch = batch.sort_by(batch.schema.names[0])
+            seen = np.zeros(0, np.uint64)
+            for lo, _, data, offsets in bw.text_slices(batch.column(1)):
+                start, end, row, number = line_spans(data, offsets, min_bytes)
+                line = bw.span_hashes(data, start, end)
+                at = _distinct(line, seen)
+                if not len(at):
                     continue
+                line, doc, number = line[at], batch.column(0).take(pa.array(lo + row[at])), number[at]
+                seen = np.concatenate([seen, line])
                 odd = _parities(data, start[at], end[at])
                 for own, fits, key in _probes(_byte_runs(data), start[at], end[at], edits):
                     if shared is not None:
@@ -147,47 +163,109 @@ def _line_keys(docs: DataFrame, min_bytes: int, edits: int, shared: Broadcast |
                         fits, key = fits[hit], key[hit]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(key.view(np.int64)), pa.array(line[fits].view(np.int64)), pa.array(np.full(len(key), own)),
-                         *(pa.array(x[fits].view(np.int64)) for x in odd)], names=["key", "line", "own", "bytes", "pairs"])
+                         *(pa.array(x[fits].view(np.int64)) for x in odd), doc.take(pa.array(fits)), pa.array(number[fits])],
+                        names=["key", "line", "own", "bytes", "pairs", "doc_id", "number"])
 
-    return docs.mapInArrow(kernel, "key bigint, line bigint, own boolean, bytes bigint, pairs bigint")
+    return docs.mapInArrow(kernel, f"key bigint, line bigint, own boolean, bytes bigint, pairs bigint, doc_id {kind}, number bigint")
 
 
-def near_lines(docs: DataFrame, firsts: DataFrame, min_bytes: int, edits: int) -> DataFrame:
-    """``line, first`` for each line and every other line within ``edits`` of it: where that one first stands."""
+def earlier_alike(key: np.ndarray, own: np.ndarray, odd: tuple[np.ndarray, np.ndarray], edits: int,
+                  every: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """For lines sorted by key and place: pairs of a line and an earlier one of its key that may be near it.
+
+    Earlier lines are tried from the first on, and a line is done at its first
+    hit, so it has at most one pair. Lines marked in ``every`` get all their pairs
+    and the others none.
+    """
+    start = np.maximum.accumulate(np.where(np.append(True, key[1:] != key[:-1]), np.arange(len(key)), 0))
+    todo = np.flatnonzero((start < np.arange(len(key))) & (True if every is None else every))
+    tried = start[todo]
+    found = []
+    while len(todo):
+        near = own[todo] | own[tried]
+        for bits, most in zip(odd, (2 * edits, 4 * edits)):
+            near &= np.bitwise_count(bits[todo] ^ bits[tried]) <= most
+        found.append((todo[near], tried[near]))
+        left = tried + 1 < todo
+        if every is None:
+            left &= ~near
+        todo, tried = todo[left], tried[left] + 1
+    return tuple(np.concatenate([f[i] for f in found]) if found else np.zeros(0, np.int64) for i in (0, 1))
+
+
+def _candidates(keys: DataFrame, edits: int, every: Broadcast | None = None) -> DataFrame:
+    """``line, other, other_first``: distinct pairs of ``earlier_alike`` over all keys."""
+    first = keys.schema["first"].dataType.simpleString()
+
+    def pairs(table: list[pa.RecordBatch]) -> pa.RecordBatch:
+        rows = pa.Table.from_batches(table).combine_chunks()
+        key, line, *odd = (rows[c].to_numpy() for c in ("key", "line", "bytes", "pairs"))
+        chosen = None if every is None else may_hold(every.value, line.view(np.uint64))
+        a, b = earlier_alike(key, rows["own"].to_numpy(), odd, edits, chosen)
+        return pa.RecordBatch.from_arrays([pa.array(line[a]), pa.array(line[b]), rows["first"].combine_chunks().take(pa.array(b))],
+                                          names=["line", "other", "other_first"])
+
+    def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            key = batch.column(0).to_numpy()
+            # Lines of the last key may go on in the next batch.
+            last = int(np.searchsorted(key, key[-1])) if len(key) else 0
+            if last or held and len(key) and held[-1].column(0)[-1].as_py() != key[0]:
+                yield pairs([*held, batch.slice(0, last)])
+                held = []
+            held.append(batch.slice(last))
+        if held:
+            yield pairs(held)
+
+    return keys.mapInArrow(kernel, f"line bigint, other bigint, other_first {first}").distinct()
+
+
+def near_lines(docs: DataFrame, min_bytes: int, edits: int) -> DataFrame:
+    """``line, first`` for each line with an earlier line within ``edits`` of it, and where such a line first stands."""
     context = docs.sparkSession.sparkContext
     shared = (_line_keys(docs, min_bytes, edits).groupBy("key")
               .agg(F.min("line").alias("a"), F.max("line").alias("b"), F.max("own").alias("own")).where("own and a != b"))
-    keys = stored(_line_keys(docs, min_bytes, edits, context.broadcast(key_sieve(shared, "key"))).distinct())
-    segments = keys.where("own").selectExpr("key", "line as other", "bytes as other_bytes", "pairs as other_pairs")
-    met = stored(keys.join(segments, "key").where("line < other or not own and line != other")
-                 .where(f"bit_count(bytes ^ other_bytes) <= {2 * edits} and bit_count(pairs ^ other_pairs) <= {4 * edits}")
-                 .select(F.least("line", "other").alias("line"), F.greatest("line", "other").alias("other")).distinct())
-    wanted = context.broadcast(key_sieve(met.select(F.explode(F.array("line", "other")).alias("line")), "line"))
+    keys = stored(_line_keys(docs, min_bytes, edits, context.broadcast(key_sieve(shared, "key"))).repartition("key")
+                  .groupBy("key", "line").agg(F.max("own").alias("own"), F.first("bytes").alias("bytes"),
+                                              F.first("pairs").alias("pairs"), F.min(F.struct("doc_id", "number")).alias("first"))
+                  .sortWithinPartitions("key", "first"))
+    once = stored(_candidates(keys, edits))
+    hits = stored(_verified(docs, once, min_bytes, edits))
+    # Where the one candidate of a line was not near after all, all others are tried.
+    open_lines = context.broadcast(key_sieve(once.select("line").distinct().join(hits, "line", "left_anti"), "line"))
+    rest = stored(_candidates(keys, edits, open_lines).join(once, ["line", "other"], "left_anti"))
+    return hits.union(_verified(docs, rest, min_bytes, edits))
+
+
+def _verified(docs: DataFrame, pairs: DataFrame, min_bytes: int, edits: int) -> DataFrame:
+    """``line, first`` of the pairs ``line, other, other_first`` whose texts are within ``edits``."""
+    context = docs.sparkSession.sparkContext
+    wanted = context.broadcast(key_sieve(pairs.select(F.explode(F.array("line", "other")).alias("line")), "line"))
 
     def bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            seen = np.zeros(0, np.uint64)
             for _, _, data, offsets in bw.text_slices(batch.column(1)):
                 start, end, _, _ = line_spans(data, offsets, min_bytes)
-                line, at = np.unique(bw.span_hashes(data, start, end), return_index=True)
-                held = may_hold(wanted.value, line)
-                text = [data[a:b].tobytes() for a, b in zip(start[at[held]], end[at[held]])]
-                yield pa.RecordBatch.from_arrays([pa.array(line[held].view(np.int64)), pa.array(text, pa.binary())],
-                                                 names=["line", "body"])
+                line = bw.span_hashes(data, start, end)
+                at = _distinct(line, seen)
+                at = at[may_hold(wanted.value, line[at])]
+                seen = np.concatenate([seen, line[at]])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(line[at].view(np.int64)), pa.array([data[a:b].tobytes() for a, b in zip(start[at], end[at])], pa.binary())],
+                    names=["line", "body"])
 
-    texts = stored(docs.mapInArrow(bodies, "line bigint, body binary").groupBy("line").agg(F.first("body").alias("body"))
-                   .join(firsts.select("line", "first"), "line"))
+    texts = stored(docs.mapInArrow(bodies, "line bigint, body binary").groupBy("line").agg(F.first("body").alias("body")))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             near = [within_edits(a.as_py(), b.as_py(), edits) for a, b in zip(batch.column("body"), batch.column("other_body"))]
-            yield batch.select(["line", "first", "other", "other_first"]).filter(pa.array(near, pa.bool_()))
+            yield batch.select(["line", "first"]).filter(pa.array(near, pa.bool_()))
 
-    others = texts.select(F.col("line").alias("other"), F.col("first").alias("other_first"), F.col("body").alias("other_body"))
-    first = texts.schema["first"].dataType.simpleString()
-    return (met.join(texts, "line").join(others, "other")
-            .mapInArrow(verify, f"line bigint, first {first}, other bigint, other_first {first}")
-            .select(F.inline(F.array(F.struct("line", F.col("other_first").alias("first")),
-                                     F.struct(F.col("other").alias("line"), "first")))))
+    others = texts.select(F.col("line").alias("other"), F.col("body").alias("other_body"))
+    return (pairs.withColumnRenamed("other_first", "first").join(texts, "line").join(others, "other")
+            .mapInArrow(verify, f"line bigint, first {pairs.schema['other_first'].dataType.simpleString()}"))
 
 
 def repeated_lines(docs: DataFrame, min_bytes: int, edits: int) -> tuple[DataFrame, DataFrame]:
@@ -205,7 +283,7 @@ def repeated_lines(docs: DataFrame, min_bytes: int, edits: int) -> tuple[DataFra
     seen = stored(docs.mapInArrow(places, f"line bigint, doc_id {kind}, number bigint"))
     firsts = stored(seen.groupBy("line").agg(F.min(F.struct("doc_id", "number")).alias("first"), F.count("*").alias("n")))
     # Stored, so that the join with all occurrences can split a very common line.
-    earliest = stored(near_lines(docs, firsts, min_bytes, edits).union(firsts.where("n > 1").select("line", "first"))
+    earliest = stored(near_lines(docs, min_bytes, edits).union(firsts.where("n > 1").select("line", "first"))
                       .groupBy("line").agg(F.min("first").alias("first")))
     return seen, earliest
 

@@ -93,7 +93,9 @@ def fit(labelled: DataFrame, label: str = "label", to_pooled: float = 0.3, ridge
 
     ``to_pooled`` is the share of the pooled covariance in each class covariance,
     ``ridge`` the share of its mean variance added to the diagonal. Rows whose
-    label is neither 0 nor 1 are ignored; both classes need at least one row.
+    label is neither 0 nor 1 are ignored. Without rows of both classes there is
+    nothing to tell apart: every text then scores the known share of class 1, or
+    0.5 if no row has a label.
     """
     size = N_FEATURES * (N_FEATURES + 1) + 1
 
@@ -117,7 +119,9 @@ def fit(labelled: DataFrame, label: str = "label", to_pooled: float = 0.3, ridge
         total[k, i] = v
     counts = total[:, 0]
     if not counts.all():
-        raise ValueError("the labelled rows must hold both classes")
+        share = counts / counts.sum() if counts.any() else np.array([0.5, 0.5])
+        return QualityModel(tuple(np.log(np.maximum(share, 1e-300))), np.zeros((2, N_FEATURES)),
+                            np.zeros((2, N_FEATURES, N_FEATURES)))
     means = total[:, 1:N_FEATURES + 1] / counts[:, None]
     own = total[:, N_FEATURES + 1:].reshape(2, N_FEATURES, N_FEATURES) / counts[:, None, None]
     own -= means[:, :, None] * means[:, None, :]

@@ -1,6 +1,7 @@
 import random
 from collections import defaultdict
 
+import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -62,6 +63,19 @@ def test_removed_lines_match_brute_force(spark):
     assert sum(r.n_removed for r in got.values()) > 3_000 and got[104].n_removed == 2_999
 
 
+def test_links_grow_with_a_family_of_similar_lines_not_with_its_square():
+    def links(n):
+        rng = np.random.default_rng(n)
+        # Counters in one sentence: any two share its segments, and about one pair in four is near.
+        texts = np.frombuffer(b"".join(b"This page was read %03d times" % i for i in rng.permutation(1000)[:n]), np.uint8)
+        start = np.arange(n) * 28
+        line, other = lines.earlier_alike(np.zeros(n, np.int64), np.ones(n, bool), lines._parities(texts, start, start + 28), 2)
+        assert (other < line).all() and len(np.unique(line)) == len(line)
+        return len(line)
+
+    assert 0 < links(1000) <= 2 * links(500) + 100
+
+
 def test_rows_without_id_and_empty_table(spark):
     df = spark.createDataFrame([(None, "the same long line of text"), (1, "the same long line of text")], "doc_id long, text string")
     assert {r.n_removed for r in lines.remove_repeated_lines(df).collect()} == {0}

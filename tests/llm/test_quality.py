@@ -39,6 +39,8 @@ def test_features_do_not_depend_on_neighbours():
     assert np.allclose(together, alone)
 
 
-def test_one_class_is_an_error(spark):
-    with pytest.raises(ValueError, match="both classes"):
-        quality.fit(quality.add_statistics(spark.createDataFrame([("a", 1)], "text string, label int")))
+@pytest.mark.parametrize("labels,share", [([1, 1], 1.0), ([0], 0.0), ([], 0.5), ([None, 7], 0.5)])
+def test_without_both_classes_all_score_the_known_share(spark, labels, share):
+    df = quality.add_statistics(spark.createDataFrame([("a", k) for k in labels], "text string, label int"))
+    texts = spark.createDataFrame([("some text",), (None,)], "text string")
+    assert [r.score for r in quality.score(texts, quality.fit(df)).collect()] == pytest.approx([share] * 2)
