@@ -136,10 +136,11 @@ def _distinct(lines: np.ndarray, seen: np.ndarray) -> np.ndarray:
 
 
 def _line_keys(docs: DataFrame, min_bytes: int, edits: int, shared: Broadcast | None = None) -> DataFrame:
-    """``key, line, own, bytes, pairs, first`` for the segments (``own``) and probes of every line.
+    """``key, line, own, bytes, pairs, doc_id, number, body`` for the segments (``own``) and probes of every line.
 
-    ``bytes`` and ``pairs`` are the line's parities, ``first`` tells where it first
-    stands in the batch. With a sieve ``shared``, only keys that it may hold.
+    ``bytes`` and ``pairs`` are the line's parities, ``doc_id`` and ``number`` tell
+    where it first stands in the batch. With a sieve ``shared``, only keys that it
+    may hold, and for each line with such a key one more row with its ``body``.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
 
@@ -157,16 +158,26 @@ def _line_keys(docs: DataFrame, min_bytes: int, edits: int, shared: Broadcast |
                 line, doc, number = line[at], batch.column(0).take(pa.array(lo + row[at])), number[at]
                 seen = np.concatenate([seen, line])
                 odd = _parities(data, start[at], end[at])
+                met = np.zeros(len(at), bool)
+
+                def rows(own: bool, fits: np.ndarray, key: np.ndarray, body: list[bytes] | None = None) -> pa.RecordBatch:
+                    return pa.RecordBatch.from_arrays(
+                        [pa.array(key.view(np.int64)), pa.array(line[fits].view(np.int64)), pa.array(np.full(len(key), own)),
+                         *(pa.array(x[fits].view(np.int64)) for x in odd), doc.take(pa.array(fits)), pa.array(number[fits]),
+                         pa.nulls(len(key), pa.binary()) if body is None else pa.array(body, pa.binary())],
+                        names=["key", "line", "own", "bytes", "pairs", "doc_id", "number", "body"])
+
                 for own, fits, key in _probes(_byte_runs(data), start[at], end[at], edits):
                     if shared is not None:
                         hit = may_hold(shared.value, key)
                         fits, key = fits[hit], key[hit]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(key.view(np.int64)), pa.array(line[fits].view(np.int64)), pa.array(np.full(len(key), own)),
-                         *(pa.array(x[fits].view(np.int64)) for x in odd), doc.take(pa.array(fits)), pa.array(number[fits])],
-                        names=["key", "line", "own", "bytes", "pairs", "doc_id", "number"])
+                        met[fits] = True
+                    yield rows(own, fits, key)
+                if met.any():
+                    held = np.flatnonzero(met)
+                    yield rows(False, held, line[held], [data[a:b].tobytes() for a, b in zip(start[at[held]], end[at[held]])])
 
-    return docs.mapInArrow(kernel, f"key bigint, line bigint, own boolean, bytes bigint, pairs bigint, doc_id {kind}, number bigint")
+    return docs.mapInArrow(kernel, f"key bigint, line bigint, own boolean, bytes bigint, pairs bigint, doc_id {kind}, number bigint, body binary")
 
 
 def earlier_alike(key: np.ndarray, own: np.ndarray, odd: tuple[np.ndarray, np.ndarray], edits: int,
@@ -226,38 +237,22 @@ def near_lines(docs: DataFrame, min_bytes: int, edits: int) -> DataFrame:
     context = docs.sparkSession.sparkContext
     shared = (_line_keys(docs, min_bytes, edits).groupBy("key")
               .agg(F.min("line").alias("a"), F.max("line").alias("b"), F.max("own").alias("own")).where("own and a != b"))
-    keys = stored(_line_keys(docs, min_bytes, edits, context.broadcast(key_sieve(shared, "key"))).repartition("key")
+    found = stored(_line_keys(docs, min_bytes, edits, context.broadcast(key_sieve(shared, "key"))))
+    texts = stored(found.where("body is not null").groupBy("line").agg(F.first("body").alias("body")))
+    keys = stored(found.where("body is null").repartition("key")
                   .groupBy("key", "line").agg(F.max("own").alias("own"), F.first("bytes").alias("bytes"),
                                               F.first("pairs").alias("pairs"), F.min(F.struct("doc_id", "number")).alias("first"))
                   .sortWithinPartitions("key", "first"))
     once = stored(_candidates(keys, edits))
-    hits = stored(_verified(docs, once, min_bytes, edits))
+    hits = stored(_verified(texts, once, edits))
     # Where the one candidate of a line was not near after all, all others are tried.
     open_lines = context.broadcast(key_sieve(once.select("line").distinct().join(hits, "line", "left_anti"), "line"))
     rest = stored(_candidates(keys, edits, open_lines).join(once, ["line", "other"], "left_anti"))
-    return hits.union(_verified(docs, rest, min_bytes, edits))
-
-
-def _verified(docs: DataFrame, pairs: DataFrame, min_bytes: int, edits: int) -> DataFrame:
-    """``line, first`` of the pairs ``line, other, other_first`` whose texts are within ``edits``."""
-    context = docs.sparkSession.sparkContext
-    wanted = context.broadcast(key_sieve(pairs.select(F.explode(F.array("line", "other")).alias("line")), "line"))
-
-    def bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            seen = np.zeros(0, np.uint64)
-            for _, _, data, offsets in bw.text_slices(batch.column(1)):
-                start, end, _, _ = line_spans(data, offsets, min_bytes)
-                line = bw.span_hashes(data, start, end)
-                at = _distinct(line, seen)
-                at = at[may_hold(wanted.value, line[at])]
-                seen = np.concatenate([seen, line[at]])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(line[at].view(np.int64)), pa.array([data[a:b].tobytes() for a, b in zip(start[at], end[at])], pa.binary())],
-                    names=["line", "body"])
+    return hits.union(_verified(texts, rest, edits))
 
-    texts = stored(docs.mapInArrow(bodies, "line bigint, body binary").groupBy("line").agg(F.first("body").alias("body")))
 
+def _verified(texts: DataFrame, pairs: DataFrame, edits: int) -> DataFrame:
+    """``line, first`` of the pairs ``line, other, other_first`` whose ``texts`` are within ``edits``."""
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             near = [within_edits(a.as_py(), b.as_py(), edits) for a, b in zip(batch.column("body"), batch.column("other_body"))]
