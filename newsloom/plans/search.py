@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.operators import embedding, graph, link_graph, similarity
+from newsloom.operators import embedding, graph, link_graph, similarity, textindex
 from newsloom.operators.versions import current_rows
 from newsloom.sources.tables import output_dir, read_table, write_table
 
@@ -196,3 +196,14 @@ def recommend_from_text(spark: SparkSession, tables_dir: str, k: int = 5) -> Dat
     known = art.join(similarity.candidate_vectors(vec, dedup=False), "article_id", "left_semi")
     docs = embedding.embed_text(current_rows(known, ("content",)), "article_id", "content")
     return similarity.attach_articles(similarity.top_similar(encoded, docs, k), art)
+
+
+def search_articles_by_text(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """The five archived articles that best match each request's text by shared words, vectors or not."""
+    requests, articles, lexicon = _tables(spark, tables_dir, "recommend_requests", "articles", "seg_lexicon")
+    index = textindex.build_index(current_rows(articles, ("title", "content")), lexicon, output_dir(spark, "text_index"))
+    hits = write_table(textindex.search_index(index, requests, lexicon, k), output_dir(spark, "text_hits"))
+    # Only the versions of articles found are compared for their current title.
+    found = articles.join(hits.select("article_id").distinct(), "article_id", "left_semi")
+    return (hits.join(current_rows(found, ("title",)), "article_id")
+            .select("request_id", "rank", "article_id", "score", "title"))
