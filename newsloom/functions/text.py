@@ -6,7 +6,7 @@ codegen and never leave the executor JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Emoji and pictograph code points deleted from content: emoticons U+1F600-1F64F,
@@ -110,8 +110,10 @@ def parse_json_strictly(col: Column | str) -> Column:
     Spark's own parser stops after the first complete value and ignores what
     follows. Here the text is parsed as the first element of an array whose
     second element is the text's hash: anything after the value breaks the array
-    or moves the hash.
+    or moves the hash. Of a key that an object repeats, the last value counts; the
+    active session is set to allow that.
     """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     c = _c(col)
     mark = F.xxhash64(c).cast("string")
     whole = F.try_parse_json(F.concat(F.lit("["), c, F.lit(',"'), mark, F.lit('"]')))

@@ -121,14 +121,14 @@ FROM k
 """
 
 
-def _cleaned_with_metrics(articles: DataFrame) -> DataFrame:
+def cleaned_with_metrics(articles: DataFrame) -> DataFrame:
     return cleaning.clean_corpus(articles, keep=["num_words", "max_word_length",
                                                  "frac_chars_non_alphanumeric", "date"])
 
 
 def corpus_summary_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five statistics of the cleaned corpus; also writes the labelled text report."""
-    summary = cleaning.corpus_summary(_cleaned_with_metrics(_articles(spark, tables_dir)))
+    summary = cleaning.corpus_summary(cleaned_with_metrics(_articles(spark, tables_dir)))
     path = output_dir(spark, "corpus_summary_report")
     written = spark.read.parquet(_write_rows(summary, path + "-rows"))
     sinks.write_summary(written, path)
@@ -161,7 +161,7 @@ def corpus_profile_charts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def profile_cleaned_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The six distributions over the rows the cleaner keeps, widths recomputed."""
-    kept = _cleaned_with_metrics(_articles(spark, tables_dir))
+    kept = cleaned_with_metrics(_articles(spark, tables_dir))
     return profile.profile_counts(kept).drop("width")
 
 
@@ -209,7 +209,7 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     lexicon = _lexicon(spark, tables_dir)
     root = output_dir(spark, "dashboard_refresh")
 
-    summary = cleaning.corpus_summary(_cleaned_with_metrics(articles))
+    summary = cleaning.corpus_summary(cleaned_with_metrics(articles))
     summary_written = spark.read.parquet(_write_rows(summary, f"{root}/summary-rows"))
     lines = sinks.write_summary(summary_written, f"{root}/summary")
 

@@ -27,3 +27,14 @@ def test_reply_frames(spark):
                                "request_id long, conv_id long, seq int, frame string, received_at timestamp")
     got = {r.request_id: r.parsed for r in parse_reply_frames(df).collect()}
     assert [got[i] for i in range(len(frames))] == list(frames.values())
+
+
+def test_of_a_repeated_key_the_last_value_counts(spark):
+    df = spark.createDataFrame([("a.jsonl", 1, '{"id": 1, "title": "old", "id": 2, "title": "new"}', AT)],
+                               "file_name string, line_no long, line string, arrived_at timestamp")
+    row = parse_lines(df).first()
+    assert (row.reason, row.article_id, row.title) == (None, 2, "new")
+    frame = '{"header": {"code": 1, "code": 0}, "payload": {"choices": {"status": 1, "status": 2, "text": [{"content": "a", "content": "b"}]}}}'
+    df = spark.createDataFrame([(1, 1, 0, frame, AT)], "request_id long, conv_id long, seq int, frame string, received_at timestamp")
+    row = parse_reply_frames(df).first()
+    assert (row.parsed, row.code, row.status, row.chunk) == (True, 0, 2, "b")
