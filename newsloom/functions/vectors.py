@@ -9,6 +9,8 @@ size check; the article side is never collected.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -111,18 +113,53 @@ def local_top_k(scores: np.ndarray, ids: np.ndarray, k: int) -> list[tuple[int,
     return out
 
 
+def _runs_summed(n_keys: int):
+    """A ``mapInArrow`` kernel: one row for each run of equal keys, with the sum of its vectors.
+
+    Rows are the keys, then the vector. A run may span batches; only its sum is held.
+    """
+    def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        open_run = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            starts = np.zeros(batch.num_rows, bool)
+            starts[0] = True
+            for column in batch.columns[:n_keys]:
+                code = column.dictionary_encode(null_encoding="encode").indices.to_numpy()
+                starts[1:] |= code[1:] != code[:-1]
+            starts = np.flatnonzero(starts)
+            vectors = batch.column(n_keys).flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+            sums, keys = np.add.reduceat(vectors, starts), batch.select(range(n_keys)).take(pa.array(starts))
+            if open_run is not None:
+                if open_run[0].to_pylist() == keys.slice(0, 1).to_pylist():
+                    sums[0] += open_run[1][0]
+                else:
+                    yield _with_vectors(*open_run, batch.schema)
+            if len(sums) > 1:
+                yield _with_vectors(keys.slice(0, len(sums) - 1), sums[:-1], batch.schema)
+            open_run = keys.slice(len(sums) - 1), sums[-1:]
+        if open_run is not None:
+            yield _with_vectors(*open_run, batch.schema)
+
+    return kernel
+
+
+def _with_vectors(keys: pa.RecordBatch, vectors: np.ndarray, schema: pa.Schema) -> pa.RecordBatch:
+    ends = pa.array(np.arange(len(vectors) + 1, dtype=np.int32) * vectors.shape[1])
+    return pa.RecordBatch.from_arrays([*keys.columns, pa.ListArray.from_arrays(ends, pa.array(vectors.ravel()))], names=schema.names)
+
+
 def vector_sum_rows(df: DataFrame, keys: list[str], vec_col: str, out_col: str = "total") -> DataFrame:
-    """Element-wise sum of an array column per key, merged with partial aggregation.
+    """Element-wise sum of an array column per key; the arrays must be of one length.
 
-    Used to merge per-batch partial sums: the input has one row per (batch,
-    key), so the exploded form is small, and ``groupBy`` pre-aggregates map-side
-    so a hot key is never gathered into one task.
+    Each task sorts its rows by key and adds up every run of equal keys, first where
+    the rows are, then once more after a shuffle by key. A key then sends one vector
+    a task, however many rows it has, and no task holds more than one sum.
     """
-    exploded = df.select(*keys, F.posexplode(vec_col).alias("i", "x"))
-    per_dim = exploded.groupBy(*keys, "i").agg(F.sum("x").alias("x"))
-    return (per_dim.groupBy(*keys)
-            .agg(F.sort_array(F.collect_list(F.struct("i", "x"))).alias("_s"))
-            .select(*keys, F.transform("_s", lambda s: s["x"]).alias(out_col)))
+    rows = df.select(*keys, F.col(vec_col).cast("array<double>").alias(out_col))
+    return (rows.sortWithinPartitions(*keys).mapInArrow(_runs_summed(len(keys)), rows.schema)
+            .repartition(*keys).sortWithinPartitions(*keys).mapInArrow(_runs_summed(len(keys)), rows.schema))
 
 
 def merge_partials(df: DataFrame, keys: list[str], vec_col: str, weight_col: str) -> DataFrame:
