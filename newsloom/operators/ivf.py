@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from newsloom.functions.vectors import DIM, MAX_BROADCAST_ROWS, cosine_block, local_top_k, matrix, slice_batches
-from newsloom.operators.similarity import PAIR_SCHEMA, _rank, request_batches
+from newsloom.operators.similarity import PAIR_SCHEMA, rank_hits, request_batches
 from newsloom.sources.tables import output_dir
 
 ZERO_CLUSTER = -1          # all-zero vectors: their cosine with anything is 0
@@ -167,7 +167,7 @@ def search(requests: DataFrame, index: DataFrame, cent: np.ndarray, radii: dict[
         first = np.zeros_like(bound, dtype=bool)
         np.put_along_axis(first, order[:, :min(probes, len(clusters))], True, axis=1)
         local1 = _scan(index, qids, q, first, clusters, k, dim)
-        top1 = _rank(local1, k).collect()
+        top1 = rank_hits(local1, k).collect()
         kth = {}
         for r in top1:
             kth.setdefault(r.request_id, []).append(r.score)
@@ -188,4 +188,4 @@ def search(requests: DataFrame, index: DataFrame, cent: np.ndarray, radii: dict[
     local = frames[0]
     for f in frames[1:]:
         local = local.unionByName(f)
-    return _rank(local, k)
+    return rank_hits(local, k)

@@ -140,7 +140,7 @@ def match_counts(requests: DataFrame, candidates: DataFrame, threshold: float =
     return partial.unionByName(zeros).groupBy("request_id").agg(F.sum("matches").cast("bigint").alias("matches"))
 
 
-def _top_k_kernel(k: int, dim: int, exclude_self: bool = False, screen_float32: bool = False):
+def _top_k_kernel(k: int, dim: int, screen_float32: bool = False):
     """Keeps the ``k`` best of each request over all batches of a task and emits them once, at the end."""
     def kernel(batches, qids, q):
         unit_q = unit_rows(q).astype(np.float32) if screen_float32 else None
@@ -161,8 +161,6 @@ def _top_k_kernel(k: int, dim: int, exclude_self: bool = False, screen_float32:
                 hits = [(j, idx, cosine_block(a[idx], q[j:j + 1])[:, 0]) for j, idx in picks]
             else:
                 s = cosine_block(a, q)
-                if exclude_self:
-                    s = np.where(aids[:, None] == qids[None, :], -np.inf, s)
                 hits = [(j, idx, s[idx, j]) for j, idx in local_top_k(s, aids, k)]
             found = (np.concatenate([np.full(len(idx), j) for j, idx, _ in hits]),
                      np.concatenate([aids[idx] for _, idx, _ in hits]), np.concatenate([sv for _, _, sv in hits]))
@@ -174,17 +172,18 @@ def _top_k_kernel(k: int, dim: int, exclude_self: bool = False, screen_float32:
 
 
 def _best_hits(at: np.ndarray, aid: np.ndarray, score: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-    """The ``k`` best hits (score desc, id asc) of each request; copies count once, self-matches (-inf) never."""
+    """The ``k`` best hits (score desc, id asc) of each request; copies count once."""
     order = np.lexsort((aid, -score, at))
     at, aid, score = at[order], aid[order], score[order]
-    keep = np.isfinite(score)
+    keep = np.ones(len(at), bool)
     keep[1:] &= (at[1:] != at[:-1]) | (aid[1:] != aid[:-1])
     at, aid, score = at[keep], aid[keep], score[keep]
     top = np.arange(len(at)) - np.searchsorted(at, at) < k
     return at[top], aid[top], score[top]
 
 
-def _rank(local: DataFrame, k: int, key: str = "request_id", other: str = "article_id") -> DataFrame:
+def rank_hits(local: DataFrame, k: int, key: str = "request_id", other: str = "article_id") -> DataFrame:
+    """The ``k`` best hits of each ``key``: ``key, rank, other, score``; copies count once, ties go to the smaller ``other``."""
     w = Window.partitionBy(key).orderBy(F.desc("score"), F.asc(other))
     return (local.dropDuplicates([key, other])
             .select(key, F.row_number().over(w).cast("int").alias("rank"), other, "score")
@@ -200,7 +199,7 @@ def top_similar(requests: DataFrame, candidates: DataFrame, k: int = 5, dim: int
     """
     local = _over_request_batches(candidates.select("article_id", "embedding"), requests,
                                   _top_k_kernel(k, dim), PAIR_SCHEMA, dim, max_rows)
-    return _rank(local, k)
+    return rank_hits(local, k)
 
 
 def approx_top_similar(requests: DataFrame, candidates: DataFrame, k: int = 5, dim: int = DIM) -> DataFrame:
@@ -211,21 +210,7 @@ def approx_top_similar(requests: DataFrame, candidates: DataFrame, k: int = 5, d
     """
     local = _over_request_batches(candidates.select("article_id", "embedding"), requests,
                                   _top_k_kernel(k, dim, screen_float32=True), PAIR_SCHEMA, dim)
-    return _rank(local, k)
-
-
-def neighbours(candidates: DataFrame, k: int = 5, dim: int = DIM) -> DataFrame:
-    """For every candidate, its ``k`` most similar other candidates.
-
-    The candidates serve as their own request batches. Scores are rounded to
-    1e-12 so that score(a, b) and score(b, a) agree exactly.
-    """
-    queries = candidates.select(F.col("article_id").alias("request_id"), "embedding")
-    local = _over_request_batches(candidates.select("article_id", "embedding"), queries,
-                                  _top_k_kernel(k, dim, exclude_self=True), PAIR_SCHEMA, dim)
-    ranked = _rank(local.withColumn("score", F.round("score", 12)), k)
-    return ranked.select(F.col("request_id").alias("article_id"), "rank",
-                         F.col("article_id").alias("neighbour_id"), "score")
+    return rank_hits(local, k)
 
 
 def attach_articles(hits: DataFrame, articles: DataFrame) -> DataFrame:

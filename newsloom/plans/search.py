@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.operators import embedding, graph, link_graph, similarity, textindex
+from newsloom.operators import embedding, graph, link_graph, neighbours, similarity, textindex
 from newsloom.operators.versions import current_rows
 from newsloom.sources.tables import output_dir, read_table, write_table
 
@@ -87,7 +87,7 @@ def approx_nearest_articles(spark: SparkSession, tables_dir: str, k: int = 5) ->
 def article_neighbours(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """Five most similar other archived articles of every archived article with a vector."""
     vec, art = _tables(spark, tables_dir, "article_vectors", "articles")
-    return similarity.neighbours(similarity.candidate_vectors(vec, art), k)
+    return neighbours.nearest_others(similarity.candidate_vectors(vec, art), k)
 
 
 def source_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
