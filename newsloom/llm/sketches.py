@@ -1,13 +1,16 @@
-"""Document fingerprints: the hashes of all shingles, or of those below a fixed fraction of the hash range.
+"""Document fingerprints: every shingle hash below a fixed fraction of the hash range.
 
 The threshold does not depend on the text, so a fingerprint grows with its
 document, the union of two fingerprints is the fingerprint of both texts, and
 the overlap of a short document with a very long one is taken from comparable
-samples. Short texts have few shingles, so by default none is left out.
+samples. Shingles are runs of a few bytes: even a text of ten words has dozens, so
+enough of them stay below the threshold. With ``n`` hashes kept, a likeness ``p``
+has a standard error of about ``sqrt(p * (1 - p) / n)``.
 """
 
 from __future__ import annotations
 
+import base64
 import hashlib
 from collections.abc import Iterator
 
@@ -20,9 +23,10 @@ from pyspark.sql import functions as F
 from newsloom.llm import bytewords as bw
 from newsloom.llm.frames import read_text_table
 
-SHINGLE = 5
-#: One shingle hash in so many is kept.
-SCALE = 1
+#: Bytes of a shingle.
+SHINGLE = 10
+#: One shingle hash in so many is kept; spelled out, they take less room than the text.
+SCALE = 6
 #: Rows whose fingerprints are held at once.
 _ROWS = 500
 
@@ -30,24 +34,21 @@ _ROWS = 500
 def fingerprints(texts: pa.Array, shingle: int = SHINGLE, scale: int = SCALE) -> list[np.ndarray]:
     """The sorted, distinct hashes kept of each text.
 
-    Words are runs of non-white-space, A-Z lower-cased; a text of fewer words
-    than a shingle is one shingle. A text with words of which no hash is small
-    enough keeps its smallest one; a text without words keeps none.
+    A-Z are lower-cased; a text shorter than a shingle is one shingle. A text of
+    which no hash is small enough keeps its smallest one; an empty one keeps none.
     """
     out = []
     for _, _, data, offsets in bw.text_slices(texts):
-        lower = bw.LOWER[data]
-        starts, ends, first = bw.word_spans(lower, offsets, bw.NOT_SPACE)
-        runs = bw.WordRuns(bw.span_hashes(lower, starts, ends))
-        words = np.diff(first)
-        width = np.minimum(words, shingle)
-        at = np.arange(len(starts))
-        row = bw.rows_of(first)
-        at = at[at + width[row] <= first[1:][row]]
-        row, hashes = row[at], runs.at(at, width[row[at]])
+        runs = bw.WordRuns(bw.LOWER[data].astype(np.uint64) + np.uint64(1))
+        size = np.diff(offsets)
+        width = np.minimum(size, shingle)
+        row = np.repeat(np.arange(len(size)), size - width + (size > 0))
+        start = np.cumsum(size - width + (size > 0)) - (size - width + (size > 0))
+        at = offsets[row] + np.arange(len(row)) - start[row]
+        hashes = runs.at(at, width[row])
         small = hashes <= np.uint64((1 << 64) // scale - 1)
-        kept = np.bincount(row[small], minlength=len(words))
-        for i in np.flatnonzero((kept == 0) & (words > 0)):
+        kept = np.bincount(row[small], minlength=len(size))
+        for i in np.flatnonzero((kept == 0) & (size > 0)):
             own = np.arange(*np.searchsorted(row, [i, i + 1]))
             small[own[np.argmin(hashes[own])]] = True
         row, hashes = row[small], hashes[small]
@@ -56,7 +57,7 @@ def fingerprints(texts: pa.Array, shingle: int = SHINGLE, scale: int = SCALE) ->
         new = np.ones(len(row), bool)
         new[1:] = (row[1:] != row[:-1]) | (hashes[1:] != hashes[:-1])
         row, hashes = row[new], hashes[new]
-        out += np.split(hashes, np.searchsorted(row, np.arange(1, len(words))))
+        out += np.split(hashes, np.searchsorted(row, np.arange(1, len(size))))
     return out
 
 
@@ -74,8 +75,9 @@ def containment(a: np.ndarray, b: np.ndarray) -> float:
     return len(np.intersect1d(a, b, assume_unique=True)) / min(len(a), len(b))
 
 
-def _spell(sketch: np.ndarray) -> str:
-    return sketch.astype(">u8").tobytes().hex()
+def spell(sketch: np.ndarray, scale: int = SCALE) -> str:
+    """A fingerprint as text: the first 32 bits in which its hashes differ, in Base64."""
+    return base64.b64encode((sketch * np.uint64(scale) >> np.uint64(32)).astype(">u4").tobytes()).decode()
 
 
 def _ranges(ids: DataFrame, parts: int) -> tuple[np.ndarray, dict[int, int]]:
@@ -129,7 +131,7 @@ def compare_with_edits(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
             edited = [texts[i][:len(texts[i]) - len(texts[i]) // 3] + texts[i + 1][:len(texts[i]) // 3] for i in ready]
             own = fingerprints(table["text"], shingle, scale)
             changed = fingerprints(pa.array(edited, pa.large_string()), shingle, scale)
-            out = [(len(texts[i]), hashlib.sha256(e.encode()).hexdigest(), _spell(own[i]), _spell(c),
+            out = [(len(texts[i]), hashlib.sha256(e.encode()).hexdigest(), spell(own[i], scale), spell(c, scale),
                     containment(own[i], c), containment(own[i], own[i + 1])) for i, e, c in zip(ready, edited, changed)]
             columns = [pa.array(c, f.type) for c, f in zip(zip(*out) if out else [[]] * len(schema), schema)]
             ids = table["doc_id"].take(pa.array(ready, pa.int64())).combine_chunks()
