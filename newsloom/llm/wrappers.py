@@ -31,7 +31,7 @@ from newsloom.sources.tables import output_dir, write_table
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|select|title)\b.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?][^>]*>|<[a-z/!][^<>]*\Z", re.I | re.S)
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_NAMES = re.compile(r"(?<![^\s\"'/])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 #: Elements without content of their own.
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
@@ -41,14 +41,17 @@ _BLOCKS = set(
     "h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 #: Elements that are never part of an article.
 _ASIDE = set("aside button dialog footer form head menu nav".split())
-#: Words in class, id or role that mark menus, adverts, notices, comments and the like.
+#: Elements that hold text of the article itself: what they are named never makes them part of something else.
+_TEXTS = set("a abbr b blockquote body caption code dd dt em figcaption h1 h2 h3 h4 h5 h6 html i li main mark p pre q small strong td th u".split())
+#: Words in class, id or role of other elements that mark menus, adverts, notices, comments and the like.
 _ROLES = set(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie cookies "
     "disqus footer menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted related "
     "respond search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
 #: Elements a wrapper may lead through.
 _FRAMES = set("html body main article section div center table tbody tr td".split())
-_DEEPEST = 60
+#: Levels among which a wrapper is looked for; what lies deeper counts as text of its ancestor there.
+_LEVELS = 60
 
 
 class Node:
@@ -56,12 +59,16 @@ class Node:
 
     __slots__ = ("aside", "block", "items", "label", "tag")
 
-    def __init__(self, tag: str, names: str = "", inside_article: bool = False):
-        words = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower())
+    def __init__(self, tag: str, names: dict[str, str] | None = None, inside_article: bool = False):
+        names = names or {}
+        if tag == "section":
+            # Names its place in the text, as for headings.
+            names = {k: v for k, v in names.items() if k != "id"}
+        words = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", " ".join(names.values())).lower())
         self.tag, self.block = tag, tag in _BLOCKS
         self.label = f"{tag}.{words[0]}" if words else tag
         self.aside = (tag in _ASIDE or tag == "header" and not inside_article
-                      or tag not in ("html", "body", "article", "main") and not _ROLES.isdisjoint(words))
+                      or tag not in _TEXTS and tag != "article" and not _ROLES.isdisjoint(words))
         self.items: list = []
 
     def elements(self) -> list[Node]:
@@ -69,9 +76,15 @@ class Node:
 
 
 def parse(page: str) -> Node:
-    """The element tree of a page, however broken: open elements end with their parent, very deep ones are flattened."""
+    """The element tree of a page, however broken: open elements end with their parent."""
     root = Node("")
     stack, at = [root], 0
+    opened: Counter = Counter()
+
+    def close(i: int) -> None:
+        opened.subtract(x.tag for x in stack[i:])
+        del stack[i:]
+
     for m in _MARKUP.finditer(page):
         if m.start() > at:
             stack[-1].items.append(page[at:m.start()])
@@ -80,9 +93,9 @@ def parse(page: str) -> Node:
             continue
         tag = m[3].lower()
         if m[2]:
-            for i in range(len(stack) - 1, 0, -1):
+            for i in range(len(stack) - 1, 0, -1) if opened[tag] else ():
                 if stack[i].tag == tag:
-                    del stack[i:]
+                    close(i)
                     break
         elif tag == "br":
             stack[-1].items.append(" ")
@@ -91,15 +104,15 @@ def parse(page: str) -> Node:
                 # A new block ends an open paragraph; a new list item ends the one before.
                 for i in range(len(stack) - 1, 0, -1):
                     if stack[i].tag == "p" or stack[i].tag == tag == "li":
-                        del stack[i:]
+                        close(i)
                         break
                     if stack[i].block:
                         break
-            names = " ".join("".join(n) for n in _NAMES.findall(m[4])) if m[4] else ""
-            node = Node(tag, names, any(x.tag == "article" for x in stack))
+            names = {n[0].lower(): "".join(n[1:]) for n in _NAMES.findall(m[4])} if m[4] else None
+            node = Node(tag, names, opened["article"] > 0)
             stack[-1].items.append(node)
-            if len(stack) < _DEEPEST:
-                stack.append(node)
+            stack.append(node)
+            opened[tag] += 1
     stack[-1].items.append(page[at:])
     return root
 
@@ -107,34 +120,35 @@ def parse(page: str) -> Node:
 def blocks(nodes: list[Node]) -> list[str]:
     """The text blocks below ``nodes``: white space within one is a single space, empty ones are left out."""
     found: list[list[str]] = [[]]
-
-    def read(node: Node) -> None:
-        if node.block:
+    todo: list[Node | str | None] = nodes[::-1]
+    while todo:
+        x = todo.pop()
+        if isinstance(x, str):
+            found[-1].append(x)
+        elif x is None:
             found.append([])
-        for x in node.items:
-            if isinstance(x, str):
-                found[-1].append(x)
-            elif not x.aside:
-                read(x)
-        if node.block:
-            found.append([])
-
-    for node in nodes:
-        read(node)
+        else:
+            if x.block:
+                found.append([])
+                todo.append(None)
+            todo += [y for y in reversed(x.items) if isinstance(y, str) or not y.aside]
     lines = (" ".join(html.unescape("".join(b)).split()) for b in found)
     return [x for x in lines if x]
 
 
-def skeleton(nodes: list[Node]) -> list:
+def skeleton(nodes: list[Node], levels: int = _LEVELS) -> list:
     """``[label, text hash, text length, children]``; siblings with one label are one repeated node."""
-    own = "".join(x for n in nodes for x in n.items if isinstance(x, str)).split()
     groups: dict[str, list[Node]] = {}
-    for n in nodes:
-        for x in n.elements():
-            if not x.aside:
-                groups.setdefault(x.label if x.block else "text", []).append(x)
-    text = " ".join(own)
-    return [nodes[0].label, zlib.crc32(text.encode("utf-8", "replace")), len(text), [skeleton(g) for g in groups.values()]]
+    if levels:
+        text = " ".join("".join(x for n in nodes for x in n.items if isinstance(x, str)).split())
+        for n in nodes:
+            for x in n.elements():
+                if not x.aside:
+                    groups.setdefault(x.label if x.block else "text", []).append(x)
+    else:
+        text = " ".join(blocks(nodes))
+    return [nodes[0].label, zlib.crc32(text.encode("utf-8", "replace")), len(text),
+            [skeleton(g, levels - 1) for g in groups.values()]]
 
 
 def shape(tree: list) -> str:

@@ -1,3 +1,6 @@
+import random
+from itertools import combinations
+
 from newsloom.llm import wrappers
 
 # Made-up pages of two templates, one without semantic elements.
@@ -50,3 +53,32 @@ def test_headline_beside_a_long_body_is_kept(spark):
     page = "<body><div class=top>Daily News</div><div class=post><h1>Head {i}</h1><div class=body><p>{text}</div></div></body>"
     texts = [f"Body {i} " + "goes on " * 40 + "." for i in range(4)]
     assert read(spark, [page.format(i=i, text=t) for i, t in enumerate(texts)]) == [f"Head {i}\n{t}" for i, t in enumerate(texts)]
+
+
+def test_named_parts_of_the_article_are_kept(spark):
+    page = ("<body><article><h1>T {i}</h1><h2 id=\"related-work\">Related {i}</h2><p data-id=\"share-3\">One {i}</p><p class='social-history'>Two {i}</p>"
+            "<section id=comments-on-method><p>Three {i}</p></section><div class='share buttons'>Share {i}</div><div id=comments>No {i}</div></article></body>")
+    assert read(spark, [page.format(i=i) for i in range(3)]) == [f"T {i}\nRelated {i}\nOne {i}\nTwo {i}\nThree {i}" for i in range(3)]
+
+
+def test_roles_count_at_any_depth(spark):
+    page = "<body>" + "<div>" * 70 + "<p>Text {i}</p><div class=advert>Buy {i}</div>" + "</div>" * 70 + "<footer>End {i}</footer></body>"
+    assert read(spark, [page.format(i=i) for i in range(3)]) == [f"Text {i}" for i in range(3)]
+    # Many open elements and many ends that close nothing.
+    assert wrappers.extract("<div>" * 50_000 + "</b>" * 50_000 + "deep", ()) == "deep"
+
+
+def test_tree_matching_equals_trying_all_alignments():
+    def grow(rng, depth):
+        return [rng.choice("ab"), 0, 0, [grow(rng, depth - 1) for _ in range(rng.randrange(4) if depth else 0)]]
+
+    def most(a, b):
+        if a[0] != b[0]:
+            return 0
+        return 1 + max(sum(map(most, x, y)) for n in range(min(len(a[3]), len(b[3])) + 1)
+                       for x in combinations(a[3], n) for y in combinations(b[3], n))
+
+    for seed in range(150):
+        rng = random.Random(seed)
+        a, b = grow(rng, 3), grow(rng, 3)
+        assert wrappers.tree_match(a, b)[0] == most(a, b)
