@@ -11,6 +11,7 @@ as the tokenizer would put it, so the joined tokens are those of the whole text.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -19,6 +20,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +37,33 @@ CALL = 1 << 18
 _SPLIT_HERE = regex.compile(r"(?<=\S)(?=\s)|(?<=\p{L})(?=[^\p{L}'])|(?<=\p{N})(?=[^\p{N}'])")
 
 
+#: How byte-level tokenizers split text before merging.
+_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+
+def _byte_letters() -> dict[str, int]:
+    """The letter that stands for each byte in a vocabulary: itself if it prints, else the next one from U+0100."""
+    prints = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    rest = [b for b in range(256) if b not in prints]
+    return {chr(b): b for b in prints} | {chr(256 + i): b for i, b in enumerate(rest)}
+
+
+def _by_rank(definition: str) -> tiktoken.Encoding | None:
+    """The same tokenizer for a library that is several times faster, if it can be: ids must follow the order of merges."""
+    parts = json.loads(definition)
+    vocabulary, merges, split = parts["model"]["vocab"], parts["model"]["merges"], parts["pre_tokenizer"] or {}
+    joined = ["".join(m if isinstance(m, list) else m.split(" ")) for m in merges]
+    special = parts["added_tokens"]
+    if (parts["normalizer"] or split.get("type") != "ByteLevel" or split["add_prefix_space"] or not split.get("use_regex", True)
+            or any(t[k] for t in special for k in ("single_word", "lstrip", "rstrip", "normalized"))
+            or any(vocabulary.get(t) != 256 + i for i, t in enumerate(joined))):
+        return None
+    letters = _byte_letters()
+    special = {t["content"]: t["id"] for t in special}
+    ranks = {bytes(letters[c] for c in t): i for t, i in vocabulary.items() if t not in special}
+    return tiktoken.Encoding("byte-level", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+
+
 class Encoder:
     """A byte-level BPE tokenizer that can also join the tokens of adjacent pieces."""
 
@@ -42,12 +71,17 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.fast = _by_rank(definition)
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self._special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
         self._reach = max(map(len, special), default=0)
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """Token ids of each text."""
+        if self.fast:
+            for text in texts:
+                yield self.fast.encode_to_numpy(text, allowed_special="all").astype(np.int32)
+            return
         start = size = 0
         for i, text in enumerate([*texts, None]):
             if text is None or size > CALL:
@@ -56,9 +90,11 @@ class Encoder:
                 start, size = i, 0
             size += len(text or "")
 
-    def decode(self, ids: list[list[int]]) -> list[str]:
-        """The text of each list of token ids, special tokens included."""
-        return self.tokenizer.decode_batch(ids, skip_special_tokens=False)
+    def decode(self, ids: list[int]) -> str:
+        """The text that token ids stand for, special tokens included."""
+        if self.fast:
+            return self.fast.decode_bytes(ids).decode(errors="replace")
+        return self.tokenizer.decode(ids, skip_special_tokens=False)
 
     def _splits(self, text: str) -> list[str]:
         return [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
@@ -221,7 +257,8 @@ def add_decoded_text(docs: DataFrame, tokenizer: Broadcast, ids: str = "token_id
 
     def kernel(column: pa.Array) -> list[pa.Array]:
         encoder = _encoder(tokenizer.value)
-        return [pa.array([encoder.decode([x or []])[0] for x in (v.as_py() for v in column)], pa.string())]
+        flat, ends = column.flatten().to_numpy(), np.append(0, np.cumsum(column.value_lengths().fill_null(0).to_numpy()))
+        return [pa.array([encoder.decode(flat[a:b].tolist()) for a, b in zip(ends[:-1], ends[1:])], pa.string())]
 
     return add_columns(docs, ids, schema, kernel)
 

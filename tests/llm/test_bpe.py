@@ -39,6 +39,16 @@ def test_unsplit_runs_join_exactly(definition, text, size):
     assert in_pieces(encoder, text, size) == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_every_character_is_split_alike(definition):
+    encoder = bpe._encoder(definition)
+    assert encoder.fast
+    # Each character between letters, numbers, signs and spaces; surrogates are no characters.
+    texts = [f"a{c}a 1{c}1 !{c}! {c}" for c in map(chr, range(0x323B0)) if not "\ud800" <= c <= "\udfff"]
+    whole = encoder.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    assert all(ids.tolist() == e.ids for ids, e in zip(encoder.encode(texts), whole))
+    assert encoder.decode([256, 50256, 220, 172]) == encoder.tokenizer.decode([256, 50256, 220, 172], skip_special_tokens=False)
+
+
 def test_table_round_trip(spark, definition):
     tokenizer = bpe.load_tokenizer(spark)
     texts = [None, "", "Short text, here.", "x" * 900, "word " * 300, "新闻" * 400, "<|endoftext|>" * 60, "a1" * 500, " " * 700 + "z",
