@@ -15,7 +15,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -68,14 +68,20 @@ class Encoder:
     """A byte-level BPE tokenizer that can also join the tokens of adjacent pieces."""
 
     def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        self._definition = definition
         self.fast = _by_rank(definition)
-        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        special = [t["content"] for t in json.loads(definition)["added_tokens"]]
         self._special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
         self._reach = max(map(len, special), default=0)
 
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        """The tokenizer as defined; tasks that only meet short texts seldom need it beside the faster one."""
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """Token ids of each text."""
         if self.fast:
