@@ -3,9 +3,11 @@
 A trie of byte contexts predicts each next byte from the longest context seen in
 training. A byte not seen there is reached by an escape to the next shorter
 context, whose prediction leaves out the bytes the longer one would have given.
-The trie is trained once on the whole corpus; a document's score is the sum of
-the log probabilities of its bytes and its end. Next to it stands a baseline
-that scores each word by its corpus frequency alone.
+The trie holds every context of the corpus. It is too large for one place, so it
+is split by the last bytes of the contexts, and each part predicts the byte
+sequences that end there. A document's score is the sum of the log probabilities
+of its bytes and its end. Next to it stands a baseline that scores each word by
+its corpus frequency alone.
 """
 
 from __future__ import annotations
@@ -25,13 +27,19 @@ from newsloom.llm.frames import read_text_table, stored, without
 
 #: Bytes of the longest context.
 ORDER = 5
-#: Contexts with their next byte kept for each length: the most frequent ones, counted over the whole corpus.
-MAX_NODES = 1 << 20
+#: Longest contexts that every part of the trie holds; UTF-8 allows a few million sequences of them and a next byte.
+_SHARED = 2
+#: Byte sequences in a part of the trie, on average.
+_PART = 1 << 18
+#: Byte sequences whose predictions travel with the tasks; rarer ones are looked up by a join.
+MAX_SEQUENCES = 1 << 20
 #: Words whose frequencies travel with the tasks; rarer ones are looked up by a join.
 MAX_WORDS = 1 << 18
 #: Stands before and after every text; UTF-8 never uses it.
 _END = 0xFF
 _BUFFER = 4_000_000
+#: Ends lookup tables, so that none is empty.
+_NO_KEY = (1 << 63) - 1
 
 
 def grams(data: np.ndarray, offsets: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -68,15 +76,18 @@ def _counted(docs: DataFrame, keys) -> DataFrame:
     return docs.select("text").mapInArrow(kernel, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def _least_count(counts: DataFrame, most: int) -> int:
-    """The smallest count that at most ``most`` keys reach."""
+def _frequent(counts: DataFrame, count: str, most: int) -> DataFrame:
+    """The keys with the highest counts, at most ``most`` of them; keys counted about alike stay or go together."""
+    classes = (counts.where(F.col(count) > 0).groupBy(F.floor(F.log2(count) * 16).alias("size"))
+               .agg(F.min(count).alias("least"), F.max(count).alias("top"), F.count("*").alias("keys")))
     reached, least = 0, None
-    for r in counts.groupBy("n").agg(F.count("*").alias("keys")).orderBy(F.desc("n")).collect():
+    for r in classes.orderBy(F.desc("size")).collect():
         reached += r["keys"]
         if reached > most:
-            return least or r.n + 1
-        least = r.n
-    return 1
+            least = least or r.top + 1
+            break
+        least = r.least
+    return counts.where(F.col(count) >= (least or 1))
 
 
 @dataclass(frozen=True)
@@ -152,25 +163,47 @@ def log_probabilities(levels: list[Level], packed: np.ndarray) -> np.ndarray:
     return out
 
 
-def train(docs: DataFrame, order: int = ORDER, max_nodes: int = MAX_NODES) -> list[Level]:
-    """Counts every context of the texts and keeps the trie of those frequent enough.
+def _by_length(keys: np.ndarray, count: np.ndarray, lengths: range) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Sorted endings of the sequences with their summed counts, for each length of context."""
+    tables = []
+    for k in lengths:
+        nodes = keys & np.uint64((1 << 8 * (k + 1)) - 1)
+        by_node = np.argsort(nodes)
+        nodes = nodes[by_node]
+        first = np.flatnonzero(np.diff(nodes, prepend=~nodes[:1]))
+        tables.append((nodes[first], np.add.reduceat(count[by_node], first) if len(first) else count))
+    return tables
+
+
+def predictions(sequences: DataFrame, order: int = ORDER) -> DataFrame:
+    """``sequences`` with ``score``, the log10 probability of the last byte of each ``key`` after those before it.
 
-    Counts cover all of ``docs``; rare contexts are left out by one limit per
-    length, so that the trie has a fixed greatest size, and are predicted from
-    shorter ones.
+    ``n`` says how often training shows a sequence; all that it shows must be
+    there. A part of the trie holds all longer contexts with the same last
+    three bytes, at most 2**24 sequences with the default order, however large
+    the corpus.
     """
-    counts = stored(_counted(docs, lambda data, offsets: grams(bw.LOWER[data], offsets, order)[0]))
-    tables, least = [], 1
-    for k in range(order + 1):
-        mask = (1 << 8 * (k + 1)) - 1
-        own = counts if k == order else counts.groupBy(F.col("key").bitwiseAND(F.lit(mask)).alias("key")).agg(F.sum("n").alias("n"))
-        own = stored(own)
-        least = max(least, _least_count(own, max_nodes))
-        kept = own.where(F.col("n") >= least).toArrow()
-        nodes = kept["key"].to_numpy().view(np.uint64)
-        by_node = np.argsort(nodes)
-        tables.append((nodes[by_node], kept["n"].to_numpy()[by_node]))
-    return build_levels(tables)
+    sequences = stored(sequences)
+    ends = (sequences.where("n > 0").groupBy(F.col("key").bitwiseAND(F.lit((1 << 8 * (_SHARED + 1)) - 1)).alias("key"))
+            .agg(F.sum("n").alias("n")).toArrow())
+    shared = sequences.sparkSession.sparkContext.broadcast(
+        _by_length(ends["key"].to_numpy().view(np.uint64), ends["n"].to_numpy(), range(min(order, _SHARED) + 1)))
+    names = [*sequences.columns, "score"]
+
+    def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = list(batches)
+        if not rows:
+            return
+        part = pa.Table.from_batches(rows)
+        keys, n = part["key"].to_numpy().view(np.uint64), part["n"].to_numpy()
+        levels = build_levels(shared.value + _by_length(keys[n > 0], n[n > 0], range(_SHARED + 1, order + 1)))
+        for batch in rows:
+            own = batch.column(names.index("key")).to_numpy(zero_copy_only=False).view(np.uint64)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(log_probabilities(levels, own))], names)
+
+    last = F.shiftright("key", 8).bitwiseAND(F.lit((1 << 8 * (_SHARED + 1)) - 1))
+    return (sequences.repartition(sequences.count() // _PART + 1, last)
+            .mapInArrow(kernel, T.StructType([*sequences.schema.fields, T.StructField("score", T.DoubleType())])))
 
 
 def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -179,69 +212,86 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def score_texts(docs: DataFrame, training: DataFrame, text: str = "text", order: int = ORDER,
-                max_nodes: int = MAX_NODES, max_words: int = MAX_WORDS) -> DataFrame:
+                max_sequences: int = MAX_SEQUENCES, max_words: int = MAX_WORDS) -> DataFrame:
     """``docs`` with scores of a model and a baseline learned from ``training``.
 
     A-Z are lower-cased, NULL counts as empty. ``score`` is the log10
     probability of the whole text. The baseline takes words (runs of
     non-white-space) and one end a text as tokens: ``n_tokens``, of which
     ``n_known`` occur in training, ``train_tokens`` in all, and ``base_score``,
-    the sum of the log10 of their smoothed frequencies.
+    the sum of the log10 of their smoothed frequencies. ``max_sequences`` and
+    ``max_words`` bound what is sent to every task, not what the models know.
     """
     spark = docs.sparkSession
     training = training.select(F.coalesce(F.col(text), F.lit("")).alias("text"))
-    levels = spark.sparkContext.broadcast(train(training, order, max_nodes))
+
+    def sequences(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        return grams(bw.LOWER[data], offsets, order)[0]
+
+    shown = _counted(training, sequences).select("key", "n", F.lit(0).cast("bigint").alias("asked"))
+    asked = _counted(docs.select(F.col(text).alias("text")), sequences).select("key", F.lit(0).cast("bigint"), "n")
+    predicted = stored(predictions(shown.union(asked).groupBy("key").agg(F.sum("n").alias("n"), F.sum("asked").alias("asked")), order)
+                       .where("asked > 0").select("key", "asked", "score"))
+    common = _frequent(predicted, "asked", max_sequences).toArrow().sort_by("key")
+    likely = spark.sparkContext.broadcast((np.append(common["key"].to_numpy(), _NO_KEY), np.append(common["score"].to_numpy(), 0)))
+
     counts = stored(_counted(training, lambda data, offsets: _words(bw.LOWER[data], offsets)[0]))
     texts = training.count()
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     tokens, kinds = total.n + texts, total.v + (texts > 0)
-    frequent = counts.where(F.col("n") >= _least_count(counts, max_words)).toArrow().sort_by("key")
-    table = spark.sparkContext.broadcast((np.append(frequent["key"].to_numpy(), (1 << 63) - 1),
-                                          np.log10(np.append(frequent["n"].to_numpy(), 0) + 0.5)))
-    names = ["score", "words", "common", "common_score", "rare"]
-    base = without(docs, [*names, "n_tokens", "n_known", "train_tokens", "base_score", "score_row"])
-    at, out_names = base.columns.index(text), [*base.columns, *names]
+    common = _frequent(counts, "n", max_words).toArrow().sort_by("key")
+    frequent = spark.sparkContext.broadcast((np.append(common["key"].to_numpy(), _NO_KEY),
+                                             np.log10(np.append(common["n"].to_numpy(), 0) + 0.5)))
+    added = T.StructType.fromDDL("words bigint, common bigint, common_score double, rare_words array<bigint>, "
+                                 "common_bytes double, rare_bytes array<bigint>")
+    base = without(docs, [*added.names, "score", "n_tokens", "n_known", "train_tokens", "base_score", "score_row"])
+    at, out_names = base.columns.index(text), [*base.columns, *added.names]
+    longs = pa.list_(pa.int64())
+    types = [pa.int64(), pa.int64(), pa.float64(), longs, pa.float64(), longs]
+
+    def looked_up(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray, first: np.ndarray) -> tuple:
+        """For each text the number and summed values of its keys in the table, and its other keys."""
+        code, distinct = pd.factorize(keys.view(np.int64))
+        place, found = _find(table[0], distinct)
+        values, found = np.where(found, table[1][place], 0)[code], found[code]
+        sums = [np.diff(np.append(0, np.cumsum(v))[first]) for v in (found, values)]
+        return *sums, np.split(keys.view(np.int64)[~found], np.append(0, np.cumsum(~found))[first[1:-1]])
 
     def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, log_count = table.value
         for batch in batches:
-            columns = [[] for _ in names]
+            columns = [[] for _ in added]
             for _, _, data, offsets in bw.text_slices(batch.column(at)):
                 lower = bw.LOWER[data]
-                packed, first = grams(lower, offsets, order)
-                code, distinct = pd.factorize(packed)
-                sums = np.append(0, np.cumsum(log_probabilities(levels.value, distinct)[code]))
-                columns[0].append(np.diff(sums[first]))
-                word, first = _words(lower, offsets)
-                place, found = _find(known, word.view(np.int64))
-                columns[1].append(np.diff(first))
-                columns[2].append(np.diff(np.append(0, np.cumsum(found))[first]))
-                columns[3].append(np.diff(np.append(0, np.cumsum(np.where(found, log_count[place], 0)))[first]))
-                columns[4] += np.split(word.view(np.int64)[~found], np.append(0, np.cumsum(~found))[first[1:-1]])
-            values = [pa.array(np.concatenate(c)) for c in columns[:4]] + [pa.array(columns[4], pa.list_(pa.int64()))]
+                words, first = _words(lower, offsets)
+                values = np.diff(first), *looked_up(frequent.value, words, first)
+                values += looked_up(likely.value, *grams(lower, offsets, order))[1:]
+                for column, value in zip(columns, values):
+                    column.extend(value)
+            values = [pa.array(c, t) for c, t in zip(columns, types)]
             yield pa.RecordBatch.from_arrays([*batch.columns, *values], out_names)
 
-    added = T.StructType.fromDDL(
-        "score double, words bigint, common bigint, common_score double, rare array<bigint>")
-    scored = base.mapInArrow(kernel, T.StructType([*base.schema.fields, *added.fields]))
-    return _with_rare_words(scored, counts, base.columns, texts, tokens, kinds)
-
-
-def _with_rare_words(scored: DataFrame, counts: DataFrame, kept: list[str], texts: int, tokens: int, kinds: int) -> DataFrame:
-    """Adds the words that were too rare to travel with the tasks, by a join on the word."""
-    scored = stored(scored.withColumn("score_row", F.monotonically_increasing_id()))
-    rare = (scored.select("score_row", F.explode("rare").alias("key")).groupBy("score_row", "key").agg(F.count("*").alias("times"))
-            .join(counts, "key", "left").groupBy("score_row")
-            .agg(F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_score"),
-                 F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("rare_known")))
+    scored = stored(base.mapInArrow(kernel, T.StructType([*base.schema.fields, *added.fields]))
+                    .withColumn("score_row", F.monotonically_increasing_id()))
+    times = F.col("times")
+    rare_words = (_rare(scored, "rare_words", counts).groupBy("score_row")
+                  .agg(F.sum(times * F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_score"),
+                       F.sum(F.when(F.col("n") > 0, times).otherwise(0)).alias("rare_known")))
+    rare_bytes = _rare(scored, "rare_bytes", predicted).groupBy("score_row").agg(F.sum(times * F.col("score")).alias("rare_bytes_score"))
     n_tokens = F.col("words") + 1
     smoothed = float(np.log10(tokens + 0.5 * (kinds + 1)))
-    return scored.join(rare, "score_row", "left").select(
-        *kept, n_tokens.alias("n_tokens"),
+    return scored.join(rare_words, "score_row", "left").join(rare_bytes, "score_row", "left").select(
+        *base.columns, n_tokens.alias("n_tokens"),
         (F.col("common") + F.coalesce("rare_known", F.lit(0)) + int(texts > 0)).alias("n_known"),
         F.lit(tokens).cast("bigint").alias("train_tokens"),
         (F.col("common_score") + F.coalesce("rare_score", F.lit(0.0)) + float(np.log10(texts + 0.5))
-         - n_tokens * smoothed).alias("base_score"), "score")
+         - n_tokens * smoothed).alias("base_score"),
+        (F.col("common_bytes") + F.coalesce("rare_bytes_score", F.lit(0.0))).alias("score"))
+
+
+def _rare(scored: DataFrame, keys: str, table: DataFrame) -> DataFrame:
+    """Each row's keys that did not travel with the tasks, how many ``times`` it has them, and what the table says."""
+    return (scored.select("score_row", F.explode(keys).alias("key")).groupBy("score_row", "key").agg(F.count("*").alias("times"))
+            .join(table, "key", "left"))
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

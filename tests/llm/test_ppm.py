@@ -2,7 +2,7 @@ import math
 import random
 from collections import Counter, defaultdict
 
-import numpy as np
+from pyspark.sql import functions as F
 
 from newsloom.llm import ppm
 
@@ -43,25 +43,30 @@ def test_scores_match_a_plain_implementation(spark):
     known = spark.createDataFrame([(0, t, 0) for t in training], schema)
     tokens = Counter(w for t in training for w in [*(t or "").encode().lower().split(), None])
     n, v = sum(tokens.values()), len(tokens)
-    for words in (4, 1000):
-        rows = ppm.score_texts(docs, known, order=3, max_words=words).collect()
+    for most, order in ((4, 3), (1000, 5), (50, 1)):
+        # What travels with the tasks changes no score: the rest is looked up by a join.
+        rows = ppm.score_texts(docs, known, order=order, max_words=most, max_sequences=most).collect()
         assert len(rows) == len(asked)
         for r in rows:
             own = (asked[r.id] or "").encode().lower()
             words_of = [*own.split(), None]
-            assert math.isclose(r.score, brute_log([(t or "").encode().lower() for t in training], own, 3), rel_tol=1e-9)
+            assert math.isclose(r.score, brute_log([(t or "").encode().lower() for t in training], own, order), rel_tol=1e-9)
             assert math.isclose(r.base_score, sum(math.log10((tokens[w] + .5) / (n + .5 * (v + 1))) for w in words_of), rel_tol=1e-9)
             assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words_of), sum(tokens[w] > 0 for w in words_of), n)
 
 
-def test_probabilities_sum_to_one_in_a_pruned_trie(spark):
+def test_probabilities_of_all_next_bytes_sum_to_one(spark):
     rng = random.Random(2)
-    df = spark.createDataFrame([("".join(rng.choice("abcde") for _ in range(200)),) for _ in range(20)], "text string")
-    levels = ppm.train(df, order=4, max_nodes=60)
-    assert all(len(x.nodes) <= 60 for x in levels)
-    for context in (b"abca", b"zzab", b"zzzz", b"\xff\xff\xff\xff"):
-        packed = np.array([int.from_bytes(context + bytes([b]), "big") for b in range(256)], np.uint64)
-        assert math.isclose((10 ** ppm.log_probabilities(levels, packed)).sum(), 1, rel_tol=1e-9)
+    data = "".join(rng.choice("abcde") for _ in range(4_000)).encode()
+    seen = Counter(data[i:i + 6] for i in range(len(data) - 5))
+    rows = [(int.from_bytes(s, "big"), n, None) for s, n in seen.items()]
+    contexts = data[:5], b"zabca", b"zzzab", b"zzzzz", b"\x7fabcd"
+    rows += [(int.from_bytes(c + bytes([b]), "big"), seen[c + bytes([b])], i) for i, c in enumerate(contexts) for b in range(256)]
+    # A sequence counts once, so those of a context that training shows are not listed twice.
+    rows = {r[0]: r for r in rows}.values()
+    sums = (ppm.predictions(spark.createDataFrame(rows, "key long, n long, context int"), order=5)
+            .where("context is not null").groupBy("context").agg(F.sum(F.pow(F.lit(10.0), "score")).alias("p")).collect())
+    assert len(sums) == len(contexts) and all(math.isclose(r.p, 1, rel_tol=1e-9) for r in sums)
 
 
 def test_no_training_texts(spark):
