@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.operators import embedding, graph, link_graph, neighbours, similarity, textindex
+from newsloom.operators import embedding, graph, importance, link_graph, neighbours, similarity, textindex, topics
 from newsloom.operators.versions import current_rows
 from newsloom.sources.tables import output_dir, read_table, write_table
 
@@ -207,3 +207,20 @@ def search_articles_by_text(spark: SparkSession, tables_dir: str, k: int = 5) ->
     found = articles.join(hits.select("article_id").distinct(), "article_id", "left_semi")
     return (hits.join(current_rows(found, ("title",)), "article_id")
             .select("request_id", "rank", "article_id", "score", "title"))
+
+
+def article_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How strongly related-reading links lead to each archived article, to order front pages and search results."""
+    articles, links = _tables(spark, tables_dir, "articles", "article_links")
+    return importance.article_importance(articles, links)
+
+
+def article_topics(spark: SparkSession, tables_dir: str, n_topics: int = 128) -> DataFrame:
+    """The topic of every archived article with a vector; also writes each topic's size and title words."""
+    vectors, articles, lexicon = _tables(spark, tables_dir, "article_vectors", "articles", "seg_lexicon")
+    root = output_dir(spark, "article_topics")
+    known = similarity.candidate_vectors(vectors.where(F.exists("embedding", lambda x: x != 0)), articles)
+    grouped = write_table(topics.group_by_direction(write_table(known, f"{root}/vectors"), n_topics), f"{root}/rows")
+    titles = current_rows(articles.join(grouped.select("article_id"), "article_id", "left_semi"), ("title",))
+    topics.topic_table(grouped, titles, lexicon).write.mode("errorifexists").parquet(f"{root}/topics")
+    return grouped
