@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.operators import cleaning, keywords, profile, sketches
+from newsloom.operators import cleaning, keywords, newwords, profile, sketches, versions
 from newsloom.functions.dates import parse_text_date
 from newsloom.sources import sinks
-from newsloom.sources.tables import output_dir, read_table
+from newsloom.sources.tables import output_dir, read_table, write_table
 
 _DATE_SQL = ("CASE WHEN regexp_full_match(date, '\\d{4}-\\d{2}-\\d{2}([T ].*)?', 's') "
              "THEN CAST(try_strptime(left(date, 10), '%Y-%m-%d') AS DATE) END")
@@ -244,3 +244,38 @@ def approx_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_title_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten most frequent title words of each publishing site."""
     return keywords.source_title_keywords(_articles(spark, tables_dir), _lexicon(spark, tables_dir))
+
+
+def discover_new_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chinese words of the archive that the word list lacks; also writes the extended word list.
+
+    Each article counts once, by its current version. Title keywords can be cut
+    with the written list, so that new names and terms appear among them.
+    """
+    lexicon = _lexicon(spark, tables_dir)
+    current = versions.current_rows(_articles(spark, tables_dir), ("title", "content"))
+    path = output_dir(spark, "discover_new_words")
+    found = write_table(newwords.discover_words(current, lexicon), f"{path}/words")
+    write_table(newwords.extended_lexicon(lexicon, found), f"{path}/lexicon")
+    return found
+
+
+DISCOVER_NEW_WORDS_SQL = """
+WITH cur AS (SELECT title, content FROM articles QUALIFY row_number() OVER (
+               PARTITION BY article_id ORDER BY ingested_at DESC NULLS LAST, title DESC NULLS LAST, content DESC NULLS LAST) = 1),
+r AS (SELECT unnest(regexp_extract_all(t, '[\\x{4E00}-\\x{9FA5}]+')) AS run
+      FROM (SELECT title AS t FROM cur UNION ALL SELECT content FROM cur)),
+o AS (SELECT substr(run, CAST(i AS INT), CAST(n AS INT)) AS w, CASE WHEN i > 1 THEN substr(run, CAST(i AS INT) - 1, 1) ELSE '' END AS lft,
+             substr(run, CAST(i + n AS INT), 1) AS rgt
+      FROM (SELECT run, unnest(range(1, length(run) + 1)) AS i FROM r), range(1, 5) AS s(n) WHERE i + n <= length(run) + 1),
+c AS (SELECT w, count(*) AS n FROM o GROUP BY w HAVING count(*) >= 10),
+k AS (SELECT c.w, c.n, min(c.n * CAST((SELECT sum(length(run)) FROM r) AS DOUBLE) / (CAST(a.n AS DOUBLE) * b.n)) AS cohesion
+      FROM c, range(1, 4) AS s(k), c AS a, c AS b
+      WHERE k < length(c.w) AND a.w = left(c.w, k) AND b.w = substr(c.w, k + 1) GROUP BY c.w, c.n),
+e AS (SELECT w, 'l' AS side, lft AS ch, count(*) AS n FROM o GROUP BY w, lft
+      UNION ALL SELECT w, 'r', rgt, count(*) FROM o GROUP BY w, rgt),
+h AS (SELECT w, side, ln(sum(n)) - sum(n * ln(n)) / sum(n) AS h FROM e SEMI JOIN k USING (w) GROUP BY w, side),
+v AS (SELECT w, min(h) AS variety FROM h GROUP BY w)
+SELECT w AS word, n AS count, cohesion, variety FROM k JOIN v USING (w)
+WHERE cohesion >= 30 AND variety >= 1 AND w NOT IN (SELECT trim(word) FROM seg_lexicon WHERE word IS NOT NULL)
+"""
