@@ -35,17 +35,19 @@ _NAME = r"(?:[OD]['’])?[^\W\d_a-zß-ÿа-яё][^\W\d_]+(?:-[^\W\d_]+)*"
 #: A name by itself; letters before it would make it the end of another word.
 _BARE = re.compile(rf"(?<!\w){_NAME}")
 _ENTITY = re.compile(
+    # Entities start where no word goes on; testing that first spares most places all else.
+    r"(?:(?<!\w)|(?=[+(]))(?=[\w+(:.-])(?:"
     r"(?P<secret>(?<=[\"'])(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?=[\"']))"
-    r"|(?P<email>[\w.+-]+@\w[\w-]*(?:\.\w[\w-]*)*\.[^\W\d_]{2,})"
+    r"|(?P<email>(?<![\w.+-])[\w.+-]+@\w[\w-]*(?:\.\w[\w-]*)*\.[^\W\d_]{2,})"
     r"|(?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d))"
     r"|(?P<ipv6>(?<![\w:.])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?!\w|:[\w:]))"
     r"|(?P<iban>(?<!\w)[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w))"
     r"|(?P<phone>\+\d{1,3}(?:[ .-]?\(?\d{2,4}\)?){2,5}(?!\w)|\(\d{3}\) ?\d{3}-\d{4}(?!\w)|(?<![\w-])\d{3}-\d{3}-\d{4}(?![\w-]))"
     r"|(?P<ssn>(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-]))"
     r"|(?P<card>(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-]))"
-    rf"|(?<!\w)(?:{'|'.join(_GENDER)})\.? (?:(?P<given>{_NAME}) )?(?:[^\W\d_a-zа-я]\.? )*(?P<surname>{_NAME})")
+    rf"|(?<!\w)(?:{'|'.join(_GENDER)})\.? (?:(?P<given>{_NAME}) )?(?:[^\W\d_a-zа-я]\.? )*(?P<surname>{_NAME}))")
 #: Texts without any of these hold no entity.
-_HINT = rf"[0-9@]|{'|'.join(_GENDER)}|[0-9a-fA-F]{{32}}"
+_HINT = rf"[0-9@]|(?=[{''.join(sorted({t[0] for t in _GENDER}))}])(?:{'|'.join(_GENDER)})|[\"'][0-9a-fA-F]{{32}}"
 #: International calling codes of one and two digits; all others have three.
 _CALLING_CODE = re.compile(r"\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})")
 #: Surnames of women that add a letter to the form of men.
