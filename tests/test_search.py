@@ -257,3 +257,19 @@ def test_pasted_article_recommends_itself(spark, sf01, tmp_path):
     asked = spark.read.parquet(f"{root}/recommend_requests.parquet")
     best = search.recommend_from_text(spark, root).where("rank = 1").join(asked, "request_id").collect()
     assert len(best) == 20 and all(r.content == r.text for r in best)
+
+
+@pytest.mark.parametrize("layer,together", [("nodes", "node_id")])
+def test_rows_with_equal_vectors_follow_each_other(spark, sf01, layer, together):
+    from newsloom.sources.tables import read_table
+    rng = np.random.default_rng(5)
+    # No article is similar to a request for the mean layer, so that its vector is the same in all graphs.
+    side = -1 if layer == "sage" else rng.choice([-1, 1], size=(60, 1))
+    asked, stored = np.abs(rng.normal(size=(9, 768))), side * np.abs(rng.normal(size=(60, 768)))
+    requests = spark.createDataFrame(list(enumerate(asked.tolist())), "request_id long, embedding array<float>")
+    vectors = spark.createDataFrame(list(enumerate(stored.tolist())), "article_id long, embedding array<float>").repartition(3)
+    weights = graph.load_weights(read_table(spark, sf01, "layer_weights"))
+    rows = {"nodes": lambda: graph.query_graph_nodes(requests, vectors), "attention": lambda: graph.attention_layer(requests, vectors, weights),
+            "sage": lambda: graph.sage_mean_layer(requests, vectors, weights)}[layer]()
+    keys = np.array([r[0] for r in rows.where("node_id >= 0").select(together).collect()])
+    assert len(keys) == 540 and 1 + np.count_nonzero(keys[1:] != keys[:-1]) == len(set(keys))
