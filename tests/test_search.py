@@ -259,7 +259,7 @@ def test_pasted_article_recommends_itself(spark, sf01, tmp_path):
     assert len(best) == 20 and all(r.content == r.text for r in best)
 
 
-@pytest.mark.parametrize("layer,together", [("nodes", "node_id"), ("attention", "graph_id")])
+@pytest.mark.parametrize("layer,together", [("nodes", "node_id"), ("attention", "graph_id"), ("sage", "node_id")])
 def test_rows_with_equal_vectors_follow_each_other(spark, sf01, layer, together):
     from newsloom.sources.tables import read_table
     rng = np.random.default_rng(5)
