@@ -4,7 +4,10 @@ Vectors are grouped around centroids and cut into blocks of bounded size. Inside
 own block each vector finds ``k`` neighbours, the worst of which is a floor for its
 final ones. The angle between two centroids, less the radii of their groups, bounds
 the cosine between any two of their members, so only blocks whose bound reaches a
-floor meet. Nothing but centroids and their radii passes through the driver.
+floor meet. A block is one row, and blocks meet where they are read from storage, so
+no vector is shuffled for it, however many blocks meet. A task keeps only the best
+neighbours over all of its blocks. Nothing but centroids and their radii passes
+through the driver.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.vectors import DIM, cosine_block, local_top_k, matrix, unit_rows
 from newsloom.operators.ivf import ANGLE_MARGIN, MAX_SAMPLE, ZERO_CLUSTER, fit_centroids
-from newsloom.operators.similarity import rank_hits
+from newsloom.operators.similarity import _best_hits, rank_hits
 from newsloom.sources.tables import output_dir, write_table
 
 #: Vectors of one block; two blocks at a time meet in a task.
@@ -26,7 +29,7 @@ MAX_CENTROIDS = 1024
 
 #: A cosine computed in blocks of another shape may differ by this much.
 _ROUNDING = 1e-11
-_MEMBER = "cluster int, part int, article_id bigint, embedding array<float>"
+_BLOCK = "cluster int, part int, floor double, ids array<bigint>, floors array<double>, vectors array<float>"
 
 
 def _members(candidates: DataFrame, centroids: np.ndarray, dim: int) -> DataFrame:
@@ -52,16 +55,27 @@ def _one_batch(rows: pa.Table) -> pa.RecordBatch:
     return rows.combine_chunks().to_batches()[0]
 
 
-def _add_floors(blocks: DataFrame, k: int, dim: int) -> DataFrame:
-    """``blocks`` with ``floor``, each vector's ``k``-th best cosine inside its block (-2 with fewer others)."""
-    def inside(rows: pa.Table) -> pa.Table:
-        vectors = matrix(_one_batch(rows), "embedding", dim)
+def _one_list(values: pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+
+
+def _packed(members: DataFrame, k: int, dim: int) -> DataFrame:
+    """One row for each block, with its ids, its vectors end to end and their ``floors``.
+
+    A vector's floor is its ``k``-th best cosine inside the block (-2 with fewer others); ``floor`` is the least.
+    """
+    def pack(rows: pa.Table) -> pa.Table:
+        batch = _one_batch(rows)
+        vectors = matrix(batch, "embedding", dim)
         scores = cosine_block(vectors, vectors)
         np.fill_diagonal(scores, -2)
-        floor = np.partition(scores, -k, axis=1)[:, -k] if len(scores) > k else np.full(len(scores), -2.0)
-        return rows.append_column("floor", pa.array(floor))
+        floors = np.partition(scores, -k, axis=1)[:, -k] if len(scores) > k else np.full(len(scores), -2.0)
+        return pa.table([batch.column("cluster")[:1], batch.column("part")[:1], pa.array([floors.min()]),
+                         _one_list(batch.column("article_id")), _one_list(pa.array(floors)),
+                         _one_list(batch.column("embedding").flatten())],
+                        names=["cluster", "part", "floor", "ids", "floors", "vectors"])
 
-    return blocks.groupBy("cluster", "part").applyInArrow(inside, f"{_MEMBER}, floor double")
+    return members.groupBy("cluster", "part").applyInArrow(pack, _BLOCK)
 
 
 def block_pairs(blocks: DataFrame, centroids: np.ndarray, groups: dict[int, tuple[float, int]]) -> DataFrame:
@@ -121,31 +135,32 @@ def nearest_others(candidates: DataFrame, k: int = 5, dim: int = DIM, block: int
     parts = spark.createDataFrame([(c, n) for c, (_, n) in groups.items()], "cluster int, parts int")
     blocks = members.join(F.broadcast(parts), "cluster").select(
         "cluster", F.pmod(F.xxhash64("article_id"), "parts").cast("int").alias("part"), "article_id", "embedding")
-    blocks = write_table(_add_floors(blocks, k, dim), output_dir(spark, "neighbour_blocks"))
+    blocks = write_table(_packed(blocks, k, dim), output_dir(spark, "neighbour_blocks"))
 
     pairs = block_pairs(blocks, centroids, groups)
-    sides = pairs.select("a", "b", F.inline(F.array(F.struct("a.cluster", "a.part", F.lit(True).alias("first")),
-                                                    F.struct("b.cluster", "b.part", F.lit(False).alias("first"))))
-                         ).where("first or a != b")
+    partners = pairs.groupBy("a").agg(F.collect_list("b").alias("partners"))
+    left = blocks.join(partners, F.struct("cluster", "part") == F.col("a")).select(
+        "a", "partners", *[F.col(c).alias(f"own_{c}") for c in ("ids", "floors", "vectors")])
+    right = blocks.select(F.struct("cluster", "part").alias("b"), "ids", "floors", "vectors")
 
-    def meet(rows: pa.Table) -> pa.Table:
-        batch = _one_batch(rows)
-        ids, floor = (batch.column(c).to_numpy() for c in ("article_id", "floor"))
-        vectors = matrix(batch, "embedding", dim)
-        first = batch.column("first").to_numpy(zero_copy_only=False)
-        left = np.flatnonzero(first)
-        right = left if first.all() else np.flatnonzero(~first)
-        scores = cosine_block(vectors[left], vectors[right])
-        if right is left:
-            np.fill_diagonal(scores, -2)
-        found = [[], [], []]
-        for own, other, table in ((left, right, scores.T), (right, left, scores))[:1 if right is left else 2]:
-            for j, best in local_top_k(table, ids[other], k):
-                best = best[(table[best, j] >= floor[own[j]] - _ROUNDING) & (table[best, j] > -2)]
-                for column, values in zip(found, (np.full(len(best), ids[own[j]]), ids[other[best]], table[best, j])):
-                    column.append(values)
-        return pa.table([np.concatenate(c) for c in found], names=["article_id", "neighbour_id", "score"])
-
-    hits = (blocks.join(sides, ["cluster", "part"]).groupBy("a", "b")
-            .applyInArrow(meet, "article_id bigint, neighbour_id bigint, score double"))
+    def meet(batches):
+        best = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+        for batch in batches:
+            same, *columns = batch.columns
+            for row in range(batch.num_rows):
+                ids, floor, vectors, other_ids, other_floor, others = (c[row].values.to_numpy(zero_copy_only=False) for c in columns)
+                scores = cosine_block(*(v.astype(np.float64).reshape(-1, dim) for v in (vectors, others)))
+                if same[row].as_py():
+                    np.fill_diagonal(scores, -2)
+                found = [best]
+                for own, least, other, table in ((ids, floor, other_ids, scores.T), (other_ids, other_floor, ids, scores))[:1 if same[row].as_py() else 2]:
+                    for j, at in local_top_k(table, other, k):
+                        at = at[(table[at, j] >= least[j] - _ROUNDING) & (table[at, j] > -2)]
+                        found.append((np.full(len(at), own[j]), other[at], table[at, j]))
+                best = _best_hits(*(np.concatenate(c) for c in zip(*found)), k)
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in best], names=["article_id", "neighbour_id", "score"])
+
+    hits = (left.join(right, F.array_contains("partners", F.col("b")))
+            .select((F.col("a") == F.col("b")).alias("same"), "own_ids", "own_floors", "own_vectors", "ids", "floors", "vectors")
+            .mapInArrow(meet, "article_id bigint, neighbour_id bigint, score double"))
     return rank_hits(hits, k, "article_id", "neighbour_id")

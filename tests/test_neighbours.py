@@ -36,3 +36,9 @@ def test_far_blocks_never_meet(spark):
     blocks = spark.createDataFrame(rows, "cluster int, part int, article_id long, embedding array<float>, floor double")
     pairs = neighbours.block_pairs(blocks, centroids, {0: (0.1, 1), 1: (0.1, 1), 2: (1.5, 2)}).collect()
     assert {(p.a.cluster, p.b.cluster) for p in pairs} == {(0, 0), (1, 1), (2, 2), (0, 2), (1, 2)}
+
+
+def test_blocks_meet_without_a_shuffle_for_each_pair(spark):
+    found = neighbours.nearest_others(table(spark, np.random.default_rng(2).normal(size=(90, 6))), 3, dim=6, block=20)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "InArrow" in plan and "FlatMapGroups" not in plan
