@@ -15,6 +15,7 @@ to a fixed pseudo-random vector derived from its hash.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,26 +32,23 @@ _TOKEN = regex.compile(r"[\p{Han}]|[\p{L}\p{N}]+|[^\s\p{L}\p{N}]")
 
 
 class HashingEncoder:
-    """Deterministic token-hashing encoder (no model weights needed)."""
+    """Deterministic token-hashing encoder (no model weights needed).
 
-    def __init__(self, dim: int = DIM, seed: int = 0, cache_size: int = 200_000):
+    The vectors of the ``cache_size`` tokens used last are kept, 6 KB each; others are made anew.
+    """
+
+    def __init__(self, dim: int = DIM, seed: int = 0, cache_size: int = 1 << 14):
         self.dim = dim
         self.seed = seed
-        self.cache: dict[str, np.ndarray] = {}
-        self.cache_size = cache_size
+        self._vector = lru_cache(cache_size)(self._new_vector)
         self.pad = self._vector("[PAD]")
 
     def tokens(self, text: str | None) -> list[str]:
         return _TOKEN.findall(text.lower()) if text else []
 
-    def _vector(self, token: str) -> np.ndarray:
-        v = self.cache.get(token)
-        if v is None:
-            rng = np.random.default_rng(xxhash.xxh64_intdigest(token, seed=self.seed))
-            v = rng.standard_normal(self.dim) / np.sqrt(self.dim)
-            if len(self.cache) < self.cache_size:
-                self.cache[token] = v
-        return v
+    def _new_vector(self, token: str) -> np.ndarray:
+        rng = np.random.default_rng(xxhash.xxh64_intdigest(token, seed=self.seed))
+        return rng.standard_normal(self.dim) / np.sqrt(self.dim)
 
     def token_vectors(self, texts: list[str | None], max_tokens: int = MAX_TOKENS):
         states = np.empty((len(texts), max_tokens, self.dim))

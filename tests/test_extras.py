@@ -117,3 +117,11 @@ def test_pooled_fast_path_equals_states():
     for masked in (False, True):
         states, mask = enc.token_vectors(texts, 32)
         assert np.allclose(enc.pooled(texts, 32, masked), embedding.pool(states, mask, masked))
+
+
+def test_encoder_keeps_a_bounded_number_of_token_vectors():
+    from newsloom.operators.embedding import HashingEncoder
+    small, large = HashingEncoder(dim=8, cache_size=5), HashingEncoder(dim=8)
+    texts = [" ".join(f"w{i}" for i in range(40))] * 2
+    assert (small.pooled(texts) == large.pooled(texts)).all()
+    assert small._vector.cache_info().currsize == 5 and large._vector.cache_info().maxsize * 768 * 8 < 128e6
