@@ -103,9 +103,8 @@ def embed_text(df: DataFrame, id_col: str, text_col: str, encoder_factory: Calla
     def run(batches):
         enc = encoder_factory()
         for b in batches:
-            texts = b.column(1).to_pylist()
-            for s in range(0, len(texts), batch_rows):
-                chunk = texts[s:s + batch_rows]
+            for s in range(0, b.num_rows, batch_rows):
+                chunk = b.column(1).slice(s, batch_rows).to_pylist()
                 if hasattr(enc, "pooled"):
                     vec = enc.pooled(chunk, max_tokens, masked).astype(np.float32)
                 else:
