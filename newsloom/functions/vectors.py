@@ -47,15 +47,15 @@ def matrix(batch: pa.RecordBatch, col: str, dim: int) -> np.ndarray:
     return flat.astype(np.float64, copy=False).reshape(len(arr), dim)
 
 
-# Most scores one kernel holds at once (rows x requests): 4M doubles = 32 MB.
-MAX_BLOCK = 4_000_000
+# Most scores one kernel holds at once (rows x requests): 1M doubles = 8 MB, and a few such blocks beside it.
+MAX_BLOCK = 1_000_000
 
 
 def slice_batches(batches, n_requests: int, max_block: int = MAX_BLOCK):
     """Arrow batches cut into row slices so that rows x requests stays within ``max_block``.
 
     Keeps a kernel's score block bounded whatever the Arrow batch size and the
-    request batch size: with 20,000 requests a slice has 200 rows; with a few
+    request batch size: with 20,000 requests a slice has 50 rows; with a few
     dozen requests batches pass through whole.
     """
     rows = max(1, max_block // max(1, n_requests))

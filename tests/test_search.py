@@ -273,3 +273,11 @@ def test_rows_with_equal_vectors_follow_each_other(spark, sf01, layer, together)
             "sage": lambda: graph.sage_mean_layer(requests, vectors, weights)}[layer]()
     keys = np.array([r[0] for r in rows.where("node_id >= 0").select(together).collect()])
     assert len(keys) == 540 and 1 + np.count_nonzero(keys[1:] != keys[:-1]) == len(set(keys))
+
+
+def test_score_blocks_stay_small_with_many_requests():
+    import pyarrow as pa
+    from newsloom.functions.vectors import slice_batches
+    batch = pa.record_batch({"x": pa.array(range(10_000))})
+    slices = [s.num_rows for s in slice_batches([batch], 10_000)]
+    assert sum(slices) == 10_000 and 8 * 10_000 * max(slices) <= 8_000_000
