@@ -34,7 +34,7 @@ PAIR_SCHEMA = T.StructType([T.StructField("request_id", T.LongType()), T.StructF
 COUNT_SCHEMA = T.StructType([T.StructField("request_id", T.LongType()), T.StructField("matches", T.LongType())])
 
 # Upper bound on rows in one emitted Arrow batch.
-_MAX_OUT_ROWS = 1 << 20
+_MAX_OUT_ROWS = 1 << 17
 
 
 def candidate_vectors(vectors: DataFrame, articles: DataFrame | None = None, dim: int = DIM,
