@@ -74,8 +74,8 @@ SCORE_DECIMALS = 12
 
 def cosine_block(a: np.ndarray, q: np.ndarray) -> np.ndarray:
     """Cosines of every row of ``a`` against every row of ``q`` (``n x r``)."""
-    na = np.linalg.norm(a, axis=1)
-    nq = np.linalg.norm(q, axis=1)
+    # Unlike np.linalg.norm, this makes no copy of all requests.
+    na, nq = (np.sqrt(np.einsum("ij,ij->i", m, m)) for m in (a, q))
     den = np.outer(na, nq)
     dots = a @ q.T
     out = np.zeros_like(dots)
