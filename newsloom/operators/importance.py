@@ -24,10 +24,10 @@ def _stored(df: DataFrame) -> DataFrame:
 def _shares(nodes: DataFrame, links: DataFrame, follow: float) -> DataFrame:
     """Links that count, with the share of its readers that an article sends along each."""
     counted = (links.select("src_id", "dst_id").where("src_id <> dst_id").distinct()
-               .join(nodes.withColumnRenamed("article_id", "src_id"), "src_id", "left_semi")
-               .join(nodes.withColumnRenamed("article_id", "dst_id"), "dst_id", "left_semi"))
+               .join(nodes.withColumnRenamed("article_id", "src_id").hint("merge"), "src_id", "left_semi")
+               .join(nodes.withColumnRenamed("article_id", "dst_id").hint("merge"), "dst_id", "left_semi"))
     counted = _stored(counted)
-    return _stored(counted.join(counted.groupBy("src_id").agg((F.lit(follow) / F.count("*")).alias("share")), "src_id"))
+    return _stored(counted.join(counted.groupBy("src_id").agg((F.lit(follow) / F.count("*")).alias("share")).hint("merge"), "src_id"))
 
 
 def _may_stop(state: DataFrame, follow: float, tolerance: float) -> bool:
@@ -56,10 +56,11 @@ def article_importance(articles: DataFrame, links: DataFrame, follow: float = 0.
     state = nodes.select("article_id", F.lit(1.0).alias("total"), F.lit(1.0).alias("step"), F.lit(0.0).alias("last"))
     while True:
         sent = state.where("step > 0").select(F.col("article_id").alias("src_id"), "step")
-        received = (shares.join(sent, "src_id").groupBy(F.col("dst_id").alias("article_id"))
+        # Merged, not broadcast: a broadcast would take every step's rows through the driver.
+        received = (shares.join(sent.hint("merge"), "src_id").groupBy(F.col("dst_id").alias("article_id"))
                     .agg(F.sum(F.col("step") * F.col("share")).alias("got")))
         got = F.coalesce("got", F.lit(0.0))
-        state = _stored(state.join(received, "article_id", "left")
+        state = _stored(state.join(received.hint("merge"), "article_id", "left")
                         .select("article_id", (F.col("total") + got).alias("total"), got.alias("step"), F.col("step").alias("last")))
         if _may_stop(state, follow, tolerance):
             readers = state.agg(F.sum("total")).first()[0] or 1.0

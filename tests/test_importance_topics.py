@@ -66,3 +66,17 @@ def test_topic_words_and_empty_input(spark):
     got = sorted((r.n_articles, r.words) for r in topics.topic_table(grouped, titles, lexicon).collect())
     assert got == [(1, []), (2, ["wind", "power", "solar"])]
     assert topics.group_by_direction(vectors.limit(0), 2, dim=2).collect() == []
+
+
+def test_steps_are_not_broadcast(spark, monkeypatch):
+    plans, stored = [], importance._stored
+
+    def seen(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stored(df)
+
+    monkeypatch.setattr(importance, "_stored", seen)
+    articles = spark.createDataFrame([(i,) for i in range(4)], "article_id long")
+    links = spark.createDataFrame([(0, 1), (1, 2)], "src_id long, dst_id long")
+    assert importance.article_importance(articles, links).count() == 4
+    assert len(plans) > 3 and not any("BroadcastHashJoin" in p for p in plans)
