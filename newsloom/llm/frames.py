@@ -14,7 +14,7 @@ from newsloom.sources.tables import checkpoint_root
 
 
 #: Rows whose new values are held at once.
-_ROWS = 1000
+ROWS = 1000
 
 
 def without(df: DataFrame, names: list[str]) -> DataFrame:
@@ -45,7 +45,7 @@ def add_columns(df: DataFrame, text: str, schema: T.StructType,
     passed = [i for i, f in enumerate(kept.schema.fields) if f.name not in schema.names]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b.slice(i, _ROWS) for b in batches for i in range(0, len(b), _ROWS)):
+        for batch in (b.slice(i, ROWS) for b in batches for i in range(0, len(b), ROWS)):
             columns = [batch.column(i) for i in passed] + list(kernel(batch.column(position)))
             yield pa.RecordBatch.from_arrays(columns, names=out.names)
 

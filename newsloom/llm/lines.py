@@ -15,13 +15,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from newsloom.llm import bytewords as bw
-from newsloom.llm.frames import key_sieve, may_hold, read_text_table, stored, without
+from newsloom.llm.frames import ROWS, key_sieve, may_hold, read_text_table, stored, without
 
 #: Shorter lines (UTF-8 bytes, without surrounding white space) only match equal ones: two edits change too much of them.
 MIN_BYTES = 20
@@ -135,35 +136,49 @@ def _distinct(lines: np.ndarray, seen: np.ndarray) -> np.ndarray:
     return at[~np.isin(line, seen)]
 
 
+def _slices_in_order(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, int, np.ndarray, np.ndarray]]:
+    """Slices of the texts (second column) by ascending id (first column), with the ids. Only some rows are copied at a time."""
+    order = pc.sort_indices(batch.column(0))
+    for i in range(0, len(batch), ROWS):
+        part = batch.take(order.slice(i, ROWS))
+        for lo, _, data, offsets in bw.text_slices(part.column(1)):
+            yield part.column(0), lo, data, offsets
+
+
 def _line_keys(docs: DataFrame, min_bytes: int, edits: int, shared: Broadcast | None = None) -> DataFrame:
     """``key, line, own, bytes, pairs, doc_id, number, body`` for the segments (``own``) and probes of every line.
 
     ``bytes`` and ``pairs`` are the line's parities, ``doc_id`` and ``number`` tell
     where it first stands in the batch. With a sieve ``shared``, only keys that it
-    may hold, and for each line with such a key one more row with its ``body``.
+    may hold, and for each line with such a key one more row with its ``body``;
+    without one, only the first three columns.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
+    schema = "key bigint, line bigint, own boolean"
+    if shared is not None:
+        schema += f", bytes bigint, pairs bigint, doc_id {kind}, number bigint, body binary"
 
     def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            # In order of doc_id, so that the first copy met is the earliest of the batch.
-            batch = batch.sort_by(batch.schema.names[0])
             seen = np.zeros(0, np.uint64)
-            for lo, _, data, offsets in bw.text_slices(batch.column(1)):
+            # In order of doc_id, so that the first copy met is the earliest of the batch.
+            for ids, lo, data, offsets in _slices_in_order(batch):
                 start, end, row, number = line_spans(data, offsets, min_bytes)
                 line = bw.span_hashes(data, start, end)
                 at = _distinct(line, seen)
                 if not len(at):
                     continue
-                line, doc, number = line[at], batch.column(0).take(pa.array(lo + row[at])), number[at]
+                line, doc, number = line[at], ids.take(pa.array(lo + row[at])), number[at]
                 seen = np.concatenate([seen, line])
                 odd = _parities(data, start[at], end[at])
                 met = np.zeros(len(at), bool)
 
                 def rows(own: bool, fits: np.ndarray, key: np.ndarray, body: list[bytes] | None = None) -> pa.RecordBatch:
+                    first = [pa.array(key.view(np.int64)), pa.array(line[fits].view(np.int64)), pa.array(np.full(len(key), own))]
+                    if shared is None:
+                        return pa.RecordBatch.from_arrays(first, names=["key", "line", "own"])
                     return pa.RecordBatch.from_arrays(
-                        [pa.array(key.view(np.int64)), pa.array(line[fits].view(np.int64)), pa.array(np.full(len(key), own)),
-                         *(pa.array(x[fits].view(np.int64)) for x in odd), doc.take(pa.array(fits)), pa.array(number[fits]),
+                        [*first, *(pa.array(x[fits].view(np.int64)) for x in odd), doc.take(pa.array(fits)), pa.array(number[fits]),
                          pa.nulls(len(key), pa.binary()) if body is None else pa.array(body, pa.binary())],
                         names=["key", "line", "own", "bytes", "pairs", "doc_id", "number", "body"])
 
@@ -177,7 +192,7 @@ def _line_keys(docs: DataFrame, min_bytes: int, edits: int, shared: Broadcast |
                     held = np.flatnonzero(met)
                     yield rows(False, held, line[held], [data[a:b].tobytes() for a, b in zip(start[at[held]], end[at[held]])])
 
-    return docs.mapInArrow(kernel, f"key bigint, line bigint, own boolean, bytes bigint, pairs bigint, doc_id {kind}, number bigint, body binary")
+    return docs.mapInArrow(kernel, schema)
 
 
 def earlier_alike(key: np.ndarray, own: np.ndarray, odd: tuple[np.ndarray, np.ndarray], edits: int,
@@ -303,7 +318,7 @@ def remove_repeated_lines(docs: DataFrame, min_bytes: int = MIN_BYTES, edits: in
     at = names.index("text")
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, ROWS) for b in batches for i in range(0, len(b), ROWS)):
             gone_lines = batch.column(len(names) - 1).to_pylist()
             texts = batch.column(at).to_pylist()
             for i, drop in enumerate(gone_lines):

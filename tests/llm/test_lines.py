@@ -2,6 +2,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -88,3 +89,15 @@ def test_lines_that_differ_in_every_copy_and_short_lines(spark):
     got = {r.doc_id: r.text for r in lines.remove_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
     assert got[0] == docs[0][1]
     assert all("times today" not in got[i] and "More." not in got[i] and f"No. {i}" in got[i] for i in range(1, 5))
+
+
+def test_texts_are_put_in_order_without_copying_them_all():
+    ids = np.random.default_rng(1).permutation(20_000)
+    batch = pa.RecordBatch.from_arrays([pa.array(ids), pa.array([f"{i:01000d}" for i in ids])], names=["doc_id", "text"])
+    before, seen = pa.total_allocated_bytes(), []
+    for doc_ids, lo, data, offsets in lines._slices_in_order(batch):
+        assert pa.total_allocated_bytes() - before < batch.nbytes / 4
+        texts = [int(data[a:b].tobytes()) for a, b in zip(offsets[:-1], offsets[1:])]
+        assert texts == doc_ids.slice(lo, len(texts)).to_pylist()
+        seen += texts
+    assert seen == list(range(20_000))
