@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from newsloom.functions.sieve import key_sieve, may_hold
 from newsloom.llm import bytewords as bw
-from newsloom.llm.frames import key_sieve, may_hold, read_text_table, stored
+from newsloom.llm.frames import read_text_table, stored
 
 WINDOW = 10
 SHINGLE = 5

@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from newsloom.functions.sieve import key_sieve, may_hold
 from newsloom.llm import bytewords as bw
-from newsloom.llm.frames import ROWS, key_sieve, may_hold, read_text_table, stored, without
+from newsloom.llm.frames import ROWS, read_text_table, stored, without
 
 #: Shorter lines (UTF-8 bytes, without surrounding white space) only match equal ones: two edits change too much of them.
 MIN_BYTES = 20

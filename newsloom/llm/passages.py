@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from newsloom.functions.sieve import key_sieve, may_hold
 from newsloom.llm import bytewords as bw
-from newsloom.llm.frames import key_sieve, may_hold, read_text_table, stored, without
+from newsloom.llm.frames import read_text_table, stored, without
 
 WINDOW = 50
 ANCHOR = 10

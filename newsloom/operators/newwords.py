@@ -3,40 +3,82 @@
 A character sequence is taken for a word when its characters meet far more often
 than chance (cohesion) and when many different characters stand on either side
 of it (variety). The first pass counts sequences; only the few that are frequent
-and cohesive have their neighbours counted in a second pass. Both passes
-aggregate in every task before the shuffle.
+and cohesive have their neighbours counted in a second pass. Both passes count
+sequences as 64-bit numbers, 16 bits a character, and add up in every task before
+the shuffle.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsloom.functions.sieve import key_sieve, may_hold
 from newsloom.sources.tables import output_dir, write_table
 
-CHINESE_RUN = r"[\x{4E00}-\x{9FA5}]+"
+NOT_CHINESE = r"[^\x{4E00}-\x{9FA5}]+"
 LONGEST = 4
 
+#: Rows whose characters, and places in them whose sequences, are held at once.
+_ROWS, _PLACES = 1000, 1 << 20
+
 
 def chinese_runs(articles: DataFrame, columns: tuple[str, ...] = ("title", "content")) -> DataFrame:
-    """``chars``: the characters of each maximal Chinese run of each column. NULL texts have none."""
-    runs = [F.coalesce(F.regexp_extract_all(F.col(c), F.lit(CHINESE_RUN), 0), F.array().cast("array<string>")) for c in columns]
-    return articles.select(F.explode(F.concat(*runs)).alias("run")).select(F.split("run", "").alias("chars"))
+    """``runs``: the maximal Chinese runs of each column, each ended by a line break. NULL texts have none."""
+    texts = articles.select(F.explode(F.array(*columns)).alias("text")).where("text is not null")
+    return texts.select(F.concat(F.regexp_replace("text", NOT_CHINESE, "\n"), F.lit("\n")).alias("runs"))
+
+
+def _characters(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """Characters of the first column as numbers, 0 between runs.
+
+    Sequences start at all characters of an array but its first and its last
+    ``LONGEST``: those go with the arrays before and after it.
+    """
+    for batch in batches:
+        for i in range(0, len(batch), _ROWS):
+            text = "".join(batch.column(0).slice(i, _ROWS).to_pylist()).replace("\n", "\0")
+            chars = np.frombuffer(f"\0{text}{chr(0) * LONGEST}".encode("utf-16-le"), "<u2")
+            for lo in range(0, len(text), _PLACES):
+                yield chars[lo:lo + _PLACES + LONGEST + 1]
+
 
+def _sequences(chars: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each size: the size, where sequences of it start, and the sequences as numbers."""
+    at = np.arange(1, len(chars) - LONGEST)
+    code = np.zeros(len(at), np.uint64)
+    for size in range(1, LONGEST + 1):
+        last = chars[at + size - 1]
+        inside = last > 0
+        at, code = at[inside], code[inside] << np.uint64(16) | last[inside]
+        yield size, at, code
 
-def _joined(chars: Column, at: Column, size: int) -> Column:
-    """The ``size`` characters from 0-based ``at`` on, NULL past the end of the run."""
-    return F.concat(*[F.get(chars, at + k) for k in range(size)])
+
+def _slots(codes: np.ndarray) -> np.ndarray:
+    """Well-mixed hashes of 24 bits."""
+    return codes * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)
+
+
+def _word(code: str) -> Column:
+    """The characters of a sequence given as a number."""
+    return F.decode(F.unhex(F.hex(code)), "UTF-16BE")
 
 
 def sequence_counts(runs: DataFrame) -> DataFrame:
     """``word, count`` of every sequence of one to four characters, overlapping occurrences included."""
-    chars = F.col("chars")
-    grams = F.flatten(F.transform(chars, lambda _, i: F.array(*[_joined(chars, i, n) for n in range(1, LONGEST + 1)])))
-    return (runs.select(F.explode(grams).alias("word")).where(F.col("word").isNotNull())
-            .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chars in _characters(batches):
+            for _, _, code in _sequences(chars):
+                code, n = np.unique(code, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(code.view(np.int64)), pa.array(n)], names=["code", "n"])
+
+    return (runs.select("runs").mapInArrow(count, "code bigint, n bigint")
+            .groupBy("code").agg(F.sum("n").alias("count")).select(_word("code").alias("word"), "count"))
 
 
 def cohesive(counts: DataFrame, total: DataFrame, min_cohesion: float) -> DataFrame:
@@ -60,21 +102,34 @@ def neighbour_variety(runs: DataFrame, words: DataFrame) -> DataFrame:
 
     The edge of a run counts as one more character.
     """
-    chars = F.col("chars")
-
-    def seen(i: Column) -> Column:
-        before = F.when(i > 0, F.get(chars, i - 1)).otherwise("")
-        return F.array(*[F.struct(_joined(chars, i, n).alias("word"), before.alias("before"),
-                                  F.coalesce(F.get(chars, i + n), F.lit("")).alias("after")) for n in range(2, LONGEST + 1)])
-
-    found = (runs.select(F.inline(F.flatten(F.transform(chars, lambda _, i: seen(i)))))
-             .where(F.col("word").isNotNull()).join(words.select("word"), "word", "left_semi"))
-    sides = F.array(*[F.struct(F.lit(s).alias("side"), F.col(s).alias("char")) for s in ("before", "after")])
-    n = F.count(F.lit(1))
-    entropy = F.log(F.sum("n")) - F.sum(F.col("n") * F.log("n")) / F.sum("n")
-    return (found.select("word", F.inline(sides)).groupBy("word", "side", "char").agg(n.alias("n"))
-            .groupBy("word", "side").agg(entropy.alias("entropy"))
-            .groupBy("word").agg(F.min("entropy").alias("variety")))
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes = [int.from_bytes(w.encode("utf-16-be")) for w in batch.column(0).to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array(_slots(np.array(codes, np.uint64)).view(np.int64))], names=["key"])
+
+    wanted = runs.sparkSession.sparkContext.broadcast(key_sieve(words.select("word").mapInArrow(keys, "key bigint"), "key"))
+
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chars in _characters(batches):
+            for size, at, code in _sequences(chars):
+                if size == 1:
+                    continue
+                held = may_hold(wanted.value, _slots(code))
+                at = at[held]
+                code, which = np.unique(code[held], return_inverse=True)
+                for before, beside in ((True, at - 1), (False, at + size)):
+                    pair, n = np.unique(which.astype(np.uint64) << np.uint64(16) | chars[beside], return_counts=True)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(code[pair >> np.uint64(16)].view(np.int64)), pa.array(np.full(len(n), before)),
+                         pa.array((pair & np.uint64(0xFFFF)).astype(np.int32)), pa.array(n)], names=["code", "before", "char", "n"])
+
+    n = F.col("n")
+    entropy = F.log(F.sum(n)) - F.sum(n * F.log(n)) / F.sum(n)
+    return (runs.select("runs").mapInArrow(neighbours, "code bigint, before boolean, char int, n bigint")
+            .groupBy("code", "before", "char").agg(F.sum("n").alias("n"))
+            .groupBy("code", "before").agg(entropy.alias("entropy"))
+            .groupBy("code").agg(F.min("entropy").alias("variety"))
+            .select(_word("code").alias("word"), "variety").join(words.select("word"), "word", "left_semi"))
 
 
 def discover_words(articles: DataFrame, lexicon: DataFrame, min_count: int = 10, min_cohesion: float = 30.0,
@@ -88,7 +143,7 @@ def discover_words(articles: DataFrame, lexicon: DataFrame, min_count: int = 10,
     root = output_dir(articles.sparkSession, "new_words")
     runs = write_table(chinese_runs(articles), f"{root}/runs")
     counts = write_table(sequence_counts(runs).where(F.col("count") >= min_count), f"{root}/counts")
-    total = runs.agg(F.sum(F.size("chars")).alias("total"))
+    total = runs.agg(F.sum(F.length(F.translate("runs", "\n", ""))).alias("total"))
     known = lexicon.select(F.trim("word").alias("word"))
     # Written, so that the join with every place in the text sees how small the table is.
     likely = write_table(cohesive(counts, total, min_cohesion).join(known, "word", "left_anti"), f"{root}/likely")

@@ -1,7 +1,9 @@
 """Word discovery against SQL over the whole archive, and on small texts made up for the tests."""
 
 import random
+from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from newsloom.operators import newwords
@@ -48,3 +50,29 @@ def test_planted_word_and_odd_texts(spark):
     assert newwords.discover_words(articles.limit(0), lexicon).isEmpty()
     found = spark.createDataFrame([("龙鳞",)], "word string")
     assert {r.word for r in newwords.extended_lexicon(lexicon, found).collect()} == {"已知", "龙鳞"}
+
+
+def test_sequences_are_added_up_before_they_become_rows(spark, capsys):
+    """A row for every place in the text would cost far more than the counting."""
+    counts = newwords.sequence_counts(spark.createDataFrame([("龙鳞龙鳞\n龙\n",), ("龙鳞\n",)], "runs string"))
+    assert {r.word: r["count"] for r in counts.collect()} == {
+        "龙": 4, "鳞": 3, "龙鳞": 3, "鳞龙": 1, "龙鳞龙": 1, "鳞龙鳞": 1, "龙鳞龙鳞": 1}
+    counts.explain()
+    assert "Generate" not in capsys.readouterr().out
+
+
+def test_long_texts_are_counted_piece_by_piece(monkeypatch):
+    monkeypatch.setattr(newwords, "_PLACES", 7)
+    monkeypatch.setattr(newwords, "_ROWS", 2)
+    rng = random.Random(3)
+    rows = ["".join(rng.choice("一龙龥\n") for _ in range(rng.randrange(40))) + "\n" for _ in range(9)]
+    got, want = Counter(), Counter()
+    for chars in newwords._characters([pa.RecordBatch.from_arrays([pa.array(rows)], names=["runs"])]):
+        for size, at, code in newwords._sequences(chars):
+            got.update((int(c), int(chars[i - 1]), int(chars[i + size])) for i, c in zip(at, code))
+    for run in "".join(rows).split("\n"):
+        for size in range(1, 5):
+            for i in range(len(run) - size + 1):
+                beside = [ord(x) if x else 0 for x in (run[:i][-1:], run[i + size:i + size + 1])]
+                want[int.from_bytes(run[i:i + size].encode("utf-16-be")), *beside] += 1
+    assert got == want
